@@ -122,7 +122,7 @@ class FilterBank:
         return responses
 
 
-def convolve(image: Column, bank: FilterBank) -> Column:
+def response_maps(image: Column, bank: FilterBank) -> Column:
     """One response channel per filter, for accepted images of any size; null for null.
 
     Filters are not flipped, so this is a cross-correlation.
@@ -154,7 +154,7 @@ def convolve(image: Column, bank: FilterBank) -> Column:
 class PooledResponses:
     """A featurizer that convolves, rectifies and sum-pools an image in one step.
 
-    It equals `convolve`, `rectify`, `pool` and `flatten` in a row, but the responses, which are a
+    It equals `response_maps`, `rectify`, `pool` and `flatten` in a row, but the responses, which are a
     hundred times the size of the image, never leave the task. `dtype` float32 trades precision for
     about twice the speed.
     """

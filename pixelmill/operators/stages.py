@@ -28,7 +28,7 @@ from pixelmill.layout import (
     ImageShape,
     Windows,
 )
-from pixelmill.operators.convolution import FilterBank, Patches, PooledResponses, convolve
+from pixelmill.operators.convolution import FilterBank, Patches, PooledResponses, response_maps
 from pixelmill.operators.featurizers import StoredVectors, feature_vectors
 from pixelmill.operators.linear import LinearModel, class_scores, class_targets, solve_linear
 from pixelmill.operators.moments import moments_of
@@ -134,7 +134,7 @@ class Convolve(_ColumnStage, _HasFilters):
 
     def _expression(self, source: Column) -> Column:
         bank = self._bank()
-        return convolve(F.when(bank.accepts(source), source), bank)
+        return response_maps(F.when(bank.accepts(source), source), bank)
 
 
 class Rectify(_ColumnStage, _HasThreshold):

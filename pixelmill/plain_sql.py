@@ -1,13 +1,18 @@
 """Plain SQL statements of what jobs return, kept beside the jobs and used to test them.
 
-Each statement is DuckDB SQL over the tables of a data folder, registered as views by name.
+Each statement is DuckDB SQL over the tables of a data folder, registered as views by name. It may
+use the selections defined in `shared_selections.sql`.
 """
 
 from importlib.resources import files
 
 
 def plain_sql() -> dict[str, str]:
-    """The statement for each job that has one, by job name."""
-    folders = (files("pixelmill") / package / "sql" for package in ("plans", "streaming"))
-    statements = (file for folder in folders for file in folder.iterdir())
-    return {file.name.removesuffix(".sql"): file.read_text() for file in statements}
+    """A complete statement for each job that has one, by job name."""
+    root = files("pixelmill")
+    shared = (root / "shared_selections.sql").read_text()
+    return {
+        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
+        for package in ("plans", "streaming")
+        for file in (root / package / "sql").iterdir()
+    }

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pixelmill.functions.images import has_shape
 from pixelmill.functions.random import normal_vector
 from pixelmill.layout import STANDARD_SHAPE
-from pixelmill.operators.convolution import FilterBank, Patches, convolve
+from pixelmill.operators.convolution import FilterBank, Patches, response_maps
 from pixelmill.operators.quantiles import response_percentiles
 from pixelmill.operators.stages import PooledConvolution
 from pixelmill.plans.inputs import image_rows, standard_images
@@ -34,10 +34,10 @@ def _responses(spark: SparkSession, data_dir: str, patches: Patches) -> DataFram
     bank = FilterBank(FILTER_BANKS.load(spark, data_dir, "small"), patches)
     image = F.col("image")
     accepted = image_rows(spark, data_dir).filter(bank.accepts(image))
-    return accepted.withColumn("image", convolve(image, bank)).select("image_id", "image.*")
+    return accepted.withColumn("image", response_maps(image, bank)).select("image_id", "image.*")
 
 
-def convolve_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def convolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a filter bank at every position of each color image, giving one channel per filter."""
     return _responses(spark, data_dir, Patches(variance_offset=None))
 

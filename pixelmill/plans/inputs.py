@@ -1,5 +1,6 @@
 """The selections of a data folder's tables that several jobs start from."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from pixelmill.functions.vectors import is_usable
 from pixelmill.operators.featurizers import StoredVectors
 from pixelmill.operators.linear import LinearModel
 from pixelmill.runtime import fill_slots, spread
-from pixelmill.sources.parameters import LINEAR_MODELS
+from pixelmill.sources.parameters import CENTER_SETS, LINEAR_MODELS
 from pixelmill.sources.records import RECORD_KEY, images_in
 from pixelmill.sources.tables import VECTOR_WIDTH, read_table
 
@@ -68,3 +69,8 @@ def stored_models(spark: SparkSession, data_dir: str, *names: str) -> dict[str,
     """The stored linear models with these names, or all of them."""
     matrices = LINEAR_MODELS.load_all(spark, data_dir, *names)
     return {name: LinearModel(by_class.T) for name, by_class in matrices.items()}
+
+
+def stored_centers(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """The stored centers for feature vectors."""
+    return CENTER_SETS.load(spark, data_dir, "vectors")

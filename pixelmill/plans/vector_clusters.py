@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +12,16 @@ from pixelmill.operators.cluster_metrics import cluster_summary, majority_label,
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS, fit_kmeans_sweep, refine_centers
 from pixelmill.operators.metrics import group_by_grid, total, with_error, with_share
 from pixelmill.operators.quantiles import group_percentiles
-from pixelmill.plans.inputs import VECTORS, checked_rows, in_splits, labeled_rows, usable_rows
+from pixelmill.plans.inputs import (
+    VECTORS,
+    checked_rows,
+    in_splits,
+    labeled_rows,
+    stored_centers,
+    usable_rows,
+)
 from pixelmill.runtime import cache_scope, key_grid, materialize, new_run_folder
 from pixelmill.sources.json_lines import export_json
-from pixelmill.sources.parameters import CENTER_SETS
-
-
-def stored_centers(spark: SparkSession, data_dir: str) -> np.ndarray:
-    """The stored centers for feature vectors."""
-    return CENTER_SETS.load(spark, data_dir, "vectors")
 
 
 def kmeans_k_sweep(

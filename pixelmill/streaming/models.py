@@ -18,8 +18,7 @@ from pixelmill.layout import TRAIN
 from pixelmill.operators.centers import assign, squared_distances
 from pixelmill.operators.linear import DEFAULT_PENALTY, WEIGHT_SCHEMA, class_targets, solve_linear
 from pixelmill.operators.moments import Moments, moments_of
-from pixelmill.plans.inputs import VECTORS, keep_labeled, keep_usable
-from pixelmill.plans.vector_clusters import stored_centers
+from pixelmill.plans.inputs import VECTORS, keep_labeled, keep_usable, stored_centers
 from pixelmill.runtime import arrow_table, cache_scope, new_run_folder
 from pixelmill.sources.parameters import LINEAR_MODELS, collect_matrices
 from pixelmill.sources.store import TableStore

@@ -17,8 +17,7 @@ from pixelmill.operators.centers import assign, center_table
 from pixelmill.operators.linear import LinearModel, class_scores
 from pixelmill.operators.metrics import is_wrong, with_error
 from pixelmill.plans.evaluation import CURRENT
-from pixelmill.plans.inputs import VECTORS, keep_usable, stored_models
-from pixelmill.plans.vector_clusters import stored_centers
+from pixelmill.plans.inputs import VECTORS, keep_usable, stored_centers, stored_models
 from pixelmill.runtime import new_run_folder
 from pixelmill.sources.store import TableStore
 from pixelmill.sources.tables import read_table

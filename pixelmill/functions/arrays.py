@@ -1,17 +1,21 @@
 """Building blocks for expressions over numeric arrays."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and pass it to `body`.
+def bind(body: Callable[..., Column], *values: Column) -> Column:
+    """Evaluate each of `values` once and pass them to `body`.
 
     Array lambdas re-evaluate every outer expression for each element; a bound value is looked up.
     """
-    return F.transform(F.array(value), body)[0]
+    if not values:
+        return body()
+    first, *others = values
+    return F.transform(F.array(first), lambda bound: bind(partial(body, bound), *others))[0]
 
 
 def double_array(values: Iterable[float]) -> Column:

@@ -102,26 +102,26 @@ def to_gray(image: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(rgb) - 1, F.lit(3))
         return F.transform(starts, lambda i: red * rgb[i] + green * rgb[i + 1] + blue * rgb[i + 2])
 
-    gray = F.when(channels == 3, bind(pixels, luminance)).otherwise(flatten(image))
+    gray = F.when(channels == 3, bind(luminance, pixels)).otherwise(flatten(image))
     return F.when(channels.isin(1, 3), image_struct(height, width, F.lit(1), gray))
 
 
 def rectify(image: Column, threshold: float = RECTIFIER_THRESHOLD, floor: float = 0.0) -> Column:
     """Double the channels: first max(floor, v - threshold), then max(floor, -v - threshold)."""
-    height, width, channels, pixels = _parts(image)
+    height, width, channels, _ = _parts(image)
 
-    def both_sides(cell: Column) -> Column:
-        return F.concat(
-            F.transform(cell, lambda value: F.greatest(value - threshold, F.lit(floor))),
-            F.transform(cell, lambda value: F.greatest(-value - threshold, F.lit(floor))),
-        )
+    def both_sides(values: Column, depth: Column) -> Column:
+        def output(i: Column) -> Column:
+            # A pixel starts at twice its old place, and has one run of `depth` values per side.
+            twice_source = i + i % depth
+            positive = values[F.shiftright(twice_source, 1)]
+            negative = -values[F.shiftright(twice_source - depth, 1)]
+            signed = F.when(i % (2 * depth) < depth, positive).otherwise(negative)
+            return F.greatest(signed - threshold, F.lit(floor))
 
-    def cells(source: Column) -> Column:
-        values, depth = source["pixels"], source["channels"]
-        starts = F.sequence(F.lit(1), F.size(values), depth)
-        return F.transform(starts, lambda start: F.slice(values, start, depth))
+        return tabulate(2 * F.size(values), output)
 
-    rectified = F.flatten(F.transform(bind(image, cells), both_sides))
+    rectified = bind(both_sides, flatten(image), channels)
     return F.when(image.isNotNull(), image_struct(height, width, channels * 2, rectified))
 
 
@@ -141,7 +141,7 @@ def pool(
     reducer = reducer or array_sum
 
     def pooled(source: Column) -> Column:
-        height, width, channels, pixels = _parts(source)
+        height, width, channels, _ = _parts(source)
         out_height = int_div(height - size, stride) + 1
         out_width = int_div(width - size, stride) + 1
 
@@ -160,12 +160,9 @@ def pool(
         offsets = tabulate(
             F.lit(size * size), lambda i: (int_div(i, size) * width + i % size) * channels
         )
-        reduced = bind(
-            flatten(source),
-            lambda values: bind(offsets, lambda steps: reduce_windows(values, steps)),
-        )
+        reduced = bind(reduce_windows, flatten(source), offsets)
         return F.when(
             fits_window(source, size), image_struct(out_height, out_width, channels, reduced)
         )
 
-    return bind(image, pooled)
+    return bind(pooled, image)

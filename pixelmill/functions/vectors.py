@@ -54,13 +54,13 @@ def best_class(scores: Column) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def top_classes(scores: Column, k: int) -> Column:
-    """The k classes with the highest scores, best first; ties go to the lower class."""
-    ranked = F.transform(scores, lambda score, i: F.struct(-score, i.alias("class_no")))
-    return F.slice(F.sort_array(ranked), 1, k)["class_no"]
+def ranked_classes(scores: Column) -> Column:
+    """All classes from the highest score to the lowest; ties go to the lower class."""
+    classes = F.sequence(F.lit(0), F.size(scores) - 1)
+    entries = F.arrays_zip(scores, F.reverse(classes), classes.alias("class_no"))
+    return F.sort_array(entries, asc=False)["class_no"]
 
 
-def class_rank(scores: Column, label: Column) -> Column:
-    """How many classes come before `label` in the order of `top_classes`, without sorting."""
-    own = scores[label]
-    return F.size(F.filter(scores, lambda score, i: (score > own) | ((score == own) & (i < label))))
+def top_classes(scores: Column, k: int) -> Column:
+    """The k best classes in the order of `ranked_classes`."""
+    return F.slice(ranked_classes(scores), 1, k)

@@ -85,18 +85,19 @@ def center_table(centers: np.ndarray) -> pa.Table:
 
 @dataclass(frozen=True, eq=False)
 class ClusterTotals:
-    """What one pass found about the members of each of `centers`."""
+    """What one pass found about the members of each of `centers`; see `cluster_totals`."""
 
     centers: np.ndarray
     counts: np.ndarray
+    newcomers: np.ndarray
+    costs: np.ndarray
     sums: np.ndarray
-    n_moved: int
 
     @property
     def means(self) -> np.ndarray:
         """The mean of each cluster's members; an empty cluster keeps its center."""
         counts = self.counts[:, None]
-        return np.divide(self.sums, counts, out=self.centers.copy(), where=counts > 0)
+        return np.divide(self.sums, counts, out=self.centers.astype(float), where=counts > 0)
 
 
 def cluster_totals(
@@ -104,31 +105,39 @@ def cluster_totals(
     featurizer: Featurizer,
     center_sets: Sequence[np.ndarray],
     previous_sets: Sequence[np.ndarray] = (),
+    with_costs: bool = False,
 ) -> list[ClusterTotals]:
-    """Assign all vectors under each of several center sets in a single pass.
+    """Count and add up the members of each center, for several center sets in a single pass.
 
-    Given the `previous_sets` too, the pass counts the vectors that have changed cluster since.
+    Given the `previous_sets`, it also counts the `newcomers` that were in another cluster then.
+    `with_costs` adds up the members' squared distances. Figures that are not asked for are 0.
     """
     searches = [Centers(centers) for centers in center_sets]
     previous = [Centers(centers) for centers in previous_sets]
+    shapes = [(len(centers), 3 + featurizer.width) for centers in center_sets]
+
+    def parts(total: np.ndarray) -> tuple[np.ndarray, ...]:
+        return *total[:, :3].T, total[:, 3:]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
-        totals = [np.zeros((len(search.points), 2 + featurizer.width)) for search in searches]
+        totals = [np.zeros(shape) for shape in shapes]
         for vectors, _ in vector_blocks(batches, featurizer):
-            for set_no, total in enumerate(totals):
-                members = searches[set_no].membership(vectors)
+            for set_no, search in enumerate(searches):
+                counts, newcomers, costs, sums = parts(totals[set_no])
+                members = search.membership(vectors)
                 weights = members.astype(np.float64)
-                total[:, 0] += weights.sum(axis=1)
+                counts += weights.sum(axis=1)
+                sums += weights @ vectors
                 if previous:
-                    total[:, 1] += (members & ~previous[set_no].membership(vectors)).sum(axis=1)
-                total[:, 2:] += weights @ vectors
+                    newcomers += (members & ~previous[set_no].membership(vectors)).sum(axis=1)
+                if with_costs:
+                    costs += weights @ squared_distances(vectors, weights.T @ search.points)
         return (((set_no, 0), total) for set_no, total in enumerate(totals))
 
-    result_bytes = sum(8 * len(centers) * (2 + featurizer.width) for centers in center_sets)
+    result_bytes = sum(8 * height * width for height, width in shapes)
     merged = reduce_partials(rows.select(featurizer.column), summarize, result_bytes)
     results = []
     for set_no, centers in enumerate(center_sets):
-        total = merged.get((set_no, 0), np.zeros((len(centers), 2 + featurizer.width)))
-        counts, n_moved = total[:, 0].astype(np.int64), int(total[:, 1].sum())
-        results.append(ClusterTotals(centers, counts, total[:, 2:], n_moved))
+        counts, *others = parts(merged.get((set_no, 0), np.zeros(shapes[set_no])))
+        results.append(ClusterTotals(centers, counts.astype(np.int64), *others))
     return results

@@ -1,40 +1,34 @@
 """Reports on clusters: size and cost, agreement with labels, and separation."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.operators.centers import Centers, assign, center_table, squared_distances
+from pixelmill.operators.centers import Centers, center_table, cluster_totals, squared_distances
 from pixelmill.operators.featurizers import Featurizer, map_vectors
 from pixelmill.operators.metrics import group_by_grid, total, with_overall
-from pixelmill.operators.moments import grouped_moments
 from pixelmill.runtime import key_grid
 
 
-def cluster_summary(rows: DataFrame, featurizer: Featurizer, center_sets: dict) -> DataFrame:
+def cluster_summary(
+    rows: DataFrame, featurizer: Featurizer, center_sets: Mapping[int, np.ndarray]
+) -> DataFrame:
     """Each center with its member count `n` and their summed squared distance `cost`.
 
     `center_sets` maps a number, reported as `k`, to its centers. All sets share one pass.
     """
-    searches = [Centers(centers) for centers in center_sets.values()]
-
-    def nearest(vectors: np.ndarray, _: pa.RecordBatch) -> pa.Array:
-        numbers, costs = zip(*(search.nearest(vectors) for search in searches))
-        ks = np.tile(np.array(list(center_sets), np.int32), len(vectors))
-        fields = [ks, np.column_stack(numbers).reshape(-1), np.column_stack(costs).reshape(-1)]
-        entries = pa.StructArray.from_arrays(fields, ["k", "cluster_no", "cost"])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(searches), entries)
-
-    entries = map_vectors(featurizer, nearest, "array<struct<k: int, cluster_no: int, cost: double>>")
-    members = rows.select(F.inline(entries)).groupBy("k", "cluster_no")
-    found = members.agg(F.count("cost").alias("n"), F.sum("cost").alias("cost"))
+    found = cluster_totals(rows, featurizer, list(center_sets.values()), with_costs=True)
     tables = [
-        center_table(centers).add_column(0, "k", pa.array([k] * len(centers), pa.int32()))
-        for k, centers in center_sets.items()
+        center_table(totals.centers)
+        .add_column(0, "k", pa.array([k] * len(totals.centers), pa.int32()))
+        .append_column("n", pa.array(totals.counts))
+        .append_column("cost", pa.array(totals.costs))
+        for k, totals in zip(center_sets, found)
     ]
-    listed = rows.sparkSession.createDataFrame(pa.concat_tables(tables))
-    return listed.join(found, ["k", "cluster_no"], "left").fillna(0, ["n", "cost"])
+    return rows.sparkSession.createDataFrame(pa.concat_tables(tables))
 
 
 def majority_label(count: Column) -> Column:
@@ -60,14 +54,10 @@ def silhouettes(rows: DataFrame, featurizer: Featurizer, centers: np.ndarray) ->
     mean plus their variance. Two passes therefore give the exact figure without comparing pairs.
     """
     search = Centers(centers)
-    assigned = assign(rows, featurizer, centers)
-    found = grouped_moments(assigned, featurizer, F.col("cluster_no"), list(range(len(centers))))
-    counts = np.array([cluster.count for cluster in found.values()])
-    means = [cluster.mean for cluster in found.values()]
-    variances = [
-        np.trace(cluster.scatter) / cluster.count if cluster.count else np.inf
-        for cluster in found.values()
-    ]
+    (totals,) = cluster_totals(rows, featurizer, [centers], with_costs=True)
+    counts, means = totals.counts, totals.means
+    about_center = np.divide(totals.costs, counts, out=np.full(len(counts), np.inf), where=counts > 0)
+    variances = np.maximum(about_center - squared_distances(means, centers), 0)
 
     def mean_distances(vectors: np.ndarray, _: pa.RecordBatch) -> pa.Array:
         own, places = search.nearest(vectors)[0], np.arange(len(vectors))

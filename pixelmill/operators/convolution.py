@@ -65,7 +65,7 @@ class PatchVectors:
     patches: Patches = Patches()
     shape: ImageShape = STANDARD_SHAPE
     column: str = "image"
-    block_rows: int = 1
+    block_rows: int = 4
 
     @property
     def width(self) -> int:

@@ -37,10 +37,7 @@ class StoredVectors:
     width: int
     column: str = "features"
     dtype: type = np.float64
-
-    @property
-    def block_rows(self) -> int:
-        return max(1024, BLOCK_VALUES // self.width)
+    block_rows: int = 1024
 
     def __call__(self, values: pa.Array) -> np.ndarray:
         vectors = values.flatten().to_numpy().reshape(len(values), self.width)

@@ -89,7 +89,7 @@ def fit_kmeans_sweep(
         current = [centers[k] for k in unsettled]
         found = dict(zip(unsettled, cluster_totals(rows, featurizer, current, before)))
         for k, totals in found.items():
-            if before and totals.n_moved <= SETTLED_SHARE * totals.counts.sum():
+            if before and totals.newcomers.sum() <= SETTLED_SHARE * totals.counts.sum():
                 unsettled.remove(k)
             previous[k], centers[k] = totals.centers, totals.means
     return centers

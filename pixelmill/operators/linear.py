@@ -21,8 +21,9 @@ from pixelmill.runtime import arrow_table
 
 DEFAULT_PENALTY = 10.0
 PENALTY_GRID = (1, 10, 100, 1000, 10_000)
-# Without a penalty, eigenvalues of X'X below this share of the largest count as zero.
+# Eigenvalues of X'X below this share of the largest count as zero, and so does such a penalty.
 EIGENVALUE_CUTOFF = 1e-12
+BAND_ROWS = 256
 WEIGHT_SCHEMA = "feature_no int, class_no int, weight double"
 
 
@@ -65,14 +66,62 @@ def class_targets(label: str = "label", n_classes: int = N_CLASSES) -> tuple[Col
     return F.coalesce(indicators(F.col(label), n_classes), invalid), n_classes
 
 
-def _solve(gram: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
-    """Solve (gram + penalty * I) W = right in place, with the smallest W if it is singular."""
-    gram[np.diag_indices_from(gram)] += penalty
-    if penalty > EIGENVALUE_CUTOFF * np.diagonal(gram).max():
-        return np.linalg.solve(gram, right)
-    values, vectors = np.linalg.eigh(gram)
+def _minimum_norm(system: np.ndarray) -> np.ndarray:
+    """The smallest solution of a symmetric system [A | B] that may be singular."""
+    values, vectors = np.linalg.eigh(system[:, : len(system)])
     kept = values >= max(EIGENVALUE_CUTOFF * values[-1], np.finfo(float).tiny)
-    return vectors[:, kept] @ (vectors[:, kept].T @ right / values[kept, None])
+    return vectors[:, kept] @ (vectors[:, kept].T @ system[:, len(system) :] / values[kept, None])
+
+
+def _inverse_root(block: np.ndarray) -> np.ndarray:
+    """A matrix R with R R' equal to the inverse of a positive definite block.
+
+    NumPy's LU-based `solve` and `inv` are avoided on purpose: with OpenBLAS 0.3.30 they can
+    deadlock in a process that has forked, as PySpark does to start the JVM.
+    """
+    scale = block.diagonal()[:, None] ** -0.5
+    values, vectors = np.linalg.eigh(scale * block * scale.T)
+    return scale * vectors / np.sqrt(np.abs(values))
+
+
+def _eliminate(bands: list[np.ndarray]) -> np.ndarray:
+    """Solve a positive definite system [A | B] given as bands of rows that start at the diagonal.
+
+    This block Cholesky elimination works in place, in a quarter of the memory of a dense solve.
+    """
+    band, *later = bands
+    root, coupling = _inverse_root(band[:, : len(band)]), band[:, len(band) :]
+    coupling[:] = root.T @ coupling
+    if not later:
+        return root @ coupling
+    start = 0
+    for other in later:
+        other -= coupling[:, start : start + len(other)].T @ coupling[:, start:]
+        start += len(other)
+    below = _eliminate(later)
+    return np.vstack([root @ (coupling[:, start:] - coupling[:, :start] @ below), below])
+
+
+def _solve(moments: Moments, width: int, penalty: float, scaler: Scaler | None) -> np.ndarray:
+    """The weights for the first `width` columns of the moments, standardized if there is a scaler."""
+
+    def equations(start: int, stop: int) -> np.ndarray:
+        """These rows of [X'X + penalty * I | X'Y], from the diagonal on."""
+        rows, mean = slice(start, min(stop, width)), moments.mean
+        band = moments.scatter[rows, start:].astype(np.float64)
+        if scaler is None:
+            band += np.outer(moments.count * mean[rows], mean[start:])
+        else:
+            band *= scaler.scale[rows, None]
+            band[:, : width - start] *= scaler.scale[start:]
+        band[np.diag_indices(len(band))] += penalty
+        return band
+
+    if penalty > 0:
+        bands = [equations(start, start + BAND_ROWS) for start in range(0, width, BAND_ROWS)]
+        if penalty > EIGENVALUE_CUTOFF * max(band.diagonal().max() for band in bands):
+            return _eliminate(bands)
+    return _minimum_norm(equations(0, width))
 
 
 def solve_linear(
@@ -86,18 +135,12 @@ def solve_linear(
     if not 0 <= penalty < np.inf:
         raise ValueError(f"the penalty must be a finite number of 0 or more, not {penalty}")
     count, width = moments.count, len(moments.mean) - n_classes
-    mean, scatter = moments.mean, moments.scatter[:width]
     if not standardize:
-        products = scatter + count * np.outer(mean[:width], mean)
-        return LinearModel(_solve(products[:, :width], products[:, width:], penalty))
-
-    scaler = Scaler.from_deviation(mean[:width], moments.deviation[:width])
-    products = scatter * scaler.scale[:, None]
-    products[:, :width] *= scaler.scale
+        return LinearModel(_solve(moments, width, penalty, None))
+    scaler = Scaler.from_deviation(moments.mean[:width], moments.deviation[:width])
     # Centered features are orthogonal to the constant, which therefore has its own equation.
-    intercept = mean[width:] * (count / (count + penalty) if count else 0.0)
-    weights = _solve(products[:, :width], products[:, width:], penalty)
-    return LinearModel(np.vstack([intercept, weights]), scaler)
+    intercept = moments.mean[width:] * (count / (count + penalty) if count else 0.0)
+    return LinearModel(np.vstack([intercept, _solve(moments, width, penalty, scaler)]), scaler)
 
 
 def fit_linear(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions.labels import indicators
-from pixelmill.functions.vectors import best_class, class_rank, squared_distance
+from pixelmill.functions.vectors import best_class, ranked_classes, squared_distance
 from pixelmill.layout import N_CLASSES
 from pixelmill.runtime import key_grid
 
@@ -64,9 +64,9 @@ def error_report(scored: DataFrame, grid: DataFrame, mse: bool = False) -> DataF
 
 def top_k_error_report(scored: DataFrame, grid: DataFrame, ks: Sequence[int]) -> DataFrame:
     """How often the label is not among the `k` best classes, for each row of `grid` and each k."""
-    rank = class_rank(F.col("scores"), F.col("label"))
+    rank = F.array_position(ranked_classes(F.col("scores")), F.col("label"))
     misses = [
-        F.struct(F.lit(k).alias("k"), F.count_if(F.col("rank") >= k).alias("n_wrong")) for k in ks
+        F.struct(F.lit(k).alias("k"), F.count_if(F.col("rank") > k).alias("n_wrong")) for k in ks
     ]
     counts = group_by_grid(scored.select(*grid.columns, rank.alias("rank")), grid).agg(
         F.count("rank").alias("n"), F.array(*misses).alias("misses")

@@ -5,7 +5,6 @@ kept about the mean, so a feature that never varies has exactly no scatter howev
 moments of disjoint rows add up to the moments of their union.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,8 @@ from pixelmill.operators.partials import Key, reduce_partials
 
 # The symmetric scatter matrix travels as panels of this many rows, cut off at the diagonal.
 PANEL_ROWS = 256
+# A task should read at least this many times as many values as it sends on.
+REDUCTION_FACTOR = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +42,8 @@ class Moments:
 
     def to_matrix(self) -> np.ndarray:
         """One row that repeats the count, then the mean, then the scatter."""
-        return np.vstack([np.full(len(self.mean), self.count), self.mean, self.scatter])
+        counts = np.full(len(self.mean), self.count)
+        return np.vstack([counts, self.mean, self.scatter], dtype=self.scatter.dtype)
 
     @property
     def covariance(self) -> np.ndarray:
@@ -51,7 +53,8 @@ class Moments:
     @property
     def deviation(self) -> np.ndarray:
         """The sample standard deviations; zero for fewer than two rows."""
-        return np.sqrt(np.maximum(np.diagonal(self.scatter), 0) / max(1, self.count - 1))
+        squares = np.diagonal(self.scatter).astype(np.float64)
+        return np.sqrt(np.maximum(squares, 0) / max(1, self.count - 1))
 
     def select(self, columns: np.ndarray) -> "Moments":
         """The moments of some of the columns."""
@@ -77,7 +80,7 @@ class _Accumulator:
         self.count = 0
         self.total = np.zeros(width)
         self.products = {
-            start: np.zeros((min(PANEL_ROWS, width - start), width - start))
+            start: np.zeros((min(PANEL_ROWS, width - start), width - start), vectors.dtype)
             for start in range(0, width, PANEL_ROWS)
         }
 
@@ -100,8 +103,8 @@ def _merge_panels(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _join_panels(panels: dict[int, Moments]) -> Moments:
-    count, mean = panels[0].count, panels[0].mean.copy()
-    scatter = np.empty((len(mean), len(mean)))
+    count, mean = panels[0].count, panels[0].mean.astype(np.float64)
+    scatter = np.empty((len(mean), len(mean)), panels[0].scatter.dtype)
     for start, panel in panels.items():
         scatter[start:, start : start + PANEL_ROWS] = panel.scatter.T
         scatter[start : start + PANEL_ROWS, start:] = panel.scatter
@@ -121,7 +124,7 @@ def grouped_moments(
     `targets` is an array column and its length; its values are appended to each vector. If the
     number of rows is known, small inputs use fewer tasks, as each task's result is of full size.
     """
-    target_values, n_targets = targets or (F.lit(None).cast("array<double>"), 0)
+    target_values, n_targets = targets or (F.lit(0), 0)
     width = featurizer.width + n_targets
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
@@ -142,9 +145,11 @@ def grouped_moments(
                 yield (number, start), panel.to_matrix()
 
     inputs = rows.select(featurizer.column, group.alias("group_no"), target_values.alias("targets"))
-    result_bytes = len(groups) * 8 * width * (width + min(width, PANEL_ROWS)) // 2
-    max_tasks = None if n_rows is None else max(1, math.ceil(n_rows / (width * len(groups))))
-    matrices = reduce_partials(inputs, summarize, result_bytes, _merge_panels, max_tasks)
+    n_values = len(groups) * width * (width + min(width, PANEL_ROWS)) // 2
+    max_tasks = None if n_rows is None else max(2, n_rows * width // (REDUCTION_FACTOR * n_values))
+    dtype = getattr(featurizer, "dtype", np.float64)
+    result_bytes = n_values * np.dtype(dtype).itemsize
+    matrices = reduce_partials(inputs, summarize, result_bytes, _merge_panels, max_tasks, dtype)
 
     panels = {number: {} for number in groups}
     for (number, start), matrix in matrices.items():

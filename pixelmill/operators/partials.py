@@ -6,7 +6,6 @@ number of tasks, never on the number of rows or on how they fall into groups.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pixelmill.runtime import task_slots
 
 TASKS_PER_SLOT = 4
 MERGE_FAN_IN = 64
-MAX_UNMERGED_BYTES = 128 * 2**20
+MAX_UNMERGED_BYTES = 32 * 2**20
 MAX_RESULT_BYTES = 2**30
 
 Key = tuple[int, int]
@@ -34,20 +33,24 @@ def summary_tasks(rows: DataFrame) -> int:
     return TASKS_PER_SLOT * task_slots(rows.sparkSession)
 
 
-def _pack(matrices: Iterable[tuple[Key, np.ndarray]], lane: int) -> Iterator[pa.RecordBatch]:
+def _pack(
+    matrices: Iterable[tuple[Key, np.ndarray]], lane: int, dtype: type
+) -> Iterator[pa.RecordBatch]:
     for (group_no, part_no), matrix in matrices:
-        content = matrix.astype(np.float64, copy=False).tobytes()
+        content = matrix.astype(dtype, copy=False).tobytes()
         keys = dict(group_no=[group_no], part_no=[part_no], lane=[lane])
         yield pa.record_batch(dict(keys, n_columns=[matrix.shape[1]], matrix=[content]))
 
 
-def _merge_all(batches: Iterable[pa.RecordBatch], merge: Merge) -> Matrices:
+def _merge_all(batches: Iterable[pa.RecordBatch], merge: Merge, dtype: type) -> Matrices:
     merged = {}
     for batch in batches:
         for group_no, part_no, _, n_columns, content in zip(*batch.columns):
             key = (group_no.as_py(), part_no.as_py())
-            matrix = np.frombuffer(content.as_buffer()).reshape(-1, n_columns.as_py())
-            merged[key] = merge(merged[key], matrix) if key in merged else matrix
+            matrix = np.frombuffer(content.as_buffer(), dtype).reshape(-1, n_columns.as_py())
+            if key in merged:
+                matrix = merge(merged[key].astype(np.float64, copy=False), matrix)
+            merged[key] = matrix
     return merged
 
 
@@ -57,25 +60,25 @@ def reduce_partials(
     result_bytes: int,
     merge: Merge = np.add,
     max_tasks: int | None = None,
+    dtype: type = np.float64,
 ) -> Matrices:
     """Summarize every partition and merge the matrices of equal key.
 
     `result_bytes` bounds the size of the merged result, and so of each task's share. While the
     shares together are too large to collect, Spark merges them in a tree, split by key and by lane
     so that no task receives more than `MERGE_FAN_IN` matrices of one key. `merge` must be
-    associative and commutative.
+    associative and commutative. Matrices travel as `dtype` and are merged in double precision.
     """
     if result_bytes > MAX_RESULT_BYTES:
         raise ValueError(f"a summary of {result_bytes} bytes exceeds {MAX_RESULT_BYTES} bytes")
-    merge_all = partial(_merge_all, merge=merge)
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(summarize(batches), TaskContext.get().partitionId())
+        return _pack(summarize(batches), TaskContext.get().partitionId(), dtype)
 
     def merge_lane(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        return _pack(merge_all(batches).items(), key[-1].as_py())
+        return _pack(_merge_all(batches, merge, dtype).items(), key[-1].as_py(), dtype)
 
     lanes = min(summary_tasks(rows), max_tasks or math.inf)
     partials = rows.coalesce(lanes).mapInArrow(summarize_task, _SCHEMA)
@@ -86,4 +89,4 @@ def reduce_partials(
             .groupBy("group_no", "part_no", "lane")
             .applyInArrow(merge_lane, _SCHEMA)
         )
-    return merge_all(partials.toArrow().to_batches())
+    return _merge_all(partials.toArrow().to_batches(), merge, dtype)

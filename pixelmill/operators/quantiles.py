@@ -47,7 +47,7 @@ def response_percentiles(
     n_tasks, n_filters = summary_tasks(images), len(bank.weights)
     down, across = bank.patches.grid(shape)
     step = _thinning_step(images.count(), n_tasks, down * across)
-    featurizer = PatchVectors(bank.patches, shape)
+    featurizer = PatchVectors(bank.patches, shape, block_rows=1)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = vector_blocks(batches, featurizer)

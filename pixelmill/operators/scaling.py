@@ -3,10 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import double_array
+from pixelmill.functions.vectors import dense_vector
+from pixelmill.operators.metrics import group_by_grid, total
 from pixelmill.runtime import key_grid
 
 # A feature whose deviation is at most this counts as constant and is scaled to 0.
@@ -14,22 +18,26 @@ CONSTANT_DEVIATION = 1e-12
 
 
 def feature_statistics(rows: DataFrame, width: int, column: str = "features") -> DataFrame:
-    """Count, mean, sample deviation and `is_constant` for each of `width` features."""
-    values = rows.select(F.posexplode(column).alias("feature_no", "value"))
-    every_feature = key_grid(rows.sparkSession, feature_no=range(width))
-    # Merging partial means can leave rounding noise in the deviation of a large constant.
-    single_value = F.min("value") == F.max("value")
-    deviation = F.stddev_samp("value") * F.when(single_value, 0).otherwise(1)
-    return (
-        values.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature_no")
-        .agg(
-            F.count("value").alias("n"),
-            F.when(single_value, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-            deviation.alias("deviation"),
-        )
-        .withColumn("is_constant", F.coalesce("deviation", F.lit(0.0)) <= CONSTANT_DEVIATION)
+    """Count, mean, sample deviation and `is_constant` for each feature of usable vectors.
+
+    MLlib's summary gives a constant feature exactly no deviation, however large its value. It fails
+    on no rows, which grouping by a constant avoids.
+    """
+    summary = Summarizer.metrics("count", "mean", "std").summary(dense_vector(F.col(column)))
+    totals = rows.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*")
+    numbers = F.sequence(F.lit(0), F.lit(width - 1)).alias("feature_no")
+    found = totals.select("count", F.inline(F.arrays_zip(numbers, *map(_as_array, ("mean", "std")))))
+    statistics = group_by_grid(found, key_grid(rows.sparkSession, feature_no=range(width))).agg(
+        total("count").alias("n"),
+        F.max("mean").alias("mean"),
+        F.max(F.when(F.col("count") > 1, F.col("std"))).alias("deviation"),
     )
+    is_constant = F.coalesce("deviation", F.lit(0.0)) <= CONSTANT_DEVIATION
+    return statistics.withColumn("is_constant", is_constant)
+
+
+def _as_array(vector: str) -> Column:
+    return vector_to_array(vector).alias(vector)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +55,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, column: str = "features") -> "Scaler":
-        """Fit to the non-null vectors of a column."""
+        """Fit to the usable vectors of a column."""
         statistics = feature_statistics(rows, width, column).fillna(0.0).toArrow()
         ordered = statistics.sort_by("feature_no")
         return cls.from_deviation(ordered["mean"].to_numpy(), ordered["deviation"].to_numpy())

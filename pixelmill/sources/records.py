@@ -5,6 +5,8 @@ are cut out in the JVM and become *packed* images, whose `planes` field keeps on
 All featurizers read packed images directly; `operators.decoding` expands them to pixel arrays.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ def _unsigned_byte(content: Column, offset: Column | int) -> Column:
     return F.conv(F.hex(F.substring(content, offset + 1, 1)), 16, 10).cast("int")
 
 
+def _per_record(width: int, value: Callable[[Column, Column], Column]) -> Column:
+    """The array of value(file_bytes, offset) for each record that starts in a non-empty file."""
+
+    def values(content: Column) -> Column:
+        offsets = F.sequence(F.lit(0), F.length(content) - 1, F.lit(width))
+        return F.transform(offsets, lambda offset: value(content, offset))
+
+    return bind(values, F.col("file_bytes"))
+
+
 def cut_records(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> DataFrame:
     """One row per record, so that every delivered byte is in exactly one row.
 
@@ -75,25 +87,21 @@ def cut_records(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> Da
     end of a file are one 'incomplete' record; whole ones are 'loaded' or have a 'bad_label'.
     """
     width = shape.record_bytes
-    content, place = F.col("file_bytes"), F.col("place")
-    label = _unsigned_byte(content, place * width)
+    # Records are cut before they become rows. Were they cut afterwards, Spark could postpone the
+    # cut and copy the whole file along with each of its records.
+    records = _per_record(width, lambda content, offset: F.substring(content, offset + 1, width))
+    label = _unsigned_byte(F.col("record"), 0)
     outcome = (
-        F.when(F.length(content) - place * width < width, INCOMPLETE)
+        F.when(F.length("record") < width, INCOMPLETE)
         .when(label >= N_CLASSES, BAD_LABEL)
         .otherwise(LOADED)
     )
-    places = F.sequence(F.lit(0), int_div(F.length(content) - 1, width))
-    record_columns = {
-        "record_no": F.col("first_record") + place,
-        "record": F.substring(content, place * width + 1, width),
-        "label": label,
-        "outcome": outcome,
-    }
+    record_no = F.col("first_record") + F.col("place")
     return (
         _with_content(deliveries, shape)
-        .filter(F.length(content) > 0)
-        .withColumn("place", F.explode(places))
-        .withColumns(record_columns)
+        .filter(F.length("file_bytes") > 0)
+        .select("*", F.posexplode(records).alias("place", "record"))
+        .withColumns({"record_no": record_no, "label": label, "outcome": outcome})
         .drop("file_bytes", "first_record", "place")
     )
 
@@ -105,7 +113,7 @@ def sum_after_label(record: Column) -> Column:
         values = tabulate(F.length(content), lambda offset: _unsigned_byte(content, offset))
         return array_sum(values).cast("bigint") - _unsigned_byte(content, 0)
 
-    return bind(record, total)
+    return bind(total, record)
 
 
 def packed_image(record: Column, shape: ImageShape = STANDARD_SHAPE) -> Column:
@@ -143,11 +151,8 @@ def audit_files(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> Da
     """Sizes, bad labels and a status for each delivery. Only label bytes are looked at."""
     width = shape.record_bytes
     length = F.coalesce(F.length("file_bytes"), F.lit(0))
-
-    def labels(content: Column) -> Column:
-        return tabulate(int_div(F.length(content), width), lambda i: _unsigned_byte(content, i * width))
-
-    bad_labels = F.filter(bind(F.col("file_bytes"), labels), lambda label: label >= N_CLASSES)
+    labels = F.slice(_per_record(width, _unsigned_byte), 1, int_div(length, width))
+    bad_labels = F.filter(labels, lambda label: label >= N_CLASSES)
     sizes = _with_content(deliveries, shape).select(
         "file_id",
         F.col("file_bytes").isNull().alias("missing"),

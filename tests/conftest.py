@@ -76,3 +76,18 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def brute_force(data_dir) -> BruteForce:
     return BruteForce(data_dir)
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Change session settings for one test."""
+    usual = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            usual.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in usual.items():
+        spark.conf.set(name, value)

@@ -78,8 +78,8 @@ def standardized(features: np.ndarray, train: np.ndarray) -> np.ndarray:
 
 
 def ridge(features: np.ndarray, labels: np.ndarray, penalty: float = 10) -> np.ndarray:
-    gram = features.T @ features + penalty * np.eye(features.shape[1])
-    return np.linalg.solve(gram, features.T @ targets(labels))
+    left, values, right = np.linalg.svd(features, full_matrices=False)
+    return right.T * (values / (values**2 + penalty)) @ (left.T @ targets(labels))
 
 
 def least_squares(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

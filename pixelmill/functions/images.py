@@ -5,6 +5,7 @@ after a single `well_formed` check.
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def flatten(image: Column) -> Column:
     return image["pixels"].cast("array<double>")
 
 
+def _reads_image_once(transform: Callable[..., Column]) -> Callable[..., Column]:
+    """Bind the image, so that a chain of transforms does not repeat each one in the next."""
+
+    @wraps(transform)
+    def bound(image: Column, *arguments, **options) -> Column:
+        return bind(lambda source: transform(source, *arguments, **options), image)
+
+    return bound
+
+
+@_reads_image_once
 def to_gray(image: Column) -> Column:
     """The unrounded luminance of an RGB image. One channel passes through; others give null."""
     height, width, channels, pixels = _parts(image)
@@ -106,6 +118,7 @@ def to_gray(image: Column) -> Column:
     return F.when(channels.isin(1, 3), image_struct(height, width, F.lit(1), gray))
 
 
+@_reads_image_once
 def rectify(image: Column, threshold: float = RECTIFIER_THRESHOLD, floor: float = 0.0) -> Column:
     """Double the channels: first max(floor, v - threshold), then max(floor, -v - threshold)."""
     height, width, channels, _ = _parts(image)
@@ -125,6 +138,7 @@ def rectify(image: Column, threshold: float = RECTIFIER_THRESHOLD, floor: float
     return F.when(image.isNotNull(), image_struct(height, width, channels * 2, rectified))
 
 
+@_reads_image_once
 def pool(
     image: Column,
     windows: Windows = POOLING_WINDOWS,
@@ -139,30 +153,23 @@ def pool(
     size, stride = windows.size, windows.stride
     per_value = per_value or (lambda value: value)
     reducer = reducer or array_sum
+    height, width, channels, _ = _parts(image)
+    out_height, out_width = (int_div(length - size, stride) + 1 for length in (height, width))
 
-    def pooled(source: Column) -> Column:
-        height, width, channels, _ = _parts(source)
-        out_height = int_div(height - size, stride) + 1
-        out_width = int_div(width - size, stride) + 1
-
-        def corner(i: Column) -> Column:
-            cell = int_div(i, channels)
-            position = int_div(cell, out_width) * width + cell % out_width
-            return position * stride * channels + i % channels
+    def corner(i: Column) -> Column:
+        cell = int_div(i, channels)
+        position = int_div(cell, out_width) * width + cell % out_width
+        return position * stride * channels + i % channels
 
-        def reduce_windows(values: Column, steps: Column) -> Column:
-            def window(start: Column) -> Column:
-                return F.transform(steps, lambda step: per_value(values[start + step]))
+    def offset(i: Column) -> Column:
+        return (int_div(i, size) * width + i % size) * channels
 
-            corners = tabulate(out_height * out_width * channels, corner)
-            return F.transform(corners, lambda start: reducer(window(start)).cast("double"))
+    def reduce_windows(values: Column, offsets: Column) -> Column:
+        def window(start: Column) -> Column:
+            return F.transform(offsets, lambda step: per_value(values[start + step]))
 
-        offsets = tabulate(
-            F.lit(size * size), lambda i: (int_div(i, size) * width + i % size) * channels
-        )
-        reduced = bind(reduce_windows, flatten(source), offsets)
-        return F.when(
-            fits_window(source, size), image_struct(out_height, out_width, channels, reduced)
-        )
+        corners = tabulate(out_height * out_width * channels, corner)
+        return F.transform(corners, lambda start: reducer(window(start)).cast("double"))
 
-    return bind(pooled, image)
+    reduced = bind(reduce_windows, flatten(image), tabulate(F.lit(size * size), offset))
+    return F.when(fits_window(image, size), image_struct(out_height, out_width, channels, reduced))

@@ -20,7 +20,13 @@ from pixelmill.layout import (
     ImageShape,
     Windows,
 )
-from pixelmill.operators.featurizers import BLOCK_VALUES, image_planes, list_array, map_vectors
+from pixelmill.operators.featurizers import (
+    BLOCK_VALUES,
+    costly_udf,
+    image_planes,
+    list_array,
+    map_vectors,
+)
 from pixelmill.sources.tables import DOUBLE_IMAGE
 
 # Filters applied at a time, so that their responses stay in the processor cache until pooled.
@@ -147,7 +153,7 @@ def response_maps(image: Column, bank: FilterBank) -> Column:
             for start in range(0, len(batch), images_at_a_time):
                 yield pa.array(list(responses(batch.slice(start, images_at_a_time))), result_type)
 
-    return F.arrow_udf(evaluate, DOUBLE_IMAGE)(image)
+    return costly_udf(evaluate, DOUBLE_IMAGE)(image)
 
 
 @dataclass(frozen=True, eq=False)

@@ -99,6 +99,15 @@ def vector_blocks(
         yield featurizer(block[featurizer.column]), block
 
 
+def costly_udf(evaluate: Callable, result_type: str) -> Callable[[Column], Column]:
+    """An Arrow UDF that runs once per row however its result is used.
+
+    Spark copies a deterministic UDF into every filter on its result, along with all expressions that
+    feed it. Declaring it nondeterministic prevents that; filter the input before applying it.
+    """
+    return F.arrow_udf(evaluate, result_type).asNondeterministic()
+
+
 def map_vectors(
     featurizer: Featurizer,
     compute: Callable[[np.ndarray, pa.RecordBatch], pa.Array],
@@ -118,7 +127,7 @@ def map_vectors(
             results = compute(featurizer(rows[featurizer.column]), rows)
             yield results.take(pa.array(present.cumsum() - 1, mask=~present))
 
-    return F.arrow_udf(evaluate, result_type)(F.struct(featurizer.column, *extras))
+    return costly_udf(evaluate, result_type)(F.struct(featurizer.column, *extras))
 
 
 def feature_vectors(featurizer: Featurizer, dtype: type = np.float64) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions import images
+from pixelmill.functions.arrays import bind
 from pixelmill.functions.labels import is_class
 from pixelmill.functions.vectors import best_class, is_usable, with_intercept
 from pixelmill.layout import (
@@ -221,7 +222,8 @@ class StandardizeModel(_ColumnStage, Model, _HasScaler):
 
     def _expression(self, source: Column) -> Column:
         scaler = self._scaler()
-        return F.when(is_usable(source, len(scaler.mean)), scaler.apply(source))
+        width = len(scaler.mean)
+        return bind(lambda vector: F.when(is_usable(vector, width), scaler.apply(vector)), source)
 
 
 class LinearClassifier(Estimator, _Stage, HasLabelCol, HasPredictionCol):

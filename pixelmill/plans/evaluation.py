@@ -85,16 +85,14 @@ def worst_mistakes(spark: SparkSession, data_dir: str, per_class: int = 20) -> D
     model = stored_models(spark, data_dir, CURRENT)[CURRENT]
     scored = labeled_rows(spark, data_dir).withColumn("scores", class_scores(VECTORS, model))
     scores, label = F.col("scores"), F.col("label")
-    outcomes = scored.select(
+    mistakes = scored.filter(is_wrong()).select(
         "label",
         "row_id",
         best_class(scores).alias("prediction"),
-        F.when(is_wrong(), F.array_max(scores) - scores[label]).alias("margin"),
+        (F.array_max(scores) - scores[label]).alias("margin"),
     )
-    # Right answers rank last and are dropped afterwards: filtering on a score would make Spark
-    # compute the scores a second time.
-    ranked = top_per_group(outcomes, ["label"], [F.desc_nulls_last("margin"), "row_id"], per_class)
-    return ranked.dropna(subset="margin").select("label", "place", "row_id", "prediction", "margin")
+    ranked = top_per_group(mistakes, ["label"], [F.desc("margin"), "row_id"], per_class)
+    return ranked.select("label", "place", "row_id", "prediction", "margin")
 
 
 def estimate_errors(

@@ -41,6 +41,18 @@ def test_the_fused_stage_equals_the_chain_of_single_stages(spark):
     assert_same_rows(fused.transform(images).select("image_id", "features"), expected)
 
 
+def test_a_filter_on_predictions_repeats_no_stage(spark, capsys):
+    chain = [
+        stages.ToGray(),
+        stages.PooledConvolution(filters=np.eye(1, 36), shape=[32, 32, 1]),
+        stages.LinearClassifierModel(weights=np.eye(8, 10)),
+    ]
+    images = image_table(spark, [made_up.image(made_up.picture(0, 0))])
+    PipelineModel(chain).transform(images).filter("prediction = label").explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("0.587"), plan.count("ArrowEvalPython")) == (1, 2)
+
+
 def test_a_fitted_chain_learns_and_survives_saving(spark, tmp_path):
     pictures = [made_up.image(made_up.picture(i, i)) for i in range(80)]
     images = image_table(spark, [*pictures, None])

@@ -44,7 +44,7 @@ def squared_distance(left: Column, right: Column) -> Column:
 
 
 def vector_sum(column: str, width: int, weight: str = "1D") -> Column:
-    """The aggregate that adds up short vectors in double precision, each times a `weight` column."""
+    """The aggregate that adds up short vectors in double precision, each times its `weight`."""
     sums = (f"sum({weight} * double(`{column}`[{i}]))" for i in range(width))
     return F.expr(f"array({', '.join(sums)})")
 

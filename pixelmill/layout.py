@@ -10,7 +10,7 @@ SPLITS = (TRAIN, TEST)
 
 @dataclass(frozen=True)
 class ImageShape:
-    """Dimensions of an image. The value at (y, x, c) is stored at (y * width + x) * channels + c."""
+    """Dimensions of an image. The value at (y, x, c) lies at (y * width + x) * channels + c."""
 
     height: int
     width: int

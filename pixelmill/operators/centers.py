@@ -60,11 +60,11 @@ class Centers:
 def nearest_center(featurizer: Featurizer, centers: np.ndarray) -> Column:
     """A struct of `cluster_no` and `cost`, the squared distance; null if the input is null."""
     search = Centers(centers)
-    return map_vectors(
-        featurizer,
-        lambda vectors, _: pa.StructArray.from_arrays(search.nearest(vectors), ["cluster_no", "cost"]),
-        "cluster_no int, cost double",
-    )
+
+    def nearest(vectors: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+        return pa.StructArray.from_arrays(search.nearest(vectors), ["cluster_no", "cost"])
+
+    return map_vectors(featurizer, nearest, "cluster_no int, cost double")
 
 
 def predicted_cluster(featurizer: Featurizer, centers: np.ndarray) -> Column:

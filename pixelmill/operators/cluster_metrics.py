@@ -37,7 +37,7 @@ def majority_label(count: Column) -> Column:
 
 
 def label_recovery(assigned: DataFrame, n_clusters: int) -> DataFrame:
-    """Each cluster's size and majority label, and the `accuracy` of naming all clusters that way."""
+    """Each cluster's size and majority label, and the `accuracy` of naming clusters that way."""
     clusters = key_grid(assigned.sparkSession, cluster_no=range(n_clusters))
     majorities = group_by_grid(assigned.groupBy("cluster_no", "label").count(), clusters).agg(
         total("count").alias("n"),
@@ -56,7 +56,7 @@ def silhouettes(rows: DataFrame, featurizer: Featurizer, centers: np.ndarray) ->
     search = Centers(centers)
     (totals,) = cluster_totals(rows, featurizer, [centers], with_costs=True)
     counts, means = totals.counts, totals.means
-    about_center = np.divide(totals.costs, counts, out=np.full(len(counts), np.inf), where=counts > 0)
+    about_center = np.where(counts > 0, totals.costs / np.maximum(counts, 1), np.inf)
     variances = np.maximum(about_center - squared_distances(means, centers), 0)
 
     def mean_distances(vectors: np.ndarray, _: pa.RecordBatch) -> pa.Array:
@@ -68,7 +68,8 @@ def silhouettes(rows: DataFrame, featurizer: Featurizer, centers: np.ndarray) ->
         fields = [own, within, to_members.min(axis=1)]
         return pa.StructArray.from_arrays(fields, ["cluster_no", "within", "between"])
 
-    distances = map_vectors(featurizer, mean_distances, "cluster_no int, within double, between double")
+    result_type = "cluster_no int, within double, between double"
+    distances = map_vectors(featurizer, mean_distances, result_type)
     within, between = F.col("within"), F.col("between")
     score = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
     mean_score = F.when(F.count("*") > 1, F.avg(score)).otherwise(0.0)

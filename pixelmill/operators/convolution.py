@@ -1,6 +1,6 @@
 """Patches of images, their responses to a filter bank, and pooled convolution features."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,14 +82,20 @@ class PatchVectors:
 
 
 def patch_table(
-    images: DataFrame, patches: Patches = Patches(), shape: ImageShape = STANDARD_SHAPE
+    images: DataFrame,
+    patches: Patches = Patches(),
+    shape: ImageShape = STANDARD_SHAPE,
+    transform: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
-    """One row per patch of each image: its top left corner `y` and `x`, and the `patch` values."""
+    """One row per patch of each image: its top left corner `y` and `x`, and the `patch` values.
+
+    `transform` maps a matrix of patches to another of the same shape, for example to whiten them.
+    """
     featurizer = PatchVectors(patches, shape, block_rows=16)
     _, across = patches.grid(shape)
 
     def by_image(vectors: np.ndarray, block: pa.RecordBatch) -> pa.Array:
-        return list_array(vectors.reshape(len(block), -1, featurizer.width))
+        return list_array(transform(vectors).reshape(len(block), -1, featurizer.width))
 
     listed = map_vectors(featurizer, by_image, "array<array<double>>")
     rows = images.select("*", F.posexplode(listed).alias("place", "patch"))
@@ -160,9 +166,9 @@ def response_maps(image: Column, bank: FilterBank) -> Column:
 class PooledResponses:
     """A featurizer that convolves, rectifies and sum-pools an image in one step.
 
-    It equals `response_maps`, `rectify`, `pool` and `flatten` in a row, but the responses, which are a
-    hundred times the size of the image, never leave the task. `dtype` float32 trades precision for
-    about twice the speed.
+    It equals `response_maps`, `rectify`, `pool` and `flatten` in a row, but the responses, which
+    are a hundred times the size of the image, never leave the task. `dtype` float32 trades
+    precision for about twice the speed.
     """
 
     bank: FilterBank

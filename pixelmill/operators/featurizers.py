@@ -94,7 +94,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 def vector_blocks(
     batches: Iterable[pa.RecordBatch], featurizer: Featurizer
 ) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """Work through a partition in blocks of bounded size: their vectors, and the rows behind them."""
+    """A partition in blocks of bounded size: their vectors, and the rows behind them."""
     for block in _blocks(batches, featurizer.block_rows):
         yield featurizer(block[featurizer.column]), block
 
@@ -102,8 +102,8 @@ def vector_blocks(
 def costly_udf(evaluate: Callable, result_type: str) -> Callable[[Column], Column]:
     """An Arrow UDF that runs once per row however its result is used.
 
-    Spark copies a deterministic UDF into every filter on its result, along with all expressions that
-    feed it. Declaring it nondeterministic prevents that; filter the input before applying it.
+    Spark copies a deterministic UDF into every filter on its result, along with the expressions
+    that feed it. Declaring it nondeterministic prevents that; filter the input before applying it.
     """
     return F.arrow_udf(evaluate, result_type).asNondeterministic()
 

@@ -24,6 +24,9 @@ PENALTY_GRID = (1, 10, 100, 1000, 10_000)
 # Eigenvalues of X'X below this share of the largest count as zero, and so does such a penalty.
 EIGENVALUE_CUTOFF = 1e-12
 BAND_ROWS = 256
+# Up to this width every score is added up in the same order, so that equal vectors and classes with
+# equal weights tie exactly. Wider vectors use BLAS, whose last bit may depend on the position.
+EXACT_TIE_WIDTH = 256
 WEIGHT_SCHEMA = "feature_no int, class_no int, weight double"
 
 
@@ -39,19 +42,15 @@ class LinearModel:
     scaler: Scaler | None = None
     columns: np.ndarray | None = None
 
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of class scores per vector.
-
-        Unlike a BLAS product, einsum adds up every score in the same order. Equal vectors and
-        classes with equal weights therefore tie exactly, wherever they fall in a batch.
-        """
-        if self.columns is not None:
-            vectors = vectors.take(self.columns, axis=1)
-        weights, intercept = self.weights, 0.0
+    def affine(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per class, weights for whole unscaled vectors and an offset that give the same scores."""
+        weights, offsets = self.weights, np.zeros(self.weights.shape[1])
         if self.scaler is not None:
-            vectors = vectors - self.scaler.mean
-            weights, intercept = weights[1:] * self.scaler.scale[:, None], weights[0]
-        return np.einsum("nf,cf->nc", vectors, np.ascontiguousarray(weights.T)) + intercept
+            weights = self.weights[1:] * self.scaler.scale[:, None]
+            offsets = self.weights[0] - self.scaler.mean @ weights
+        by_class = np.zeros((weights.shape[1], width))
+        by_class[:, slice(None) if self.columns is None else self.columns] = weights.T
+        return by_class, offsets
 
     def to_table(self) -> pa.Table:
         """The weights as rows of `WEIGHT_SCHEMA`."""
@@ -103,7 +102,7 @@ def _eliminate(bands: list[np.ndarray]) -> np.ndarray:
 
 
 def _solve(moments: Moments, width: int, penalty: float, scaler: Scaler | None) -> np.ndarray:
-    """The weights for the first `width` columns of the moments, standardized if there is a scaler."""
+    """The weights for the first `width` columns, standardized if there is a scaler."""
 
     def equations(start: int, stop: int) -> np.ndarray:
         """These rows of [X'X + penalty * I | X'Y], from the diagonal on."""
@@ -155,24 +154,31 @@ def fit_linear(
     return solve_linear(moments, penalty, standardize)
 
 
-def class_scores(featurizer: Featurizer, model: LinearModel) -> Column:
-    """A row's scores in class order; null if its input is null."""
-    return map_vectors(
-        featurizer, lambda vectors, _: list_array(model.scores(vectors)), "array<double>"
-    )
+class Scorer:
+    """Scores vectors of one width under several models with a single product."""
+
+    def __init__(self, models: Sequence[LinearModel], width: int):
+        self.weights, self.offsets = map(np.stack, zip(*(model.affine(width) for model in models)))
 
+    def __call__(self, vectors: np.ndarray) -> np.ndarray:
+        """Scores by vector, model and class."""
+        width = vectors.shape[1]
+        if width <= EXACT_TIE_WIDTH:
+            return np.einsum("nf,mcf->nmc", vectors, self.weights) + self.offsets
+        products = vectors @ self.weights.reshape(-1, width).T.astype(vectors.dtype, copy=False)
+        return products.reshape(-1, *self.offsets.shape) + self.offsets
 
-def _stacked_scores(models: Sequence[LinearModel], vectors: np.ndarray) -> np.ndarray:
-    return np.stack([model.scores(vectors) for model in models], axis=1)
+
+def class_scores(featurizer: Featurizer, model: LinearModel) -> Column:
+    """A row's scores in class order; null if its input is null."""
+    score = Scorer([model], featurizer.width)
+    return map_vectors(featurizer, lambda rows, _: list_array(score(rows)[:, 0]), "array<double>")
 
 
 def scores_per_model(featurizer: Featurizer, models: Sequence[LinearModel]) -> Column:
     """A row's scores under each of several models, from one look at its vector."""
-    return map_vectors(
-        featurizer,
-        lambda vectors, _: list_array(_stacked_scores(models, vectors)),
-        "array<array<double>>",
-    )
+    score = Scorer(models, featurizer.width)
+    return map_vectors(featurizer, lambda rows, _: list_array(score(rows)), "array<array<double>>")
 
 
 def scores_per_group(
@@ -182,15 +188,15 @@ def scores_per_group(
 
     Looking models up in the task avoids a join, and with it any skew among the groups.
     """
-    first = next(iter(models.values()))
-    shape = (len(first), first[0].weights.shape[1])
+    scorers = {number: Scorer(own, featurizer.width) for number, own in models.items()}
+    shape = next(iter(scorers.values())).offsets.shape
 
     def score(vectors: np.ndarray, block: pa.RecordBatch) -> pa.Array:
         numbers = block["group_no"].to_numpy()
         scores = np.empty((len(vectors), *shape))
         for number in np.unique(numbers):
             members = numbers == number
-            scores[members] = _stacked_scores(models[number], vectors[members])
+            scores[members] = scorers[number](vectors[members])
         return list_array(scores)
 
     return map_vectors(featurizer, score, "array<array<double>>", group.alias("group_no"))

@@ -26,7 +26,7 @@ def with_share(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_overall(report: DataFrame, name: str, aggregate: Column) -> DataFrame:
-    """Add an aggregate over a whole report to each of its rows, of which there is a fixed number."""
+    """Add an aggregate over all rows to each row of a report whose size is fixed."""
     overall = report.agg(F.collect_list(F.struct("*")).alias("rows"), aggregate.alias(name))
     return overall.select(F.inline("rows"), name)
 

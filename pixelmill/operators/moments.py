@@ -18,8 +18,8 @@ from pixelmill.operators.partials import Key, reduce_partials
 
 # The symmetric scatter matrix travels as panels of this many rows, cut off at the diagonal.
 PANEL_ROWS = 256
-# A task should read at least this many times as many values as it sends on.
-REDUCTION_FACTOR = 4
+# With fewer rows per group than this, a task spends longer sending its result than computing it.
+MIN_ROWS_PER_TASK = 2000
 
 
 @dataclass(frozen=True, eq=False)
@@ -146,7 +146,7 @@ def grouped_moments(
 
     inputs = rows.select(featurizer.column, group.alias("group_no"), target_values.alias("targets"))
     n_values = len(groups) * width * (width + min(width, PANEL_ROWS)) // 2
-    max_tasks = None if n_rows is None else max(2, n_rows * width // (REDUCTION_FACTOR * n_values))
+    max_tasks = None if n_rows is None else max(2, n_rows // (MIN_ROWS_PER_TASK * len(groups)))
     dtype = getattr(featurizer, "dtype", np.float64)
     result_bytes = n_values * np.dtype(dtype).itemsize
     matrices = reduce_partials(inputs, summarize, result_bytes, _merge_panels, max_tasks, dtype)

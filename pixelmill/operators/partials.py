@@ -13,9 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.runtime import task_slots
+from pixelmill.runtime import summary_tasks
 
-TASKS_PER_SLOT = 4
 MERGE_FAN_IN = 64
 MAX_UNMERGED_BYTES = 32 * 2**20
 MAX_RESULT_BYTES = 2**30
@@ -28,11 +27,6 @@ Summarize = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[Key, np.ndarray]
 _SCHEMA = "group_no bigint, part_no bigint, lane bigint, n_columns bigint, matrix binary"
 
 
-def summary_tasks(rows: DataFrame) -> int:
-    """The most tasks worth using for a summary: enough to even out stragglers and retries."""
-    return TASKS_PER_SLOT * task_slots(rows.sparkSession)
-
-
 def _pack(
     matrices: Iterable[tuple[Key, np.ndarray]], lane: int, dtype: type
 ) -> Iterator[pa.RecordBatch]:
@@ -80,7 +74,7 @@ def reduce_partials(
     ) -> Iterator[pa.RecordBatch]:
         return _pack(_merge_all(batches, merge, dtype).items(), key[-1].as_py(), dtype)
 
-    lanes = min(summary_tasks(rows), max_tasks or math.inf)
+    lanes = min(summary_tasks(rows.sparkSession), max_tasks or math.inf)
     partials = rows.coalesce(lanes).mapInArrow(summarize_task, _SCHEMA)
     while lanes > 1 and lanes * result_bytes > MAX_UNMERGED_BYTES:
         lanes = math.ceil(lanes / MERGE_FAN_IN)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
 from pixelmill.operators.convolution import FilterBank, PatchVectors
 from pixelmill.operators.featurizers import list_array, vector_blocks
-from pixelmill.operators.partials import summary_tasks
+from pixelmill.runtime import summary_tasks
 
 # Worst-case errors in rank, as shares of a group's values.
 SKETCH_RANK_ERROR = 0.001
@@ -44,7 +44,7 @@ def response_percentiles(
     There are too many responses to feed to a sketch one by one. Tasks therefore sort them in runs
     and pass on the middle value of every `step` neighbors, which has a known worst-case error.
     """
-    n_tasks, n_filters = summary_tasks(images), len(bank.weights)
+    n_tasks, n_filters = summary_tasks(images.sparkSession), len(bank.weights)
     down, across = bank.patches.grid(shape)
     step = _thinning_step(images.count(), n_tasks, down * across)
     featurizer = PatchVectors(bank.patches, shape, block_rows=1)
@@ -63,6 +63,7 @@ def response_percentiles(
             kept = list_array(run[:, step // 2 :: step].copy())
             yield pa.record_batch(dict(filter_no=np.arange(n_filters, dtype=np.int32), kept=kept))
 
-    runs = images.select("image").coalesce(n_tasks).mapInArrow(thin, "filter_no int, kept array<double>")
+    inputs = images.select("image").coalesce(n_tasks)
+    runs = inputs.mapInArrow(thin, "filter_no int, kept array<double>")
     values = runs.select("filter_no", F.explode("kept").alias("value"))
     return group_percentiles(values, "filter_no", percents).withColumn("n", F.col("n") * step)

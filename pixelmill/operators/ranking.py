@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelmill.runtime import materialize
+from pixelmill.runtime import materialize, summary_tasks
 
 
 def newest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -28,6 +28,21 @@ def top_per_group(
     return rows.withColumn("place", place).filter(F.col("place") <= count)
 
 
+def first_matching(rows: DataFrame, key: str, condition: Column, count: int) -> DataFrame:
+    """The `count` rows with the lowest unique `key` among those that meet a condition.
+
+    The key column alone gives a cutoff below which twice as many rows lie. If enough of them match,
+    the other columns are read only for those; otherwise the whole table is searched.
+    """
+    keys = rows.select(key).coalesce(summary_tasks(rows.sparkSession))
+    n_early, cutoff = keys.orderBy(key).limit(2 * count).agg(F.count(key), F.max(key)).first()
+    matching = rows.filter(condition)
+    if n_early == 2 * count:
+        early = matching.filter(F.col(key) <= cutoff)
+        matching = early if early.count() >= count else matching
+    return matching.orderBy(key).limit(count)
+
+
 def with_running_total(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add the column `name`: the sum of `size` over all rows that come earlier in a unique order.
 

@@ -26,7 +26,8 @@ def feature_statistics(rows: DataFrame, width: int, column: str = "features") ->
     summary = Summarizer.metrics("count", "mean", "std").summary(dense_vector(F.col(column)))
     totals = rows.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*")
     numbers = F.sequence(F.lit(0), F.lit(width - 1)).alias("feature_no")
-    found = totals.select("count", F.inline(F.arrays_zip(numbers, *map(_as_array, ("mean", "std")))))
+    figures = [vector_to_array(name).alias(name) for name in ("mean", "std")]
+    found = totals.select("count", F.inline(F.arrays_zip(numbers, *figures)))
     statistics = group_by_grid(found, key_grid(rows.sparkSession, feature_no=range(width))).agg(
         total("count").alias("n"),
         F.max("mean").alias("mean"),
@@ -36,10 +37,6 @@ def feature_statistics(rows: DataFrame, width: int, column: str = "features") ->
     return statistics.withColumn("is_constant", is_constant)
 
 
-def _as_array(vector: str) -> Column:
-    return vector_to_array(vector).alias(vector)
-
-
 @dataclass(frozen=True, eq=False)
 class Scaler:
     """Maps a vector x to (x - mean) * scale."""
@@ -61,6 +58,6 @@ class Scaler:
         return cls.from_deviation(ordered["mean"].to_numpy(), ordered["deviation"].to_numpy())
 
     def apply(self, features: Column) -> Column:
-        """The standardized vector. Adding 0 turns the negative zeros of constant features into 0."""
+        """The standardized vector. Adding 0 clears the negative zeros of constant features."""
         mean, scale = double_array(self.mean), double_array(self.scale)
         return F.transform(features, lambda value, i: (value - mean[i]) * scale[i] + 0.0)

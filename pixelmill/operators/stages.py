@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions import images
-from pixelmill.functions.arrays import bind
 from pixelmill.functions.labels import is_class
 from pixelmill.functions.vectors import best_class, is_usable, with_intercept
 from pixelmill.layout import (
@@ -46,7 +45,7 @@ def _array_param(name: str, doc: str) -> Param:
 
 
 class _Stage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Takes parameters as keyword arguments, and their defaults from `defaults` in any base class."""
+    """Takes parameters as keyword arguments, with the `defaults` of all its base classes."""
 
     defaults: ClassVar[dict] = {}
 
@@ -222,8 +221,7 @@ class StandardizeModel(_ColumnStage, Model, _HasScaler):
 
     def _expression(self, source: Column) -> Column:
         scaler = self._scaler()
-        width = len(scaler.mean)
-        return bind(lambda vector: F.when(is_usable(vector, width), scaler.apply(vector)), source)
+        return F.when(is_usable(source, len(scaler.mean)), scaler.apply(source))
 
 
 class LinearClassifier(Estimator, _Stage, HasLabelCol, HasPredictionCol):

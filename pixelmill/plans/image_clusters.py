@@ -7,23 +7,24 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pixelmill.functions.images import has_shape
 from pixelmill.functions.labels import indicators, marked_positions, positions_line
 from pixelmill.functions.vectors import dense_vector
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
 from pixelmill.operators.centers import assign, center_table, predicted_cluster
-from pixelmill.operators.cluster_metrics import label_recovery
+from pixelmill.operators.cluster_metrics import cluster_summary, label_recovery
 from pixelmill.operators.convolution import FilterBank, PooledResponses
 from pixelmill.operators.featurizers import GrayPixels, StoredVectors, feature_vectors
 from pixelmill.operators.intake import IntakeCounts, take_in
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS, fit_kmeans, refine_centers
 from pixelmill.operators.ranking import top_per_group
-from pixelmill.plans.inputs import delivered_images, standard_images
+from pixelmill.plans.inputs import delivered_images
 from pixelmill.runtime import cache_scope, materialize, new_run_folder
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.json_lines import export_json
 from pixelmill.sources.parameters import CENTER_SETS, FILTER_BANKS
 from pixelmill.sources.records import RECORD_KEY, read_deliveries
-from pixelmill.sources.tables import table_path
+from pixelmill.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -85,6 +86,14 @@ def pixel_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.assignments.drop("features")
 
 
+def kmeans_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS) -> DataFrame:
+    """List the gray pictures at the centers of the pixel clusters, with their sizes and costs."""
+    pixels = GrayPixels()
+    with cache_scope() as caches:
+        images = caches.keep(delivered_images(spark, data_dir).select("image"))
+        return cluster_summary(images, pixels, {k: fit_kmeans(images, pixels, k)}).drop("k")
+
+
 def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well clusters of gray pixels, found without labels, recover the classes."""
     pixels, start = GrayPixels(), CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS)
@@ -106,19 +115,24 @@ def conv_feature_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(rows.select(*RECORD_KEY, "label", prediction))
 
 
+def _assigned_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard images with their stored pixel cluster; too cheap a step to shuffle for."""
+    images = read_table(spark, data_dir, "labeled_images").filter(has_shape(F.col("image")))
+    return assign(images, GrayPixels(), CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS))
+
+
 def prediction_sink(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Export only the stored pixel cluster of each image as JSON lines, and read them back."""
-    prediction = predicted_cluster(GrayPixels(), CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS))
-    predictions = standard_images(spark, data_dir).select("image_id", prediction)
+    prediction = F.col("cluster_no").alias("prediction")
+    predictions = _assigned_images(spark, data_dir).select("image_id", prediction)
     return export_json(predictions, output or new_run_folder(spark, "prediction_sink"), overwrite)
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, per_side: int = 5) -> DataFrame:
     """Find the images nearest to and farthest from each stored pixel center, for inspection."""
-    centers = CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS)
-    members = assign(standard_images(spark, data_dir), GrayPixels(), centers).select(
+    members = _assigned_images(spark, data_dir).select(
         "cluster_no",
         F.explode(F.lit(["nearest", "farthest"])).alias("side"),
         "image_id",

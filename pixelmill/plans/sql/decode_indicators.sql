@@ -3,6 +3,7 @@ SELECT label_id, positions,
         THEN coalesce(array_to_string([' ' || place FOR place IN positions], ''), '') END AS line
 FROM (
     SELECT label_id,
-        [place::INT FOR place IN range(1, len(indicators) + 1) IF indicators[place] = 1] AS positions
+        [place::INT FOR place IN range(1, len(indicators) + 1) IF indicators[place] = 1]
+            AS positions
     FROM label_feed
 )

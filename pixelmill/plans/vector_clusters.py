@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelmill.functions.vectors import widen
+from pixelmill.functions.vectors import is_usable, widen
 from pixelmill.layout import SPLITS, TRAIN
 from pixelmill.operators.centers import assign, predicted_cluster
 from pixelmill.operators.cluster_metrics import cluster_summary, majority_label, silhouettes
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS, fit_kmeans_sweep, refine_centers
 from pixelmill.operators.metrics import group_by_grid, total, with_error, with_share
 from pixelmill.operators.quantiles import group_percentiles
+from pixelmill.operators.ranking import first_matching
 from pixelmill.plans.inputs import (
     VECTORS,
     checked_rows,
@@ -22,6 +23,7 @@ from pixelmill.plans.inputs import (
 )
 from pixelmill.runtime import cache_scope, key_grid, materialize, new_run_folder
 from pixelmill.sources.json_lines import export_json
+from pixelmill.sources.tables import read_table
 
 
 def kmeans_k_sweep(
@@ -31,7 +33,7 @@ def kmeans_k_sweep(
     with cache_scope() as caches:
         rows = caches.keep(usable_rows(spark, data_dir).select("features"))
         center_sets = fit_kmeans_sweep(rows, VECTORS, ks, seed)
-        return materialize(cluster_summary(rows, VECTORS, center_sets))
+        return cluster_summary(rows, VECTORS, center_sets)
 
 
 def kmeans_fit(
@@ -50,7 +52,7 @@ def kmeans_from_centers(
     with cache_scope() as caches:
         rows = caches.keep(usable_rows(spark, data_dir).select("features"))
         centers = refine_centers(rows, VECTORS, start, progress_folder=progress_folder)
-        return materialize(cluster_summary(rows, VECTORS, {len(centers): centers}).drop("k"))
+        return cluster_summary(rows, VECTORS, {len(centers): centers}).drop("k")
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +76,9 @@ def assignment_json_sink(
 
 def prediction_preview(spark: SparkSession, data_dir: str, n_rows: int = 10_000) -> DataFrame:
     """Show the clusters of the first usable rows by id. Only those are numbered and assigned."""
-    rows = usable_rows(spark, data_dir).select("row_id", "features")
-    line_no = F.row_number().over(Window.orderBy("row_id"))
-    numbered = rows.orderBy("row_id").limit(n_rows).withColumn("line_no", line_no)
+    rows = read_table(spark, data_dir, "training_rows")
+    first = first_matching(rows, "row_id", is_usable(F.col("features"), VECTORS.width), n_rows)
+    numbered = first.withColumn("line_no", F.row_number().over(Window.orderBy("row_id")))
     prediction = predicted_cluster(VECTORS, stored_centers(spark, data_dir))
     return numbered.select("row_id", "line_no", prediction)
 

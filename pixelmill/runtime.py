@@ -12,11 +12,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUMMARY_TASKS_PER_SLOT = 4
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks run at once. Set spark.default.parallelism if executors come and go."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks can run at once.
+
+    Under dynamic allocation few executors may be up yet, so the shuffle width serves as a floor.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def summary_tasks(spark: SparkSession) -> int:
+    """The most tasks worth using when each sends on a result of fixed size: few enough to merge
+    the results quickly, and enough to even out stragglers and retries."""
+    return SUMMARY_TASKS_PER_SLOT * task_slots(spark)
 
 
 def scan_partitions(rows: DataFrame) -> int:

@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
     """A session in a time zone far from UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -92,7 +92,13 @@ def ridge_scores(features, labels, train, penalty: float = 10) -> np.ndarray:
 
 
 def costs(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.column_stack([((vectors - center) ** 2).sum(axis=1) for center in centers])
+    """Squared distances by vector and center, worked out for a few hundred vectors at a time."""
+    found = np.empty((len(vectors), len(centers)))
+    for start in range(0, len(vectors), 500):
+        for number, center in enumerate(centers):
+            differences = vectors[start : start + 500] - center
+            found[start : start + 500, number] = np.einsum("nf,nf->n", differences, differences)
+    return found
 
 
 def lloyd(vectors: np.ndarray, centers: np.ndarray, iterations: int = 20):
@@ -105,6 +111,15 @@ def lloyd(vectors: np.ndarray, centers: np.ndarray, iterations: int = 20):
     return centers, nearest
 
 
+def cluster_rows(vectors: np.ndarray, centers: np.ndarray) -> list[dict]:
+    distances = costs(vectors, centers)
+    members = [distances[distances.argmin(axis=1) == i, i] for i in range(len(centers))]
+    return [
+        dict(cluster_no=i, center=centers[i], n=len(own), cost=own.sum())
+        for i, own in enumerate(members)
+    ]
+
+
 def plain_lloyd_cost(vectors: np.ndarray, k: int) -> float:
     """What 20 iterations reach from the first k distinct vectors."""
     firsts = np.sort(np.unique(vectors, axis=0, return_index=True)[1])[:k]
@@ -133,7 +148,8 @@ class Rows:
         labels = [row["label"] if row["label"] in range(10) else -1 for row in self.rows]
         self.labels = np.array(labels, int)
         splits = np.array([row["split"] for row in self.rows], object)
-        self.train, self.test = ((splits == name) & (self.labels >= 0) for name in ("train", "test"))
+        self.train = (splits == "train") & (self.labels >= 0)
+        self.test = (splits == "test") & (self.labels >= 0)
 
     def sampled(self, percent: int) -> np.ndarray:
         texts = (f"42:{file_id}:{record_no}".encode() for file_id, record_no in self.keys)
@@ -141,9 +157,10 @@ class Rows:
         return self.train & (positions < percent / 100 * 2**32)
 
     def report(self, scores: np.ndarray, train=None, mse: bool = False, **keys) -> list[dict]:
-        report = []
-        for split, mask in dict(train=self.train if train is None else train, test=self.test).items():
-            row = dict(keys, split=split, **errors(scores[mask].argmax(axis=1) != self.labels[mask]))
+        report, wrong = [], scores.argmax(axis=1) != self.labels
+        masks = dict(train=self.train if train is None else train, test=self.test)
+        for split, mask in masks.items():
+            row = dict(keys, split=split, **errors(wrong[mask]))
             squares = (scores[mask] - targets(self.labels[mask])) ** 2
             report.append(dict(row, mse=ratio(squares.sum(), squares.size)) if mse else row)
         return report
@@ -171,9 +188,10 @@ class BruteForce:
         found = []
         for file in self.table("image_files"):
             content = np.frombuffer(file["file_bytes"] or b"", np.uint8)
-            for number, record in enumerate(content[: len(content) // 3073 * 3073].reshape(-1, 3073)):
+            for number in range(len(content) // 3073):
+                key, record = (file["file_id"], number), content[number * 3073 :][:3073]
                 pixels = record[1:].reshape(3, 32, 32).transpose(1, 2, 0)
-                found.append(dict(file, key=(file["file_id"], number), label=record[0], values=pixels))
+                found.append(dict(file, key=key, label=record[0], values=pixels))
         return Rows([row for row in found if row["label"] < 10], (32, 32, 3))
 
     @cached_property
@@ -224,7 +242,8 @@ class BruteForce:
     def stream_image_predictions(self):
         scores = gray(self.images.values) @ self.pixel_weights
         found = dict(zip(self.images.keys, scores.argmax(axis=1)))
-        return [dict(image_id=row["key"], prediction=found.get(row["key"])) for row in self.any_images]
+        keys = (row["key"] for row in self.any_images)
+        return [dict(image_id=key, prediction=found.get(key)) for key in keys]
 
     def conv_holdout_error(self):
         sample = self.files.sampled(20)
@@ -244,7 +263,8 @@ class BruteForce:
             for key, row in zip(self.images.keys, scores)
         }
         nothing = dict(prediction=None, score=None)
-        return [dict(image_id=row["key"], **found.get(row["key"], nothing)) for row in self.any_images]
+        keys = (row["key"] for row in self.any_images)
+        return [dict(image_id=key, **found.get(key, nothing)) for key in keys]
 
     def classifier_comparison(self):
         both = (self.pixel_scores, self.conv_scores(self.file_features()))
@@ -265,16 +285,17 @@ class BruteForce:
         ]
 
     def sample_fraction_sweep(self):
-        rows = []
+        rows, files = [], self.files
         for percent in (5, 20, 50, 100):
-            sample = self.files.sampled(percent)
-            wrong = self.conv_scores(self.file_features(), sample).argmax(axis=1) != self.files.labels
-            rows.append(dict(percent=percent, n_train=sample.sum(), **errors(wrong[self.files.test])))
+            sample = files.sampled(percent)
+            wrong = self.conv_scores(self.file_features(), sample).argmax(axis=1) != files.labels
+            rows.append(dict(percent=percent, n_train=sample.sum(), **errors(wrong[files.test])))
         return rows
 
     def whitened_conv_classifier(self):
         whitening = zca(self.files.values[self.files.train])
-        return self.files.report(self.conv_scores(pooled(self.files.values, self.bank(), whitening)))
+        features = pooled(self.files.values, self.bank(), whitening)
+        return self.files.report(self.conv_scores(features))
 
     def learned_vocabulary_classifier(self):
         filters, _ = lloyd(all_patches(self.files.values[self.files.train]), self.bank("medium"), 5)
@@ -313,6 +334,10 @@ class BruteForce:
             for x in range(0, 27, 6)
         ]
 
+    def zca_whiten(self):
+        mean, matrix = zca(self.images.values)
+        return [dict(row, patch=(row["patch"] - mean) @ matrix) for row in self.normalize_patches()]
+
     def zca_fit(self):
         n_patches, (mean, matrix) = 729 * len(self.images.keys), zca(self.images.values)
         return [
@@ -345,7 +370,8 @@ class BruteForce:
         for penalty in PENALTIES:
             wrong = []
             for fold in range(5):
-                scores = ridge_scores(rows.values, rows.labels, rows.train & (folds != fold), penalty)
+                others = rows.train & (folds != fold)
+                scores = ridge_scores(rows.values, rows.labels, others, penalty)
                 wrong.extend((scores.argmax(axis=1) != rows.labels)[rows.train & (folds == fold)])
             report.append(dict(penalty=penalty, **errors(np.array(wrong))))
         best = min(reversed(report), key=lambda row: row["n_wrong"])
@@ -364,15 +390,7 @@ class BruteForce:
 
     def kmeans_from_centers(self):
         centers, _ = lloyd(self.vectors.values, self.matrix("center_sets", "vectors"))
-        return self.cluster_rows(centers)
-
-    def cluster_rows(self, centers: np.ndarray) -> list[dict]:
-        distances = costs(self.vectors.values, centers)
-        members = [distances[distances.argmin(axis=1) == i, i] for i in range(len(centers))]
-        return [
-            dict(cluster_no=i, center=centers[i], n=len(own), cost=own.sum())
-            for i, own in enumerate(members)
-        ]
+        return cluster_rows(self.vectors.values, centers)
 
     def cluster_accuracy(self):
         features = gray(self.files.values)
@@ -405,6 +423,7 @@ class BruteForce:
                 scores[i] = (min(others) - within) / max(min(others), within)
         several = np.count_nonzero(sizes) > 1
         return [
-            dict(cluster_no=c, n=sizes[c], silhouette=scores[nearest == c].mean() if several else None)
+            dict(cluster_no=c, n=sizes[c])
+            | dict(silhouette=scores[nearest == c].mean() if several else None)
             for c in np.flatnonzero(sizes)
         ]

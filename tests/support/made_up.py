@@ -80,8 +80,8 @@ def marks(label: int, off: float = -1.0) -> list[float]:
     return [1.0 if place == label else off for place in range(10)]
 
 
-def delivery(file_id, path, content, split="train", written=0, arrived=None) -> dict:
-    times = dict(written_at=at(written), arrived_at=at(abs(file_id) if arrived is None else arrived))
+def delivery(file_id, path, content, split="train", written=0) -> dict:
+    times = dict(written_at=at(written), arrived_at=at(abs(file_id)))
     return dict(file_id=file_id, file_path=path, split=split, **times, file_bytes=content)
 
 

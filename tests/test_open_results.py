@@ -6,31 +6,43 @@ import pytest
 from pixelmill.plans.evaluation import sampled_error_estimate
 from pixelmill.plans.experiments import filter_draw_spread, wide_conv_classifier
 from pixelmill.plans.filters import random_filters, response_quantiles
-from pixelmill.plans.image_clusters import conv_feature_clustering, pixel_clustering
+from pixelmill.plans.image_clusters import conv_feature_clustering, kmeans_centers, pixel_clustering
 from pixelmill.plans.patches import zca_fit_approx
 from pixelmill.plans.vector_clusters import cluster_radius_quantiles, kmeans_fit, kmeans_k_sweep
 from pixelmill.sources.parameters import draw_filters
-from tests.support.brute_force import all_patches, costs, gray, plain_lloyd_cost, pooled, ratio, zca
+from tests.support.brute_force import (
+    all_patches,
+    cluster_rows,
+    costs,
+    gray,
+    plain_lloyd_cost,
+    pooled,
+    ratio,
+    zca,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
-def check_centers(rows: list[dict], brute_force, k: int) -> None:
-    vectors = brute_force.vectors.values
+def check_centers(rows: list[dict], vectors: np.ndarray, k: int) -> None:
     rows = sorted(rows, key=lambda row: row["cluster_no"])
     assert len(rows) == min(k, len(np.unique(vectors, axis=0)))
     if rows:
-        assert_same_rows(rows, brute_force.cluster_rows(np.array([row["center"] for row in rows])))
+        assert_same_rows(rows, cluster_rows(vectors, np.array([row["center"] for row in rows])))
         assert sum(row["cost"] for row in rows) <= 1.1 * plain_lloyd_cost(vectors, k)
 
 
 def test_kmeans_fit_is_about_as_good_as_plain_lloyd(spark, data_dir, brute_force):
-    check_centers(rows_of(kmeans_fit(spark, data_dir)), brute_force, k=10)
+    check_centers(rows_of(kmeans_fit(spark, data_dir)), brute_force.vectors.values, k=10)
+
+
+def test_pixel_centers_are_about_as_good_as_plain_lloyd(spark, data_dir, brute_force):
+    check_centers(rows_of(kmeans_centers(spark, data_dir)), gray(brute_force.files.values), k=10)
 
 
 def test_kmeans_sweep_is_about_as_good_as_plain_lloyd(spark, data_dir, brute_force):
     sweep = kmeans_k_sweep(spark, data_dir)
     for k in (5, 10, 20, 40):
-        check_centers(rows_of(sweep.filter(sweep.k == k).drop("k")), brute_force, k)
+        check_centers(rows_of(sweep.filter(sweep.k == k).drop("k")), brute_force.vectors.values, k)
 
 
 def check_image_clusters(rows: list[dict], brute_force, features: np.ndarray) -> None:
@@ -79,7 +91,8 @@ def test_filter_draws_match_separate_fits(spark, data_dir, brute_force):
     errors = [row["error"] for row in expected]
     spread = dict.fromkeys(("mean_error", "error_deviation", "min_error", "max_error"))
     if None not in errors:
-        spread = dict(zip(spread, (np.mean(errors), np.std(errors, ddof=1), min(errors), max(errors))))
+        figures = np.mean(errors), np.std(errors, ddof=1), min(errors), max(errors)
+        spread = dict(zip(spread, figures))
     result = filter_draw_spread(spark, data_dir, n_draws=3, n_filters=20)
     assert_same_rows(result, [row | spread for row in expected])
 

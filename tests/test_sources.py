@@ -37,7 +37,9 @@ def test_files_read_back_whole_at_any_piece_size(spark, tmp_path, piece_bytes):
 
 
 def test_a_large_file_is_shared_among_tasks_and_audited_as_one(spark, tmp_path):
-    (tmp_path / "large.bin").write_bytes((made_up.records(9, 0) + bytes([77] * 3073)) * 1400 + b"ab")
+    # A made-up file in which every tenth record is mislabeled and two bytes are left over.
+    content = (made_up.records(9, 0) + bytes([77] * 3073)) * 1400 + b"ab"
+    (tmp_path / "large.bin").write_bytes(content)
     deliveries = read_deliveries(spark, str(tmp_path / "large.bin"))
     assert cut_records(deliveries).select(F.spark_partition_id()).distinct().count() > 1
     audit = audit_files(deliveries).drop("file_id").collect()

@@ -26,7 +26,8 @@ def test_filters_are_not_flipped(spark, offset, response):
 def test_the_fused_stage_equals_the_chain_of_single_stages(spark):
     random = np.random.default_rng(0)
     pictures = random.integers(0, 256, (4, 9, 12, 2))
-    images = image_table(spark, [*map(made_up.image, pictures), *made_up.damaged_images(pictures[0])])
+    damaged = made_up.damaged_images(pictures[0])
+    images = image_table(spark, [*map(made_up.image, pictures), *damaged])
     filters = dict(filters=random.normal(size=(5, 18)), bias=random.normal(size=5), patchSize=3)
     windows = dict(poolSize=4, poolStride=3)
     chain = [

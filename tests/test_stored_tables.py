@@ -22,7 +22,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import at, delivery, marks, records
 
 
-def test_a_stopped_load_resumes_and_stores_every_byte_once(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_resumed_load_stores_every_byte_once(spark, awkward_dir, tmp_path, monkeypatch):
     deliveries, rename = read_table(spark, awkward_dir, "image_files"), Folders.rename
 
     def stop_before_second_commit(folders, source, target):

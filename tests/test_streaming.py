@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pixelmill.plans.inputs import delivered_images
 from pixelmill.sources.store import TableStore
 from pixelmill.streaming import image_streams, landing, models, monitors, pairing
 from tests.support import made_up
@@ -54,7 +55,7 @@ def test_a_stop_between_commit_and_checkpoint_changes_nothing(
 
 def test_the_deployed_model_is_not_retrained(spark, awkward_dir, empty_dir, tmp_path):
     first, second = (
-        image_streams.deployed_pixel_model(image_streams.delivered_images(spark, each), str(tmp_path))
+        image_streams.deployed_pixel_model(delivered_images(spark, each), str(tmp_path))
         for each in (awkward_dir, empty_dir)
     )
     assert first.weights.any()
@@ -69,7 +70,7 @@ def test_moving_centers_count_every_usable_row(spark, data_dir, brute_force):
 
 
 def levels_after(spark, folder: Path, start: list[float], days: list[list[float]]) -> list[float]:
-    """Stream a batch a day of vectors whose values are all one level; return the centers' levels."""
+    """Stream a daily batch of vectors that each repeat one level; return the centers' levels."""
     (folder / "landing").mkdir()
     centers = np.outer(start, np.ones(64))
     for day, levels in enumerate(days):

@@ -16,9 +16,11 @@ from pixelmill.layout import STANDARD_SHAPE, ImageShape
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS
 from pixelmill.operators.linear import DEFAULT_PENALTY
 from pixelmill.plans import classifiers
+from pixelmill.plans.files import scan_images
 from pixelmill.plans.image_clusters import cluster_images
 from pixelmill.plans.image_tables import load_images, load_summary
 from pixelmill.runtime import fill_slots, new_run_folder
+from pixelmill.sources.binary_files import list_files
 from pixelmill.sources.parameters import FILTER_BANKS
 from pixelmill.sources.records import read_deliveries
 
@@ -61,6 +63,12 @@ def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     run.assignments.drop("features").show()
 
 
+def scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode a binary file, or a folder or glob of them, into a new table of numbered images."""
+    images, _ = scan_images(list_files(spark, args.files), args.shape)
+    images.write.parquet(args.output)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that are not loaded yet to a stored image table and its quarantine."""
     store = load_images(read_deliveries(spark, args.source), args.output)
@@ -107,12 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     command(predict, "model", "images", "output")
     clusters = command(cluster, "source", "output")
     clusters.add_argument("-k", type=int, default=DEFAULT_CLUSTERS)
+    scanning = command(scan, "files", "output")
     command(load, "source", "output")
     for options in (pixels, conv):
         options.add_argument("--output", help="folder for the quarantine of bad records")
     for options in (conv, clusters):
         options.add_argument("--seed", type=int, default=0)
-    for options in (pixels, conv, clusters):
+    for options in (pixels, conv, clusters, scanning):
         options.add_argument("--shape", type=_image_shape, default=STANDARD_SHAPE, metavar="HxWxC")
 
     jobs = all_jobs()

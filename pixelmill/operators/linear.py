@@ -21,8 +21,10 @@ from pixelmill.runtime import arrow_table
 
 DEFAULT_PENALTY = 10.0
 PENALTY_GRID = (1, 10, 100, 1000, 10_000)
-# Eigenvalues of X'X below this share of the largest count as zero, and so does such a penalty.
+# Without a penalty, eigenvalues of X'X below this share of the largest count as zero.
 EIGENVALUE_CUTOFF = 1e-12
+# With one, only directions in which even the penalty is lost to rounding are left out.
+ROUNDING_NOISE = 1e-14
 BAND_ROWS = 256
 # Up to this width every score is added up in the same order, so that equal vectors and classes with
 # equal weights tie exactly. Wider vectors use BLAS, whose last bit may depend on the position.
@@ -65,31 +67,27 @@ def class_targets(label: str = "label", n_classes: int = N_CLASSES) -> tuple[Col
     return F.coalesce(indicators(F.col(label), n_classes), invalid), n_classes
 
 
-def _minimum_norm(system: np.ndarray) -> np.ndarray:
-    """The smallest solution of a symmetric system [A | B] that may be singular."""
-    values, vectors = np.linalg.eigh(system[:, : len(system)])
-    kept = values >= max(EIGENVALUE_CUTOFF * values[-1], np.finfo(float).tiny)
-    return vectors[:, kept] @ (vectors[:, kept].T @ system[:, len(system) :] / values[kept, None])
-
-
-def _inverse_root(block: np.ndarray) -> np.ndarray:
-    """A matrix R with R R' equal to the inverse of a positive definite block.
+def _inverse_root(matrix: np.ndarray, cutoff: float, at_least: float) -> np.ndarray:
+    """A matrix R with R R' equal to the pseudo-inverse of a symmetric, semi-definite one.
 
+    Eigenvalues count as zero below `cutoff` times the largest, or times `at_least` if that is more.
     NumPy's LU-based `solve` and `inv` are avoided on purpose: with OpenBLAS 0.3.30 they can
     deadlock in a process that has forked, as PySpark does to start the JVM.
     """
-    scale = block.diagonal()[:, None] ** -0.5
-    values, vectors = np.linalg.eigh(scale * block * scale.T)
-    return scale * vectors / np.sqrt(np.abs(values))
+    values, vectors = np.linalg.eigh(matrix)
+    kept = values > cutoff * max(values[-1], at_least)
+    return vectors / np.sqrt(np.where(kept, values, np.inf))
 
 
 def _eliminate(bands: list[np.ndarray]) -> np.ndarray:
-    """Solve a positive definite system [A | B] given as bands of rows that start at the diagonal.
+    """Solve a system [A | B] given as bands of rows that start at the diagonal.
 
+    A must be positive definite, apart from rounding noise, and have ones on its diagonal.
     This block Cholesky elimination works in place, in a quarter of the memory of a dense solve.
     """
     band, *later = bands
-    root, coupling = _inverse_root(band[:, : len(band)]), band[:, len(band) :]
+    root = _inverse_root(band[:, : len(band)], ROUNDING_NOISE, at_least=1)
+    coupling = band[:, len(band) :]
     coupling[:] = root.T @ coupling
     if not later:
         return root @ coupling
@@ -103,24 +101,28 @@ def _eliminate(bands: list[np.ndarray]) -> np.ndarray:
 
 def _solve(moments: Moments, width: int, penalty: float, scaler: Scaler | None) -> np.ndarray:
     """The weights for the first `width` columns, standardized if there is a scaler."""
-
-    def equations(start: int, stop: int) -> np.ndarray:
-        """These rows of [X'X + penalty * I | X'Y], from the diagonal on."""
-        rows, mean = slice(start, min(stop, width)), moments.mean
-        band = moments.scatter[rows, start:].astype(np.float64)
-        if scaler is None:
-            band += np.outer(moments.count * mean[rows], mean[start:])
-        else:
-            band *= scaler.scale[rows, None]
-            band[:, : width - start] *= scaler.scale[start:]
-        band[np.diag_indices(len(band))] += penalty
+    scale = np.ones(width) if scaler is None else scaler.scale
+    offset = moments.mean if scaler is None else np.zeros(len(moments.mean))
+
+    def equations(rows: slice, balance: np.ndarray) -> np.ndarray:
+        """Rows of [X'X + penalty * I | X'Y] from the diagonal on, with X scaled by `balance`."""
+        band = np.outer(moments.count * offset[rows], offset[rows.start :])
+        band += moments.scatter[rows, rows.start :]
+        band *= (scale * balance)[rows, None]
+        band[:, : width - rows.start] *= (scale * balance)[rows.start :]
+        band[np.diag_indices(len(band))] += penalty * balance[rows] ** 2
         return band
 
-    if penalty > 0:
-        bands = [equations(start, start + BAND_ROWS) for start in range(0, width, BAND_ROWS)]
-        if penalty > EIGENVALUE_CUTOFF * max(band.diagonal().max() for band in bands):
-            return _eliminate(bands)
-    return _minimum_norm(equations(0, width))
+    if penalty == 0:
+        system = equations(slice(0, width), np.ones(width))
+        root = _inverse_root(system[:, :width], EIGENVALUE_CUTOFF, at_least=0)
+        return root @ (root.T @ system[:, width:])
+
+    # Scaling the diagonal to 1 keeps small features precise next to very large ones.
+    squares = moments.scatter.diagonal() + moments.count * offset**2
+    balance = (squares[:width] * scale**2 + penalty) ** -0.5
+    bands = (slice(start, min(start + BAND_ROWS, width)) for start in range(0, width, BAND_ROWS))
+    return balance[:, None] * _eliminate([equations(rows, balance) for rows in bands])
 
 
 def solve_linear(

@@ -7,12 +7,16 @@ use the selections defined in `shared_selections.sql`.
 from importlib.resources import files
 
 
+def with_shared_selections(statement: str) -> str:
+    """The statement made complete, by putting the shared selections before it."""
+    shared = (files("pixelmill") / "shared_selections.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def plain_sql() -> dict[str, str]:
     """A complete statement for each job that has one, by job name."""
-    root = files("pixelmill")
-    shared = (root / "shared_selections.sql").read_text()
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
+        file.name.removesuffix(".sql"): with_shared_selections(file.read_text())
         for package in ("plans", "streaming")
-        for file in (root / package / "sql").iterdir()
+        for file in (files("pixelmill") / package / "sql").iterdir()
     }

@@ -13,8 +13,7 @@ from pixelmill.operators.featurizers import GrayPixels, feature_vectors
 from pixelmill.operators.metrics import with_share
 from pixelmill.operators.ranking import top_per_group, with_running_total
 from pixelmill.plans.inputs import in_splits
-from pixelmill.runtime import materialize, new_run_folder
-from pixelmill.sources.binary_files import list_files, write_files
+from pixelmill.runtime import materialize
 from pixelmill.sources.records import (
     INCOMPLETE,
     RECORD_KEY,
@@ -40,7 +39,7 @@ def _whole_records(deliveries: DataFrame, shape: ImageShape) -> DataFrame:
 
 
 def scan_images(files: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> tuple[DataFrame, int]:
-    """Decode listed files into images, and count the files that end in an incomplete record.
+    """Decode the files of `list_files`, and count those that end in an incomplete record.
 
     `ordinal` numbers the images from 0 by path, file id and record. It follows from the file sizes
     alone, so the images are never sorted or shuffled.
@@ -56,16 +55,6 @@ def scan_images(files: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> tuple[D
     return images, n_incomplete
 
 
-def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the deliveries as a folder of binary files and decode it into numbered images."""
-    deliveries = read_table(spark, data_dir, "image_files")
-    folder = new_run_folder(spark, "image_scan")
-    write_files(deliveries, folder)
-    files = list_files(spark, folder).select("file_id", "address", "n_bytes")
-    images, _ = scan_images(files.join(deliveries.select(*FILE_ORDER), "file_id"))
-    return images
-
-
 def image_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivery for missing, incomplete or mislabeled records."""
     return audit_files(read_table(spark, data_dir, "image_files"))

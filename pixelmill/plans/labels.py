@@ -80,7 +80,7 @@ class TrainingTable:
 
     def quarantine(self) -> DataFrame:
         """The feed rows that were set aside, once each, with `reason` 'invalid' or 'unmatched'."""
-        return self._quarantine.read("feed").dropDuplicates(["label_id"])
+        return self._quarantine.read("feed")
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a batch of the feed. Repeats, order and batching do not affect the outcome."""
@@ -96,11 +96,16 @@ class TrainingTable:
             self._store.replace(rows=self.read())
 
     def _rejected(self, feed: DataFrame) -> DataFrame:
-        """Rows without an id skip the join, and adaptive execution splits a much-labeled id."""
+        """The invalid and unmatched rows of a batch that are not set aside yet.
+
+        Rows without an id skip the join, and adaptive execution splits a much-labeled id.
+        """
         has_candidate = is_valid_label() & F.col("row_id").isNotNull()
         unknown = feed.filter(has_candidate).join(self._store.read("rows"), "row_id", "left_anti")
         reason = F.when(is_valid_label(), "unmatched").otherwise("invalid")
-        return feed.filter(~has_candidate).unionByName(unknown).withColumn("reason", reason)
+        rejected = feed.filter(~has_candidate).unionByName(unknown).dropDuplicates(["label_id"])
+        unseen = rejected.join(self.quarantine(), "label_id", "left_anti")
+        return unseen.withColumn("reason", reason)
 
 
 def upsert_labels(

@@ -5,19 +5,16 @@ their byte ranges themselves.
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
 from pixelmill.runtime import task_slots
-from pixelmill.sources.folders import Folders
 
 PIECE_BYTES = 4 * 2**20
 TASK_BYTES = 128 * 2**20
@@ -28,10 +25,11 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _NUMBERED_FILE = r"/delivery_(-?\d+)\.bin$"
 
 
-class _FileSystems(dict):
+class FileSystems(dict):
     """The file systems that one task has connected to."""
 
     def locate(self, address: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a Hadoop address, and the path within it."""
         scheme, host, path = _ADDRESS.fullmatch(address).groups()
         root = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{host or '//'}/"
         if root not in self:
@@ -77,7 +75,7 @@ def read_pieces(
     kept = [field for field in pieces.schema if field.name != "address"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems = _FileSystems()
+        systems = FileSystems()
         for batch in batches:
             labels = batch.drop_columns("address")
             ranges = zip(batch["address"].to_pylist(), batch["first_record"].to_pylist())
@@ -96,28 +94,3 @@ def read_pieces(
 
     schema = StructType([*kept, StructField("file_bytes", BinaryType())])
     return pieces.repartition(n_tasks, "address", "first_record").mapInArrow(fetch, schema)
-
-
-def write_files(deliveries: DataFrame, folder: str) -> None:
-    """Unpack a table of deliveries into a new folder, as files named `delivery_<file_id>.bin`.
-
-    A file only gets its name once it is complete, so a retried task does no harm.
-    """
-    folders = Folders(deliveries.sparkSession, folder)
-    folders.require_new(folder)
-    address = folders.create(folder)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _FileSystems().locate(address)
-        part = f"{root}/part-{TaskContext.get().partitionId():06d}"
-        system.create_dir(part)
-        pending = f"{part}/_pending-{uuid.uuid4().hex}"
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
-                with system.open_output_stream(pending, compression=None) as file:
-                    file.write(content.as_buffer())
-                system.move(pending, f"{part}/delivery_{file_id}.bin")
-            yield batch.select(["file_id"])
-
-    present = deliveries.select("file_id", "file_bytes").dropna()
-    present.mapInArrow(unpack, "file_id bigint").write.format("noop").mode("append").save()

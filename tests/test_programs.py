@@ -1,6 +1,7 @@
 """The end-to-end programs on binary files, through their functions and the command line."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,6 @@ from pixelmill.plans.evaluation import estimate_errors
 from pixelmill.plans.inputs import stored_models
 from pixelmill.plans.patches import zca_fit_approx
 from pixelmill.runtime import NamedCaches
-from pixelmill.sources.binary_files import write_files
 from pixelmill.sources.records import read_deliveries
 from pixelmill.sources.tables import read_table, table_path
 from tests.support import made_up
@@ -41,8 +41,9 @@ def test_pixel_classifier_learns_and_keeps_its_images_on_request(spark, train_an
 
 
 def test_a_folder_of_files_trains_like_the_table_it_came_from(spark, awkward_dir, tmp_path):
-    table, folder = table_path(awkward_dir, "image_files"), str(tmp_path / "files")
-    write_files(read_deliveries(spark, table, "train"), folder)
+    table, folder = table_path(awkward_dir, "image_files"), str(tmp_path / "*.bin")
+    for file in read_deliveries(spark, table, "train").collect():
+        (tmp_path / f"delivery_{file.file_id}.bin").write_bytes(file.file_bytes or b"")
     settings = dict(n_filters=4, penalty=0.5, fraction=0.5, seed=7)
     from_table = train_conv_classifier(spark, table, table, str(tmp_path / "a"), **settings)
     from_files = train_conv_classifier(spark, folder, table, str(tmp_path / "b"), **settings)
@@ -80,6 +81,15 @@ def test_cluster_command_exports_json_to_a_new_folder_only(spark, train_and_test
         main(command)
 
 
+def test_scan_command_numbers_whole_records_by_path(spark, train_and_test, tmp_path):
+    main(["scan", str(tmp_path / "*.bin"), str(tmp_path / "images")])
+    images = spark.read.parquet(str(tmp_path / "images")).orderBy("ordinal").collect()
+    assert [row.ordinal for row in images] == list(range(81))
+    train, test = (Path(file).read_bytes() for file in train_and_test)
+    encoded = (made_up.record(row.label, np.reshape(row.pixels, (32, 32, 3))) for row in images)
+    assert b"".join(encoded) == test + train[: 61 * 3073]
+
+
 def test_load_and_run_commands(spark, train_and_test, awkward_dir, tmp_path):
     for _ in range(2):
         main(["load", str(tmp_path / "*.bin"), str(tmp_path / "table")])

@@ -54,7 +54,7 @@ def test_reports_score_once_and_shuffle_no_vectors(plan_of, job):
     assert not re.search(r"(features|image|scores)#", "".join(steps(plan, "Exchange")))
 
 
-@pytest.mark.parametrize("job", ["pixel_features", "image_scan", "first_image"])
+@pytest.mark.parametrize("job", ["pixel_features", "first_image"])
 def test_records_do_not_carry_their_whole_file(plan_of, job):
     (decoding,) = steps(plan_of(job), "ArrowEvalPython")
     assert "file_bytes" not in decoding

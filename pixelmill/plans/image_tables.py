@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixelmill.operators.arrivals import DEFAULT_BATCHES, arrival_windows
 from pixelmill.operators.decoding import decode_images
 from pixelmill.operators.ranking import newest_per_key
-from pixelmill.runtime import cache_scope, new_run_folder, scan_partitions, spread
+from pixelmill.runtime import materialize, new_run_folder, scan_partitions, spread
 from pixelmill.sources.records import (
     LOADED,
     QUARANTINE_SCHEMA,
@@ -30,6 +30,8 @@ IMAGE_SCHEMA = (
 )
 # Scan partitions that one commit of a load covers, and so the most work that a stop can undo.
 PARTITIONS_PER_COMMIT = 20_000
+# Up to this many file ids, some 30 MB, are broadcast so that file content need not be shuffled.
+MAX_BROADCAST_IDS = 2_000_000
 VERSION_ORDER = ("written_at", "file_id")
 
 
@@ -94,19 +96,18 @@ class CurrentImages:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply a batch. Deliveries no newer than the stored version of their path do nothing."""
-        n_partitions = scan_partitions(cut_records(deliveries))
         present = deliveries.filter(delivery_size(deliveries).isNotNull())
-        with cache_scope() as caches:
-            versions = caches.keep(self._newer_versions(present))
-            n_versions = versions.count()
-            logger.info("%d paths have a new version", n_versions)
-            if n_versions:
-                records = cut_records(present.join(versions, "file_id", "left_semi"))
-                images = loaded_images(records).select(
-                    "file_path", *RECORD_KEY, "split", "label", "image"
-                )
-                images = spread(images, *RECORD_KEY, n_partitions=n_partitions)
-                self._store.append(images=decode_images(images), versions=versions)
+        versions = materialize(self._newer_versions(present))
+        n_versions = versions.count()
+        logger.info("%d paths have a new version", n_versions)
+        if n_versions == 0:
+            return
+        ids = versions.select("file_id")
+        ids = F.broadcast(ids) if n_versions <= MAX_BROADCAST_IDS else ids
+        images = loaded_images(cut_records(present.join(ids, "file_id", "left_semi")))
+        images = images.select("file_path", *RECORD_KEY, "split", "label", "image")
+        images = spread(images, *RECORD_KEY, n_partitions=scan_partitions(cut_records(present)))
+        self._store.append(images=decode_images(images), versions=versions)
 
     def compact(self) -> None:
         """Drop deleted images from the live files, after which reading needs no join."""

@@ -54,7 +54,7 @@ def _add_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> None:
 
         new_rows = arrivals.filter(F.isnull("label_id")).select(*ROW_COLUMNS)
         labels = arrivals.filter(F.isnotnull("label_id")).select(*LABEL_COLUMNS).distinct()
-        new_labels = caches.keep(labels.join(old_labels, "label_id", "left_anti"))
+        new_labels = labels.join(old_labels, "label_id", "left_anti")
         pairs = _pair(new_rows.union(old_rows), new_labels).union(_pair(new_rows, old_labels))
         store.append(
             batch_id,

@@ -67,6 +67,12 @@ def class_targets(label: str = "label", n_classes: int = N_CLASSES) -> tuple[Col
     return F.coalesce(indicators(F.col(label), n_classes), invalid), n_classes
 
 
+def check_penalty(penalty: float) -> None:
+    """Reject an unusable penalty, so that a job can do so before it reads any data."""
+    if not 0 <= penalty < np.inf:
+        raise ValueError(f"the penalty must be a finite number of 0 or more, not {penalty}")
+
+
 def _inverse_root(matrix: np.ndarray, cutoff: float, at_least: float) -> np.ndarray:
     """A matrix R with R R' equal to the pseudo-inverse of a symmetric, semi-definite one.
 
@@ -133,8 +139,7 @@ def solve_linear(
     The penalty is not scaled by the number of rows. With `standardize`, X is standardized and
     preceded by a constant 1, whose weight is penalized like the others. No rows give W = 0.
     """
-    if not 0 <= penalty < np.inf:
-        raise ValueError(f"the penalty must be a finite number of 0 or more, not {penalty}")
+    check_penalty(penalty)
     count, width = moments.count, len(moments.mean) - n_classes
     if not standardize:
         return LinearModel(_solve(moments, width, penalty, None))
@@ -152,6 +157,7 @@ def fit_linear(
     n_rows: int | None = None,
 ) -> LinearModel:
     """Fit a classifier to rows with a valid `label`; see `solve_linear`."""
+    check_penalty(penalty)
     moments = moments_of(rows, featurizer, class_targets(), n_rows)
     return solve_linear(moments, penalty, standardize)
 

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUMMARY_TASKS_PER_SLOT = 4
+# Spark's usual size of a scan partition, and its limit on the size of one row.
+SCAN_PARTITION_BYTES = 128 * 2**20
+MAX_ROW_BYTES = 2 * 2**30
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -40,18 +43,27 @@ def scan_partitions(rows: DataFrame) -> int:
     return 0 if rows.isStreaming else rows.rdd.getNumPartitions()
 
 
+def scan_bytes_per_slot(rows: DataFrame) -> float:
+    """Roughly how much of a scan each task slot has to read."""
+    return scan_partitions(rows) * SCAN_PARTITION_BYTES / task_slots(rows.sparkSession)
+
+
 def spread(rows: DataFrame, *keys: str, n_partitions: int | None = None) -> DataFrame:
-    """Deal rows out evenly, so that no single large input sets the pace of costly work.
+    """Deal rows out evenly, so that no single large delivery sets the pace of costly work.
 
     There are as many partitions as in the scan, or `n_partitions`, but at least one per task slot.
-    Hashing on a unique key sends a row to the same partition when a task is retried.
+    Hashing on a unique key sends a row to the same partition when a task is retried. A scan that is
+    too large for any one delivery to matter is left as it is.
     """
+    slots = task_slots(rows.sparkSession)
     wanted = scan_partitions(rows) if n_partitions is None else n_partitions
-    return rows.repartition(max(task_slots(rows.sparkSession), wanted), *keys)
+    if wanted * SCAN_PARTITION_BYTES >= slots * MAX_ROW_BYTES:
+        return rows
+    return rows.repartition(max(slots, wanted), *keys)
 
 
 def fill_slots(rows: DataFrame, *keys: str) -> DataFrame:
-    """Like `spread`, but only shuffles a scan that has too few partitions to occupy the cluster."""
+    """Shuffle rows of similar size, but only if their scan would leave task slots idle."""
     slots = task_slots(rows.sparkSession)
     return rows if scan_partitions(rows) >= slots else rows.repartition(slots, *keys)
 

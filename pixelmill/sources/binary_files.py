@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
-from pixelmill.runtime import task_slots
+from pixelmill.runtime import SCAN_PARTITION_BYTES, task_slots
 
 PIECE_BYTES = 4 * 2**20
-TASK_BYTES = 128 * 2**20
 
 _ADDRESS = re.compile(r"(?P<scheme>[\w+.-]+):(?P<host>//[^/]*)?(?P<path>/.*)", re.DOTALL)
 # Hadoop schemes that PyArrow knows under another name.
@@ -67,7 +66,7 @@ def read_pieces(
     record_bytes = shape.record_bytes
     records_per_piece = max(1, piece_bytes // record_bytes)
     total_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
-    n_tasks = max(task_slots(files.sparkSession), total_bytes // TASK_BYTES)
+    n_tasks = max(task_slots(files.sparkSession), total_bytes // SCAN_PARTITION_BYTES)
 
     last_record = F.floor((F.col("n_bytes") - 1) / record_bytes).cast("int")
     starts = F.sequence(F.lit(0), last_record, F.lit(records_per_piece))

@@ -6,8 +6,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from pixelmill import runtime
 from pixelmill.cli import main
 from pixelmill.operators.intake import IntakeCounts
+from pixelmill.plans import experiments
 from pixelmill.plans.classifiers import train_conv_classifier, train_pixel_classifier
 from pixelmill.plans.evaluation import estimate_errors
 from pixelmill.plans.inputs import stored_models
@@ -16,6 +18,7 @@ from pixelmill.runtime import NamedCaches
 from pixelmill.sources.records import read_deliveries
 from pixelmill.sources.tables import read_table, table_path
 from tests.support import made_up
+from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -113,3 +116,16 @@ def test_a_few_hundred_images_already_estimate_the_whitening(spark, sample_dir):
         for size in (250, 10**6)
     )
     assert 0 < np.linalg.norm(sampled - exact) < 0.05 * np.linalg.norm(exact)
+
+
+@pytest.mark.parametrize("job", ["penalty_sweep", "filter_count_sweep", "sample_fraction_sweep"])
+def test_the_route_for_huge_inputs_gives_the_same_results(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(experiments, "MAX_CACHE_BYTES_PER_SLOT", 0)
+    monkeypatch.setattr(runtime, "MAX_ROW_BYTES", 0)
+    expected = getattr(BruteForce(awkward_dir), job)()
+    assert_same_rows(getattr(experiments, job)(spark, awkward_dir), expected)
+
+
+def test_a_bad_penalty_is_refused_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(ValueError, match="penalty"):
+        train_conv_classifier(spark, str(tmp_path / "missing"), None, str(tmp_path), penalty=-1)

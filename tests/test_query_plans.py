@@ -72,3 +72,10 @@ def test_label_jobs_read_no_pixels(plan_of, job):
 
 def test_the_split_filter_reaches_the_scan(plan_of):
     assert "EqualTo(split,test)" in plan_of("class_report")
+
+
+def test_records_are_shuffled_only_while_one_file_could_dominate(spark, capsys):
+    slots = runtime.task_slots(spark)
+    for n_partitions, shuffled in [(1, True), (15 * slots, True), (16 * slots, False)]:
+        runtime.spread(spark.range(10**6, numPartitions=n_partitions), "id").explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffled

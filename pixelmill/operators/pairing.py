@@ -21,6 +21,17 @@ def valid_labels(feed: DataFrame) -> DataFrame:
     return valid.select("row_id", *LABEL_ORDER, indicated_class(F.col("indicators")).alias("label"))
 
 
+def rejected_labels(feed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The feed rows that label none of `rows`, once each, with `reason` 'invalid' or 'unmatched'.
+
+    Feed rows without an id skip the join, and adaptive execution splits a much-labeled id.
+    """
+    has_candidate = is_valid_label() & F.col("row_id").isNotNull()
+    unknown = feed.filter(has_candidate).join(rows, "row_id", "left_anti")
+    rejected = feed.filter(~has_candidate).unionByName(unknown).dropDuplicates(["label_id"])
+    return rejected.withColumn("reason", F.when(is_valid_label(), "unmatched").otherwise("invalid"))
+
+
 def newest_labels(feed: DataFrame) -> DataFrame:
     """One valid label per `row_id`: the latest, and among equally late ones the highest id."""
     return newest_per_key(valid_labels(feed), "row_id", LABEL_ORDER)

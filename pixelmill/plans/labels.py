@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.labels import indicators, is_class, marked_positions, positions_line
 from pixelmill.operators.arrivals import DEFAULT_BATCHES, arrival_windows
-from pixelmill.operators.pairing import LABEL_ORDER, is_valid_label, newest_labels, pair_with_labels
+from pixelmill.operators.pairing import (
+    LABEL_ORDER,
+    newest_labels,
+    pair_with_labels,
+    rejected_labels,
+)
 from pixelmill.operators.ranking import newest_per_key
 from pixelmill.plans.inputs import usable_rows
 from pixelmill.runtime import new_run_folder
@@ -87,7 +92,8 @@ class TrainingTable:
         order = F.struct(*LABEL_ORDER)
         current = self.read().select("row_id", order.alias("current"))
         newer = newest_labels(feed).join(current, "row_id").filter(order > F.col("current"))
-        self._quarantine.append(feed=self._rejected(feed))
+        rejected = rejected_labels(feed, self._store.read("rows"))
+        self._quarantine.append(feed=rejected.join(self.quarantine(), "label_id", "left_anti"))
         self._store.append(labels=newer.drop("current"))
 
     def compact(self) -> None:
@@ -95,18 +101,6 @@ class TrainingTable:
         if not self._store.is_compact():
             self._store.replace(rows=self.read())
 
-    def _rejected(self, feed: DataFrame) -> DataFrame:
-        """The invalid and unmatched rows of a batch that are not set aside yet.
-
-        Rows without an id skip the join, and adaptive execution splits a much-labeled id.
-        """
-        has_candidate = is_valid_label() & F.col("row_id").isNotNull()
-        unknown = feed.filter(has_candidate).join(self._store.read("rows"), "row_id", "left_anti")
-        reason = F.when(is_valid_label(), "unmatched").otherwise("invalid")
-        rejected = feed.filter(~has_candidate).unionByName(unknown).dropDuplicates(["label_id"])
-        unseen = rejected.join(self.quarantine(), "label_id", "left_anti")
-        return unseen.withColumn("reason", reason)
-
 
 def upsert_labels(
     rows: DataFrame, feed: DataFrame, folder: str, n_batches: int = DEFAULT_BATCHES

@@ -44,24 +44,31 @@ def _pair(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.select("label_id", "row_id", "label", delay_seconds, "features")
 
 
+def additions(
+    arrivals: DataFrame, old_rows: DataFrame, old_labels: DataFrame
+) -> dict[str, DataFrame]:
+    """What a micro-batch adds to each table: its rows, its unseen labels and the pairs they make.
+
+    Every timely label is output, so a much-labeled row cannot be reduced before the join. Adaptive
+    execution splits it among tasks instead.
+    """
+    rows = arrivals.filter(F.isnull("label_id")).select(*ROW_COLUMNS)
+    labels = arrivals.filter(F.isnotnull("label_id")).select(*LABEL_COLUMNS).distinct()
+    labels = labels.join(old_labels, "label_id", "left_anti")
+    return {
+        "rows": rows.sortWithinPartitions("day"),
+        "labels": labels.sortWithinPartitions("day"),
+        "pairs": _pair(rows.union(old_rows), labels).union(_pair(rows, old_labels)),
+    }
+
+
 def _add_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> None:
-    """Commit a micro-batch's rows and labels with the pairs that they complete."""
     with cache_scope() as caches:
         arrivals = caches.keep(arrivals)
         days = arrivals.select("day").distinct().toArrow()["day"].to_pylist()
         nearby = F.col("day").isin(sorted({day + step for day in days for step in (-1, 0, 1)}))
         old_rows, old_labels = (store.read(name).filter(nearby) for name in ("rows", "labels"))
-
-        new_rows = arrivals.filter(F.isnull("label_id")).select(*ROW_COLUMNS)
-        labels = arrivals.filter(F.isnotnull("label_id")).select(*LABEL_COLUMNS).distinct()
-        new_labels = labels.join(old_labels, "label_id", "left_anti")
-        pairs = _pair(new_rows.union(old_rows), new_labels).union(_pair(new_rows, old_labels))
-        store.append(
-            batch_id,
-            rows=new_rows.sortWithinPartitions("day"),
-            labels=new_labels.sortWithinPartitions("day"),
-            pairs=pairs,
-        )
+        store.append(batch_id, **additions(arrivals, old_rows, old_labels))
 
 
 def start_label_pairing(

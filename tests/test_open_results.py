@@ -83,9 +83,9 @@ def test_wide_classifier_is_close_to_the_exact_model(spark, data_dir, brute_forc
 
 
 def test_filter_draws_match_separate_fits(spark, data_dir, brute_force):
-    sample, expected = brute_force.files.sampled(20), []
+    expected = []
     for draw, filters in enumerate(np.split(draw_filters(spark, 3 * 20, seed=0), 3)):
-        scores = brute_force.conv_scores(pooled(brute_force.files.values, filters), sample)
+        scores = brute_force.conv_scores(pooled(brute_force.files.values, filters))
         _, test = brute_force.files.report(scores, draw=draw)
         expected.append({name: value for name, value in test.items() if name != "split"})
     errors = [row["error"] for row in expected]

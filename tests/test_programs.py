@@ -43,6 +43,15 @@ def test_pixel_classifier_learns_and_keeps_its_images_on_request(spark, train_an
     assert not spark.catalog.tableExists("train_images")
 
 
+def test_conv_classifier_keeps_its_sample_under_names(spark, train_and_test, tmp_path):
+    caches, output = NamedCaches(), str(tmp_path / "out")
+    run = train_conv_classifier(spark, train_and_test[0], None, output, caches=caches)
+    assert run.model.weights.shape == (1601, 10)
+    for name in ("train_images", "train_features", "train_targets"):
+        assert spark.table(name).count() == run.counts.n_train == run.errors.first().n
+    caches.release()
+
+
 def test_a_folder_of_files_trains_like_the_table_it_came_from(spark, awkward_dir, tmp_path):
     table, folder = table_path(awkward_dir, "image_files"), str(tmp_path / "*.bin")
     for file in read_deliveries(spark, table, "train").collect():

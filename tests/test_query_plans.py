@@ -6,6 +6,8 @@ import pytest
 
 from pixelmill import runtime
 from pixelmill.jobs import all_jobs
+from pixelmill.operators.pairing import rejected_labels, valid_labels
+from pixelmill.streaming.pairing import additions
 
 JOBS = all_jobs()
 IN_THE_JVM = ["grayscale", "symmetric_rectify", "max_pool", "image_file_audit", "down_sample"]
@@ -79,3 +81,30 @@ def test_records_are_shuffled_only_while_one_file_could_dominate(spark, capsys):
     for n_partitions, shuffled in [(1, True), (15 * slots, True), (16 * slots, False)]:
         runtime.spread(spark.range(10**6, numPartitions=n_partitions), "id").explain()
         assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
+def test_a_much_labeled_row_is_split_among_tasks(spark, session_settings, capsys):
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    ids, now = spark.range(20_000, numPartitions=8), "timestamp_seconds(0)"
+    rows = ids.selectExpr("0 day", "id row_id", f"{now} captured_at", "array(1F) features")
+    feed = ids.selectExpr(
+        "if(id % 10 = 0, id, 7) row_id",
+        "id label_id",
+        f"{now} labeled_at",
+        "array_prepend(array_repeat(0F, 9), 1F) indicators",
+    )
+    labels = valid_labels(feed).selectExpr("0 day", "*")
+    arrivals = rows.filter("row_id > 99").unionByName(labels, allowMissingColumns=True)
+    added = additions(arrivals, rows.filter("row_id <= 99"), labels.filter("label_id < 50"))
+    unmatched = rejected_labels(feed, rows.filter("row_id != 10"))
+    for result, n_rows in [(unmatched, 1), (added["pairs"], 19_950)]:
+        assert len(result.collect()) == n_rows
+        result.explain()
+        assert "skew=true" in capsys.readouterr().out

@@ -1,0 +1,62 @@
+"""Joins and group totals that stay spread out when one key holds a large share of the rows.
+
+Rows get a salt from other columns, and a key's data is copied only to the salts that its rows use.
+A hot key thus reaches every task, while a rare key is not copied at all.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pixelmill.runtime import task_slots
+
+Total = tuple[Callable[[Column | str], Column], Column | str]
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Over how many tasks a hot key should be spread."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*spread_by), shuffle_width(rows.sparkSession))
+    return rows.withColumn("salt", salt.cast("int"))
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a table that has few rows per key. `how` is inner or left."""
+    salted = _salted(rows, spread_by)
+    wanted = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "salt"], how).drop("salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    having: Column | None = None,
+    **totals: Total,
+) -> DataFrame:
+    """Add totals of its group to each row, keeping the groups that meet `having`.
+
+    A total is a pair of `F.sum`, `F.min` or `F.max` and a column. Rows with a null key are dropped.
+    The window that finishes a total sees one row per salt, however large the group.
+    """
+    salted = _salted(rows, spread_by)
+    partial = salted.groupBy(*keys, "salt").agg(
+        *(combine(column).alias(name) for name, (combine, column) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    whole = partial.withColumns(
+        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    )
+    if having is not None:
+        whole = whole.filter(having)
+    return salted.join(whole, [*keys, "salt"]).drop("salt")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from pixelmill.operators.featurizers import Featurizer, map_vectors, vector_blocks
+from pixelmill.operators.featurizers import Featurizer, list_array, map_vectors, vector_blocks
 from pixelmill.operators.partials import Key, reduce_partials
 from pixelmill.runtime import arrow_table
 
@@ -72,6 +72,18 @@ def predicted_cluster(featurizer: Featurizer, centers: np.ndarray) -> Column:
     return nearest_center(featurizer, centers)["cluster_no"].alias("prediction")
 
 
+def features_and_prediction(featurizer: Featurizer, centers: np.ndarray) -> Column:
+    """A struct of a row's `features` and its `prediction`, from computing the features once."""
+    search = Centers(centers)
+
+    def both(vectors: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+        numbers = search.membership(vectors).argmax(axis=0).astype(np.int32)
+        parts = [list_array(vectors), numbers]
+        return pa.StructArray.from_arrays(parts, ["features", "prediction"])
+
+    return map_vectors(featurizer, both, "features array<double>, prediction int")
+
+
 def assign(rows: DataFrame, featurizer: Featurizer, centers: np.ndarray) -> DataFrame:
     """Add `cluster_no` and `cost` to every row; see `nearest_center`."""
     with_nearest = rows.withColumn("nearest", nearest_center(featurizer, centers))
@@ -89,7 +101,6 @@ class ClusterTotals:
 
     centers: np.ndarray
     counts: np.ndarray
-    newcomers: np.ndarray
     costs: np.ndarray
     sums: np.ndarray
 
@@ -104,32 +115,27 @@ def cluster_totals(
     rows: DataFrame,
     featurizer: Featurizer,
     center_sets: Sequence[np.ndarray],
-    previous_sets: Sequence[np.ndarray] = (),
     with_costs: bool = False,
 ) -> list[ClusterTotals]:
     """Count and add up the members of each center, for several center sets in a single pass.
 
-    Given the `previous_sets`, it also counts the `newcomers` that were in another cluster then.
-    `with_costs` adds up the members' squared distances. Figures that are not asked for are 0.
+    `with_costs` also adds up the members' squared distances; without it the costs are 0.
     """
     searches = [Centers(centers) for centers in center_sets]
-    previous = [Centers(centers) for centers in previous_sets]
-    shapes = [(len(centers), 3 + featurizer.width) for centers in center_sets]
+    shapes = [(len(centers), 2 + featurizer.width) for centers in center_sets]
 
     def parts(total: np.ndarray) -> tuple[np.ndarray, ...]:
-        return *total[:, :3].T, total[:, 3:]
+        return *total[:, :2].T, total[:, 2:]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
         totals = [np.zeros(shape) for shape in shapes]
         for vectors, _ in vector_blocks(batches, featurizer):
             for set_no, search in enumerate(searches):
-                counts, newcomers, costs, sums = parts(totals[set_no])
+                counts, costs, sums = parts(totals[set_no])
                 members = search.membership(vectors)
                 weights = members.astype(np.float64)
                 counts += weights.sum(axis=1)
                 sums += weights @ vectors
-                if previous:
-                    newcomers += (members & ~previous[set_no].membership(vectors)).sum(axis=1)
                 if with_costs:
                     costs += weights @ squared_distances(vectors, weights.T @ search.points)
         return (((set_no, 0), total) for set_no, total in enumerate(totals))

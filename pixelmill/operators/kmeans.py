@@ -22,8 +22,7 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_CLUSTERS = 10
 DEFAULT_ITERATIONS = 20
-# A fit is done once an iteration moves at most this share of the vectors to another cluster.
-SETTLED_SHARE = 0.02
+DEFAULT_TOLERANCE = 1e-4
 
 
 def lloyd_iterations(
@@ -76,22 +75,24 @@ def fit_kmeans_sweep(
     ks: Sequence[int],
     seed: int = 0,
     max_iterations: int = DEFAULT_ITERATIONS,
+    tol: float = DEFAULT_TOLERANCE,
 ) -> dict[int, np.ndarray]:
-    """Fit independent centers for each k. All fits share their passes over the table."""
+    """Fit independent centers for each k. All fits share their passes over the table.
+
+    A fit ends after `max_iterations`, or earlier once no center moves farther than `tol`.
+    """
     if min(ks) < 1:
         raise ValueError(f"the number of clusters must be positive: {list(ks)}")
     centers = dict(zip(ks, seed_centers(rows, featurizer, ks, seed)))
-    unsettled, previous = [k for k in ks if len(centers[k])], {}
+    unsettled = [k for k in ks if len(centers[k])]
     for _ in range(max_iterations):
         if not unsettled:
             break
-        before = [previous[k] for k in unsettled] if previous else []
-        current = [centers[k] for k in unsettled]
-        found = dict(zip(unsettled, cluster_totals(rows, featurizer, current, before)))
-        for k, totals in found.items():
-            if before and totals.newcomers.sum() <= SETTLED_SHARE * totals.counts.sum():
+        found = cluster_totals(rows, featurizer, [centers[k] for k in unsettled])
+        for k, totals in list(zip(unsettled, found)):
+            centers[k] = totals.means
+            if np.linalg.norm(totals.means - totals.centers, axis=1).max() <= tol:
                 unsettled.remove(k)
-            previous[k], centers[k] = totals.centers, totals.means
     return centers
 
 
@@ -101,6 +102,7 @@ def fit_kmeans(
     k: int = DEFAULT_CLUSTERS,
     seed: int = 0,
     max_iterations: int = DEFAULT_ITERATIONS,
+    tol: float = DEFAULT_TOLERANCE,
 ) -> np.ndarray:
     """Fit k centers, or fewer if there are fewer distinct vectors."""
-    return fit_kmeans_sweep(rows, featurizer, [k], seed, max_iterations)[k]
+    return fit_kmeans_sweep(rows, featurizer, [k], seed, max_iterations, tol)[k]

@@ -26,9 +26,6 @@ EIGENVALUE_CUTOFF = 1e-12
 # With one, only directions in which even the penalty is lost to rounding are left out.
 ROUNDING_NOISE = 1e-14
 BAND_ROWS = 256
-# Up to this width every score is added up in the same order, so that equal vectors and classes with
-# equal weights tie exactly. Wider vectors use BLAS, whose last bit may depend on the position.
-EXACT_TIE_WIDTH = 256
 WEIGHT_SCHEMA = "feature_no int, class_no int, weight double"
 
 
@@ -163,18 +160,24 @@ def fit_linear(
 
 
 class Scorer:
-    """Scores vectors of one width under several models with a single product."""
+    """Scores vectors of one width under several models with a single product.
+
+    Each distinct row of weights is applied once, so classes with equal weights tie exactly. So do
+    equal vectors, because `einsum`, unlike BLAS, adds up every score in the same order.
+    """
 
     def __init__(self, models: Sequence[LinearModel], width: int):
-        self.weights, self.offsets = map(np.stack, zip(*(model.affine(width) for model in models)))
+        weights, self.offsets = map(np.stack, zip(*(model.affine(width) for model in models)))
+        rows = weights.reshape(-1, width)
+        first_copies = {}
+        copy_of = [first_copies.setdefault(row.tobytes(), i) for i, row in enumerate(rows)]
+        distinct, self._row_of_class = np.unique(copy_of, return_inverse=True)
+        self._rows = rows[distinct]
 
     def __call__(self, vectors: np.ndarray) -> np.ndarray:
         """Scores by vector, model and class."""
-        width = vectors.shape[1]
-        if width <= EXACT_TIE_WIDTH:
-            return np.einsum("nf,mcf->nmc", vectors, self.weights) + self.offsets
-        products = vectors @ self.weights.reshape(-1, width).T.astype(vectors.dtype, copy=False)
-        return products.reshape(-1, *self.offsets.shape) + self.offsets
+        products = np.einsum("nf,rf->nr", np.ascontiguousarray(vectors, np.float64), self._rows)
+        return products[:, self._row_of_class].reshape(-1, *self.offsets.shape) + self.offsets
 
 
 def class_scores(featurizer: Featurizer, model: LinearModel) -> Column:

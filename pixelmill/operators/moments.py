@@ -2,7 +2,8 @@
 
 These are all that least squares, ridge regression, standardization and whitening need. They are
 kept about the mean, so a feature that never varies has exactly no scatter however large it is, and
-moments of disjoint rows add up to the moments of their union.
+moments of disjoint rows add up to the moments of their union. They are always in double precision:
+rounding errors grow with the number of rows, and in single precision they outgrow a ridge penalty.
 """
 
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ class Moments:
     def to_matrix(self) -> np.ndarray:
         """One row that repeats the count, then the mean, then the scatter."""
         counts = np.full(len(self.mean), self.count)
-        return np.vstack([counts, self.mean, self.scatter], dtype=self.scatter.dtype)
+        return np.vstack([counts, self.mean, self.scatter], dtype=np.float64)
 
     @property
     def covariance(self) -> np.ndarray:
@@ -53,8 +54,7 @@ class Moments:
     @property
     def deviation(self) -> np.ndarray:
         """The sample standard deviations; zero for fewer than two rows."""
-        squares = np.diagonal(self.scatter).astype(np.float64)
-        return np.sqrt(np.maximum(squares, 0) / max(1, self.count - 1))
+        return np.sqrt(np.maximum(np.diagonal(self.scatter), 0) / max(1, self.count - 1))
 
     def select(self, columns: np.ndarray) -> "Moments":
         """The moments of some of the columns."""
@@ -80,7 +80,7 @@ class _Accumulator:
         self.count = 0
         self.total = np.zeros(width)
         self.products = {
-            start: np.zeros((min(PANEL_ROWS, width - start), width - start), vectors.dtype)
+            start: np.zeros((min(PANEL_ROWS, width - start), width - start))
             for start in range(0, width, PANEL_ROWS)
         }
 
@@ -103,8 +103,8 @@ def _merge_panels(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _join_panels(panels: dict[int, Moments]) -> Moments:
-    count, mean = panels[0].count, panels[0].mean.astype(np.float64)
-    scatter = np.empty((len(mean), len(mean)), panels[0].scatter.dtype)
+    count, mean = panels[0].count, panels[0].mean
+    scatter = np.empty((len(mean), len(mean)))
     for start, panel in panels.items():
         scatter[start:, start : start + PANEL_ROWS] = panel.scatter.T
         scatter[start : start + PANEL_ROWS, start:] = panel.scatter
@@ -130,9 +130,10 @@ def grouped_moments(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
         accumulators = {}
         for vectors, block in vector_blocks(batches, featurizer):
+            vectors = vectors.astype(np.float64, copy=False)
             if n_targets:
                 values = block["targets"].flatten().to_numpy().reshape(len(block), n_targets)
-                vectors = np.hstack([vectors, values], dtype=vectors.dtype)
+                vectors = np.hstack([vectors, values])
             numbers = block["group_no"].to_numpy()
             present = np.unique(numbers).tolist()
             for number in present:
@@ -147,9 +148,7 @@ def grouped_moments(
     inputs = rows.select(featurizer.column, group.alias("group_no"), target_values.alias("targets"))
     n_values = len(groups) * width * (width + min(width, PANEL_ROWS)) // 2
     max_tasks = None if n_rows is None else max(2, n_rows // (MIN_ROWS_PER_TASK * len(groups)))
-    dtype = getattr(featurizer, "dtype", np.float64)
-    result_bytes = n_values * np.dtype(dtype).itemsize
-    matrices = reduce_partials(inputs, summarize, result_bytes, _merge_panels, max_tasks, dtype)
+    matrices = reduce_partials(inputs, summarize, 8 * n_values, _merge_panels, max_tasks)
 
     panels = {number: {} for number in groups}
     for (number, start), matrix in matrices.items():

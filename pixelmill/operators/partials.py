@@ -27,24 +27,20 @@ Summarize = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[Key, np.ndarray]
 _SCHEMA = "group_no bigint, part_no bigint, lane bigint, n_columns bigint, matrix binary"
 
 
-def _pack(
-    matrices: Iterable[tuple[Key, np.ndarray]], lane: int, dtype: type
-) -> Iterator[pa.RecordBatch]:
+def _pack(matrices: Iterable[tuple[Key, np.ndarray]], lane: int) -> Iterator[pa.RecordBatch]:
     for (group_no, part_no), matrix in matrices:
-        content = matrix.astype(dtype, copy=False).tobytes()
+        content = matrix.astype(np.float64, copy=False).tobytes()
         keys = dict(group_no=[group_no], part_no=[part_no], lane=[lane])
         yield pa.record_batch(dict(keys, n_columns=[matrix.shape[1]], matrix=[content]))
 
 
-def _merge_all(batches: Iterable[pa.RecordBatch], merge: Merge, dtype: type) -> Matrices:
+def _merge_all(batches: Iterable[pa.RecordBatch], merge: Merge) -> Matrices:
     merged = {}
     for batch in batches:
         for group_no, part_no, _, n_columns, content in zip(*batch.columns):
             key = (group_no.as_py(), part_no.as_py())
-            matrix = np.frombuffer(content.as_buffer(), dtype).reshape(-1, n_columns.as_py())
-            if key in merged:
-                matrix = merge(merged[key].astype(np.float64, copy=False), matrix)
-            merged[key] = matrix
+            matrix = np.frombuffer(content.as_buffer()).reshape(-1, n_columns.as_py())
+            merged[key] = merge(merged[key], matrix) if key in merged else matrix
     return merged
 
 
@@ -54,25 +50,24 @@ def reduce_partials(
     result_bytes: int,
     merge: Merge = np.add,
     max_tasks: int | None = None,
-    dtype: type = np.float64,
 ) -> Matrices:
     """Summarize every partition and merge the matrices of equal key.
 
     `result_bytes` bounds the size of the merged result, and so of each task's share. While the
     shares together are too large to collect, Spark merges them in a tree, split by key and by lane
     so that no task receives more than `MERGE_FAN_IN` matrices of one key. `merge` must be
-    associative and commutative. Matrices travel as `dtype` and are merged in double precision.
+    associative and commutative.
     """
     if result_bytes > MAX_RESULT_BYTES:
         raise ValueError(f"a summary of {result_bytes} bytes exceeds {MAX_RESULT_BYTES} bytes")
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(summarize(batches), TaskContext.get().partitionId(), dtype)
+        return _pack(summarize(batches), TaskContext.get().partitionId())
 
     def merge_lane(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        return _pack(_merge_all(batches, merge, dtype).items(), key[-1].as_py(), dtype)
+        return _pack(_merge_all(batches, merge).items(), key[-1].as_py())
 
     lanes = min(summary_tasks(rows.sparkSession), max_tasks or math.inf)
     partials = rows.coalesce(lanes).mapInArrow(summarize_task, _SCHEMA)
@@ -83,4 +78,4 @@ def reduce_partials(
             .groupBy("group_no", "part_no", "lane")
             .applyInArrow(merge_lane, _SCHEMA)
         )
-    return _merge_all(partials.toArrow().to_batches(), merge, dtype)
+    return _merge_all(partials.toArrow().to_batches(), merge)

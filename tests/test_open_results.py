@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 
+from pixelmill.operators.moments import Moments
 from pixelmill.plans.evaluation import sampled_error_estimate
-from pixelmill.plans.experiments import filter_draw_spread, wide_conv_classifier
+from pixelmill.plans.experiments import SplitFeatures, filter_draw_spread, wide_conv_classifier
 from pixelmill.plans.filters import random_filters, response_quantiles
 from pixelmill.plans.image_clusters import conv_feature_clustering, kmeans_centers, pixel_clustering
 from pixelmill.plans.patches import zca_fit_approx
 from pixelmill.plans.vector_clusters import cluster_radius_quantiles, kmeans_fit, kmeans_k_sweep
 from pixelmill.sources.parameters import draw_filters
 from tests.support.brute_force import (
+    BruteForce,
     all_patches,
     cluster_rows,
     costs,
@@ -18,6 +20,8 @@ from tests.support.brute_force import (
     plain_lloyd_cost,
     pooled,
     ratio,
+    ridge,
+    standardized,
     zca,
 )
 from tests.support.compare import assert_same_rows, rows_of
@@ -82,6 +86,26 @@ def test_wide_classifier_is_close_to_the_exact_model(spark, data_dir, brute_forc
     assert not found
 
 
+def test_wide_classifier_holds_up_at_fifty_million_rows(spark, sample_dir, monkeypatch):
+    files = (brute_force := BruteForce(sample_dir)).files
+    n_train, train_moments = int(files.train.sum()), SplitFeatures.train_moments
+    copies = 50_000_000 // n_train
+
+    def moments_of_copies(features: SplitFeatures) -> Moments:
+        moments = train_moments(features)
+        np.multiply(moments.scatter, copies, out=moments.scatter)
+        return Moments(moments.count * copies, moments.mean, moments.scatter)
+
+    monkeypatch.setattr(SplitFeatures, "train_moments", moments_of_copies)
+    found = {row.split: row for row in wide_conv_classifier(spark, sample_dir).collect()}
+    # Copies change the sample deviation a little, and otherwise act like a smaller penalty.
+    scaled = standardized(brute_force.file_features("wide"), files.train)
+    scaled[:, 1:] *= np.sqrt((n_train * copies - 1) / (copies * (n_train - 1)))
+    weights = ridge(scaled[files.train], files.labels[files.train], 10 / copies)
+    for wanted in files.report(scaled @ weights):
+        assert abs(found[wanted["split"]].n_wrong - wanted["n_wrong"]) <= 0.02 * wanted["n"]
+
+
 def test_filter_draws_match_separate_fits(spark, data_dir, brute_force):
     expected = []
     for draw, filters in enumerate(np.split(draw_filters(spark, 3 * 20, seed=0), 3)):

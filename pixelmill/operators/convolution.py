@@ -91,7 +91,7 @@ def patch_table(
 
     `transform` maps a matrix of patches to another of the same shape, for example to whiten them.
     """
-    featurizer = PatchVectors(patches, shape, block_rows=16)
+    featurizer = PatchVectors(patches, shape)
     _, across = patches.grid(shape)
 
     def by_image(vectors: np.ndarray, block: pa.RecordBatch) -> pa.Array:

@@ -253,18 +253,50 @@ class BruteForce:
         train, _ = self.conv_holdout_error()
         return [{name: value for name, value in train.items() if name != "split"}]
 
-    def saved_model_predictions(self):
+    def _per_image(self, **columns: np.ndarray) -> list[dict]:
+        """A row for every image of the table, with these values if it is a standard one."""
+        found = dict(zip(self.images.keys, zip(*columns.values())))
+        nothing, keys = [None] * len(columns), (row["key"] for row in self.any_images)
+        return [dict(image_id=key, **dict(zip(columns, found.get(key, nothing)))) for key in keys]
+
+    def _predictions(self, file_features: np.ndarray, whitening=None):
         n_files, extra = len(self.files.keys), np.zeros(len(self.images.keys), bool)
-        features = np.vstack([self.file_features(), pooled(self.images.values, self.bank())])
+        features = np.vstack([file_features, pooled(self.images.values, self.bank(), whitening)])
         labels, train = np.append(self.files.labels, extra), np.append(self.files.train, extra)
         scores = ridge_scores(features, labels, train)[n_files:]
-        found = {
-            key: dict(prediction=row.argmax(), score=row.max())
-            for key, row in zip(self.images.keys, scores)
-        }
-        nothing = dict(prediction=None, score=None)
-        keys = (row["key"] for row in self.any_images)
-        return [dict(image_id=key, **found.get(key, nothing)) for key in keys]
+        return self._per_image(prediction=scores.argmax(axis=1), score=scores.max(axis=1))
+
+    def saved_model_predictions(self):
+        return self._predictions(self.file_features())
+
+    @cached_property
+    def train_whitening(self):
+        return zca(self.files.values[self.files.train])
+
+    @cached_property
+    def whitened_file_features(self) -> np.ndarray:
+        return pooled(self.files.values, self.bank(), self.train_whitening)
+
+    def whitened_model_predictions(self):
+        return self._predictions(self.whitened_file_features, self.train_whitening)
+
+    @cached_property
+    def pixel_centers(self) -> np.ndarray:
+        return lloyd(gray(self.files.values), self.matrix("center_sets", "pixels"))[0]
+
+    def saved_cluster_assignments(self):
+        squared = costs(gray(self.images.values), self.pixel_centers)
+        return self._per_image(prediction=squared.argmin(1), distance=np.sqrt(squared.min(1)))
+
+    def image_file_export(self):
+        rows = []
+        for row, label, pixels in zip(self.images.rows, self.images.labels, self.images.values):
+            in_bytes = np.isin(pixels, range(256)).all()
+            if row["split"] in ("train", "test") and label >= 0 and in_bytes:
+                record = bytes([label, *pixels.transpose(2, 0, 1).astype(int).ravel()])
+                digest = hashlib.md5(record).hexdigest()
+                rows.append(dict(split=row["split"], label=label, record_md5=digest))
+        return rows
 
     def classifier_comparison(self):
         both = (self.pixel_scores, self.conv_scores(self.file_features()))
@@ -293,9 +325,7 @@ class BruteForce:
         return rows
 
     def whitened_conv_classifier(self):
-        whitening = zca(self.files.values[self.files.train])
-        features = pooled(self.files.values, self.bank(), whitening)
-        return self.files.report(self.conv_scores(features))
+        return self.files.report(self.conv_scores(self.whitened_file_features))
 
     def learned_vocabulary_classifier(self):
         filters, _ = lloyd(all_patches(self.files.values[self.files.train]), self.bank("medium"), 5)
@@ -326,18 +356,6 @@ class BruteForce:
     def convolve_normalized(self):
         return self.convolve(normalize=True)
 
-    def normalize_patches(self):
-        return [
-            dict(image_id=key, y=y, x=x, patch=grid[y, x])
-            for key, grid in zip(self.images.keys, map(patches, self.images.values))
-            for y in range(0, 27, 6)
-            for x in range(0, 27, 6)
-        ]
-
-    def zca_whiten(self):
-        mean, matrix = zca(self.images.values)
-        return [dict(row, patch=(row["patch"] - mean) @ matrix) for row in self.normalize_patches()]
-
     def zca_fit(self):
         n_patches, (mean, matrix) = 729 * len(self.images.keys), zca(self.images.values)
         return [
@@ -393,8 +411,7 @@ class BruteForce:
         return cluster_rows(self.vectors.values, centers)
 
     def cluster_accuracy(self):
-        features = gray(self.files.values)
-        centers, _ = lloyd(features, self.matrix("center_sets", "pixels"))
+        features, centers = gray(self.files.values), self.pixel_centers
         counts = np.zeros((10, 10), int)
         np.add.at(counts, (costs(features, centers).argmin(axis=1), self.files.labels), 1)
         accuracy = ratio(counts.max(axis=1).sum(), counts.sum())

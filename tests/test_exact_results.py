@@ -1,13 +1,15 @@
 """Every job with a fixed result, against plain SQL or against brute force."""
 
 import duckdb
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixelmill.jobs import all_jobs
 from pixelmill.plain_sql import plain_sql
 from pixelmill.sources.tables import SCHEMAS, table_path
-from tests.support.brute_force import BruteForce
+from tests.support.brute_force import BruteForce, all_patches, zca
 from tests.support.compare import assert_same_rows
 
 JOBS = all_jobs()
@@ -29,3 +31,18 @@ def test_job_matches_plain_sql(spark, data_dir, job):
 @pytest.mark.parametrize("job", BRUTE_FORCED)
 def test_job_matches_brute_force(spark, data_dir, brute_force, job):
     assert_same_rows(JOBS[job](spark, data_dir), getattr(brute_force, job)())
+
+
+@pytest.mark.parametrize("job", ["normalize_patches", "zca_whiten"])
+def test_patch_jobs_give_all_729_patches_of_every_image(spark, data_dir, brute_force, job):
+    expected = all_patches(brute_force.images.values)
+    if job == "zca_whiten":
+        mean, matrix = zca(brute_force.images.values)
+        expected = (expected - mean) @ matrix
+    keys = ["image_id", "y", "x"]
+    found = JOBS[job](spark, data_dir).toArrow().sort_by([(key, "ascending") for key in keys])
+    assert found.column_names == [*keys, "patch"]
+    places = list(zip(*found.select(keys).to_pydict().values()))
+    assert places == [(key, y, x) for key in brute_force.images.keys for y, x in np.ndindex(27, 27)]
+    values = pc.list_flatten(found["patch"]).to_numpy().reshape(-1, 108)
+    assert np.abs(values - expected).max(initial=0) < 1e-9

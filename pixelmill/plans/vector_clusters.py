@@ -21,7 +21,7 @@ from pixelmill.plans.inputs import (
     stored_centers,
     usable_rows,
 )
-from pixelmill.runtime import cache_scope, key_grid, materialize, new_run_folder
+from pixelmill.runtime import cache_scope, key_grid, materialize, new_run_folder, shared_folder
 from pixelmill.sources.json_lines import export_json
 from pixelmill.sources.tables import read_table
 
@@ -93,6 +93,7 @@ def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each cluster by the majority of its train rows, and measure that as a classifier."""
+    shared_folder(spark)
     start, count = stored_centers(spark, data_dir), F.col("count")
     rows = labeled_rows(spark, data_dir, *SPLITS).select("split", "label", "features")
     with cache_scope() as caches:

@@ -1,5 +1,6 @@
 """What jobs need from the session: parallelism, a shared work folder and named caches."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -69,11 +70,14 @@ def fill_slots(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session gets a temporary one."""
+    """The folder that every executor can reach. Only a local session gets a temporary one.
+
+    Jobs that will need it ask before their first pass, so that a missing setting costs no work.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pixelmill-")
     if context.getCheckpointDir() is None:
@@ -92,6 +96,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other queries therefore never see."""
+    session = spark.newSession()
+    current = session.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if current.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def arrow_table(schema: str, **columns: Sequence) -> pa.Table:
     """A model-sized Arrow table with a Spark schema; without columns, an empty one."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -116,9 +130,13 @@ def key_grid(spark: SparkSession, **choices: Sequence) -> DataFrame:
 
 
 class NamedCaches:
-    """Datasets kept for reuse. Named ones can be read with `spark.table(name)` until released."""
+    """Datasets kept for reuse. A named one is the view `<prefix><name>` until it is released.
 
-    def __init__(self):
+    The prefix is unique unless one is given, and a view that someone else made is never replaced.
+    """
+
+    def __init__(self, prefix: str | None = None):
+        self.prefix = f"run_{uuid.uuid4().hex}_" if prefix is None else prefix
         self._cached: list[DataFrame] = []
         self._views: dict[str, SparkSession] = {}
 
@@ -129,10 +147,16 @@ class NamedCaches:
 
     def name(self, rows: DataFrame, name: str) -> DataFrame:
         """Give a name to cached rows, or to a selection of them, without storing them again."""
-        rows.createOrReplaceTempView(name)
-        self._views[name] = rows.sparkSession
+        view = self.prefix + name
+        (rows.createOrReplaceTempView if view in self._views else rows.createTempView)(view)
+        self._views[view] = rows.sparkSession
         return rows
 
+    def table(self, name: str) -> DataFrame:
+        """The rows that were given a name."""
+        view = self.prefix + name
+        return self._views[view].table(view)
+
     def release(self) -> None:
         """Free everything that was kept."""
         while self._cached:

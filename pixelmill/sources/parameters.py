@@ -23,12 +23,13 @@ MAX_PARAMETER_BYTES = 256 * 2**20
 
 def collect_matrices(rows: DataFrame) -> dict[str, np.ndarray]:
     """Turn rows of (name, row number, values) into one matrix per name, if they are model-sized."""
-    table = rows.toDF("name", "row_no", "values").limit(MAX_PARAMETER_ROWS + 1).toArrow()
-    if table.num_rows > MAX_PARAMETER_ROWS or table.nbytes > MAX_PARAMETER_BYTES:
+    rows = rows.toDF("name", "row_no", "values")
+    sizes = rows.select(F.size("values")).take(MAX_PARAMETER_ROWS + 1)
+    if len(sizes) > MAX_PARAMETER_ROWS or 8 * sum(size for (size,) in sizes) > MAX_PARAMETER_BYTES:
         raise ValueError(
             f"parameters are limited to {MAX_PARAMETER_ROWS} rows and {MAX_PARAMETER_BYTES} bytes"
         )
-    ordered = table.to_pandas().sort_values("row_no")
+    ordered = rows.toArrow().to_pandas().sort_values("row_no")
     return {name: np.stack(group["values"]) for name, group in ordered.groupby("name")}
 
 

@@ -18,32 +18,28 @@ from pixelmill.operators.linear import LinearModel, class_scores
 from pixelmill.operators.metrics import is_wrong, with_error
 from pixelmill.plans.evaluation import CURRENT
 from pixelmill.plans.inputs import VECTORS, keep_usable, stored_centers, stored_models
-from pixelmill.runtime import new_run_folder
+from pixelmill.runtime import new_run_folder, session_with
 from pixelmill.sources.store import TableStore
 from pixelmill.sources.tables import read_table
 from pixelmill.streaming.landing import read_landing, replay, start_query
 
 DAILY_ERROR_SCHEMA = "capture_day date, n bigint, n_skipped bigint, n_wrong bigint, error double"
 DRIFT_SCHEMA = "cluster_no int, n bigint, member_mean array<double>, drift double"
-# Tasks total their own rows first, so a few partitions hold the state however large the input.
-STATE_PARTITIONS = 2
+# Tasks total their own rows first, so a few partitions hold the state however large the input. A
+# query takes their number from its session, so each monitor gets a session of its own.
+STATE_SETTINGS = {"spark.sql.shuffle.partitions": "2"}
+
+
+def _read_rows(spark: SparkSession, landing: str) -> DataFrame:
+    return read_landing(session_with(spark, STATE_SETTINGS), landing, "training_rows")
 
 
 def _start_monitor(
     totals: DataFrame, publish: Callable[[DataFrame], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Publish the complete totals after each micro-batch; doing so twice does no harm.
-
-    A query takes its number of state partitions from the session at the moment it starts.
-    """
+    """Publish the complete totals after each micro-batch; doing so twice does no harm."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: publish(rows))
-    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, STATE_PARTITIONS)
-    try:
-        return start_query(writer, output, interval)
-    finally:
-        settings.set(name, usual)
+    return start_query(writer, output, interval)
 
 
 def daily_error_store(spark: SparkSession, output: str) -> TableStore:
@@ -58,7 +54,7 @@ def start_daily_error(
     features = F.col("features")
     usable = is_class(F.col("label")) & is_usable(features, VECTORS.width)
     outcomes = (
-        read_landing(spark, landing, "training_rows")
+        _read_rows(spark, landing)
         .filter(F.col("captured_at").isNotNull())
         .withColumn("features", F.when(usable, features))
         .withColumn("scores", class_scores(VECTORS, model))
@@ -96,7 +92,7 @@ def start_cluster_drift(
     spark: SparkSession, landing: str, output: str, centers: np.ndarray, interval: str | None = None
 ) -> StreamingQuery:
     """Track how far the mean of each cluster's members lies from its fixed center."""
-    assigned = assign(keep_usable(read_landing(spark, landing, "training_rows")), VECTORS, centers)
+    assigned = assign(keep_usable(_read_rows(spark, landing)), VECTORS, centers)
     totals = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n"), vector_sum("features", VECTORS.width).alias("total")
     )

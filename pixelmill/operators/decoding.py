@@ -1,10 +1,10 @@
-"""Expand packed images into images with an array of interleaved pixels."""
+"""Convert between records of bytes and images with an array of interleaved pixels."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions.images import image_struct
@@ -49,3 +49,19 @@ def decode_images(images: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> Data
         "pixel_sum": F.col("decoded.pixel_sum"),
     }
     return images.withColumn("decoded", decoded).withColumns(columns).drop("decoded")
+
+
+def encoded_record(shape: ImageShape = STANDARD_SHAPE) -> Column:
+    """The record of a `label` byte and a well-formed `image` of this shape.
+
+    It is null unless every pixel is a whole number from 0 to 255, so that nothing is rounded.
+    """
+
+    def encode(pixels: np.ndarray, block: pa.RecordBatch) -> pa.Array:
+        values = pixels.clip(0, 255).astype(np.uint8)
+        planes = values.reshape(len(block), -1, shape.channels).swapaxes(1, 2)
+        labels = block["label"].to_numpy().astype(np.uint8)
+        records = np.column_stack([labels, planes.reshape(len(block), -1)])
+        return pa.array(list(map(bytes, records)), pa.binary(), mask=(values != pixels).any(axis=1))
+
+    return map_vectors(InterleavedPixels(shape), encode, "binary", F.col("label"))

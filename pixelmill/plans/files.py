@@ -1,4 +1,4 @@
-"""Jobs that decode, check and count delivered binary files."""
+"""Jobs that decode, check and count binary files, and write them."""
 
 import logging
 from collections.abc import Sequence
@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions.labels import indicators
-from pixelmill.layout import SPLITS, STANDARD_SHAPE, ImageShape
-from pixelmill.operators.decoding import decode_images
+from pixelmill.functions.images import has_shape
+from pixelmill.functions.labels import indicators, is_class
+from pixelmill.layout import SPLITS, STANDARD_SHAPE, TEST, TRAIN, ImageShape
+from pixelmill.operators.decoding import decode_images, encoded_record
 from pixelmill.operators.featurizers import GrayPixels, feature_vectors
 from pixelmill.operators.metrics import with_share
 from pixelmill.operators.ranking import top_per_group, with_running_total
 from pixelmill.plans.inputs import in_splits
-from pixelmill.runtime import materialize
+from pixelmill.runtime import materialize, new_run_folder
+from pixelmill.sources.binary_files import write_records
+from pixelmill.sources.folders import Folders
 from pixelmill.sources.records import (
     INCOMPLETE,
     RECORD_KEY,
@@ -22,6 +25,8 @@ from pixelmill.sources.records import (
     delivery_size,
     images_in,
     packed_image,
+    read_train_and_test,
+    record_labels,
 )
 from pixelmill.sources.tables import read_table
 
@@ -39,8 +44,9 @@ def _whole_records(deliveries: DataFrame, shape: ImageShape) -> DataFrame:
 
 
 def scan_images(files: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> tuple[DataFrame, int]:
-    """Decode the files of `list_files`, and count those that end in an incomplete record.
+    """Decode listed files, and count those that end in an incomplete record.
 
+    `files` comes from `list_files`, or is any manifest of file_id, file_path, address and n_bytes.
     `ordinal` numbers the images from 0 by path, file id and record. It follows from the file sizes
     alone, so the images are never sorted or shuffled.
     """
@@ -62,8 +68,8 @@ def image_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count whole records per split and label byte, to show a data set's size and balance."""
-    records = _whole_records(read_table(spark, data_dir, "image_files"), STANDARD_SHAPE)
-    return with_share(records.groupBy("split", "label").agg(F.count("*").alias("n")), "split")
+    labels = record_labels(read_table(spark, data_dir, "image_files"))
+    return with_share(labels.groupBy("split", "label").agg(F.count("*").alias("n")), "split")
 
 
 def first_images(
@@ -105,3 +111,34 @@ def pixel_features(spark: SparkSession, data_dir: str) -> DataFrame:
         feature_vectors(GrayPixels()).alias("features"),
         indicators(F.col("label")).alias("indicators"),
     )
+
+
+def export_images(
+    images: DataFrame, folder: str, overwrite: bool = False, shape: ImageShape = STANDARD_SHAPE
+) -> int:
+    """Write labeled images as binary files to `<folder>/train` and `<folder>/test`.
+
+    Returns how many rows are left out: those of another split or shape, without a valid label, or
+    with a pixel that is no byte. An existing folder is refused unless `overwrite` is set.
+    """
+    folder = folder.rstrip("/")
+    folders = Folders(images.sparkSession, folder)
+    fitting = in_splits(images, *SPLITS).filter(is_class(F.col("label")))
+    fitting = fitting.filter(has_shape(F.col("image"), shape))
+    records = fitting.select("split", encoded_record(shape).alias("record")).dropna()
+    with folders.publishing(folder, overwrite) as pending:
+        for split in SPLITS:
+            folders.create(f"{pending}/{split}")
+        n_left_out = images.count() - write_records(records, pending)
+    logger.info("%d rows are left out of %s", n_left_out, folder)
+    return n_left_out
+
+
+def image_file_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Turn the image table into binary train and test files, and list the records read back."""
+    output = output or new_run_folder(spark, "image_file_export")
+    export_images(read_table(spark, data_dir, "labeled_images"), output, overwrite)
+    records = cut_records(read_train_and_test(spark, f"{output}/{TRAIN}", f"{output}/{TEST}"))
+    return records.select("split", "label", F.md5("record").alias("record_md5"))

@@ -1,27 +1,31 @@
 """Folders of binary image files, read in record-aligned pieces so that file size does not matter.
 
-Spark's own binary source lists the files. It cannot split one and stops at 2 GiB, so tasks fetch
-their byte ranges themselves.
+Spark's own binary source cannot split a file, stops at 2 GiB and passes over empty files, so tasks
+list the folders and fetch their byte ranges themselves.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
-from pixelmill.runtime import SCAN_PARTITION_BYTES, task_slots
+from pixelmill.runtime import SCAN_PARTITION_BYTES, materialize, small_table, task_slots
+from pixelmill.sources.folders import Folders
 
 PIECE_BYTES = 4 * 2**20
 
 _ADDRESS = re.compile(r"(?P<scheme>[\w+.-]+):(?P<host>//[^/]*)?(?P<path>/.*)", re.DOTALL)
 # Hadoop schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_NUMBERED_FILE = r"/delivery_(-?\d+)\.bin$"
+_ENTRY_SCHEMA = "address string, n_bytes bigint, modified_micros bigint"
 
 
 class FileSystems(dict):
@@ -37,22 +41,59 @@ class FileSystems(dict):
         return system, prefix.rstrip("/") + path
 
 
+def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+    """Replace each entry without a size by the file that it is, or by what the folder holds.
+
+    Like Spark, this passes over names that start with a dot or an underscore.
+    """
+
+    def describe(systems: FileSystems, address: str) -> Iterator[tuple]:
+        system, path = systems.locate(address)
+        found = [system.get_file_info(path)]
+        if not found[0].is_file:
+            found = system.get_file_info(fs.FileSelector(path, recursive=recursive))
+        for entry in found:
+            below = entry.path[len(path) :]
+            if re.search("/[._]", below):
+                continue
+            if entry.is_file:
+                yield address + below, entry.size, entry.mtime_ns // 1000
+            elif not recursive:
+                yield address + below, None, None
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems = FileSystems()
+        for batch in batches:
+            yield batch.filter(batch["n_bytes"].is_valid())
+            for address in batch["address"].filter(batch["n_bytes"].is_null()).to_pylist():
+                if rows := list(describe(systems, address)):
+                    yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
+
+    dealt = entries.repartition(task_slots(entries.sparkSession), "address")
+    return dealt.mapInArrow(expand, _ENTRY_SCHEMA)
+
+
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per non-empty file in a file, folder or glob, without reading any content.
+    """One row per file in a file, folder or glob as of now, without reading any content.
 
-    A file named `delivery_<number>.bin` has that number as its `file_id`. Any other file gets a
-    hash of its address and modification time, so a rewritten file counts as a new delivery.
+    `file_id` is a hash of the file's full address and of nothing else. Versions of one file share
+    it, and differ in `written_at`, their modification time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    numbered = F.regexp_extract("path", _NUMBERED_FILE, 1).try_cast("bigint")
+    tops = Folders(spark, location).matches(location)
+    unknown = [None] * len(tops)
+    entries = small_table(
+        spark, _ENTRY_SCHEMA, address=tops, n_bytes=unknown, modified_micros=unknown
+    )
+    files = materialize(_open_folders(_open_folders(entries, recursive=False), recursive=True))
+    modified = F.timestamp_micros("modified_micros")
     return files.select(
-        F.coalesce(numbered, F.xxhash64("path", "modificationTime")).alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("path").alias("address"),
-        F.col("length").alias("n_bytes"),
-    ).coalesce(task_slots(spark))
+        F.xxhash64("address").alias("file_id"),
+        F.col("address").alias("file_path"),
+        modified.alias("written_at"),
+        modified.alias("arrived_at"),
+        "address",
+        "n_bytes",
+    )
 
 
 def read_pieces(
@@ -60,15 +101,16 @@ def read_pieces(
 ) -> DataFrame:
     """Read listed files as pieces of whole records; only a file's last piece has leftover bytes.
 
-    `address` and `n_bytes` give way to `file_bytes` and `first_record`, the number of the piece's
-    first record within its file. Only the list of pieces is shuffled, never their content.
+    An empty file is one empty piece. `address` and `n_bytes` give way to `file_bytes` and
+    `first_record`, the number of the piece's first record within its file. Only the list of pieces
+    is shuffled, never their content.
     """
     record_bytes = shape.record_bytes
     records_per_piece = max(1, piece_bytes // record_bytes)
     total_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(task_slots(files.sparkSession), total_bytes // SCAN_PARTITION_BYTES)
 
-    last_record = F.floor((F.col("n_bytes") - 1) / record_bytes).cast("int")
+    last_record = F.floor(F.greatest(F.col("n_bytes") - 1, F.lit(0)) / record_bytes).cast("int")
     starts = F.sequence(F.lit(0), last_record, F.lit(records_per_piece))
     pieces = files.withColumn("first_record", F.explode(starts)).drop("n_bytes")
     kept = [field for field in pieces.schema if field.name != "address"]
@@ -93,3 +135,31 @@ def read_pieces(
 
     schema = StructType([*kept, StructField("file_bytes", BinaryType())])
     return pieces.repartition(n_tasks, "address", "first_record").mapInArrow(fetch, schema)
+
+
+def write_records(records: DataFrame, folder: str) -> int:
+    """Write each `record` to a file in the existing subfolder that its `split` names; count them.
+
+    A task writes one file per split, which gets its name only when complete. A task that is run
+    again therefore replaces its own files.
+    """
+    address = Folders(records.sparkSession, folder).create(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystems().locate(address)
+        pending, files, n_records = f"_pending-{uuid.uuid4().hex}", {}, 0
+        with ExitStack() as stack:
+            for batch in batches:
+                for split, record in zip(batch["split"].to_pylist(), batch["record"]):
+                    if split not in files:
+                        file = system.open_output_stream(f"{root}/{split}/{pending}", None, 2**20)
+                        files[split] = stack.enter_context(file)
+                    files[split].write(record.as_buffer())
+                n_records += len(batch)
+        name = f"part-{TaskContext.get().partitionId():06d}.bin"
+        for split in files:
+            system.move(f"{root}/{split}/{pending}", f"{root}/{split}/{name}")
+        yield pa.record_batch({"n_records": [n_records]})
+
+    counts = records.select("split", "record").mapInArrow(write, "n_records bigint")
+    return counts.agg(F.sum("n_records")).first()[0] or 0

@@ -1,7 +1,14 @@
 """Folder bookkeeping on whichever file system the cluster is configured for."""
 
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folders:
     """The few Hadoop file system calls that jobs make besides reading and writing tables."""
@@ -27,6 +34,17 @@ class Folders:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_entries(self, folder: str) -> bool:
+        """Whether a folder holds anything."""
+        return self._fs.listStatusIterator(self._path(folder)).hasNext()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The full addresses of a file, a folder or what a glob matches. Fails if there is none."""
+        found = self._fs.globStatus(self._path(pattern))
+        if not found:
+            raise FileNotFoundError(f"nothing lies at {pattern}")
+        return [entry.getPath().toString() for entry in found]
+
     def create(self, folder: str) -> str:
         """Create a folder and return its full address, scheme included."""
         self._fs.mkdirs(self._path(folder))
@@ -45,3 +63,27 @@ class Folders:
             stream.write(content)
         finally:
             stream.close()
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new hidden location in a folder, removed with what is left in it after the block."""
+        location = f"{parent}/_pending-{uuid.uuid4().hex}"
+        yield location
+        self._fs.delete(self._path(location), True)
+
+    @contextmanager
+    def publishing(self, folder: str, overwrite: bool = False) -> Iterator[str]:
+        """A location to write to, which becomes `folder` at the end of the block.
+
+        An existing folder is refused unless `overwrite` is set. In that case it is kept beside the
+        new one as `<folder>.replaced-<id>`.
+        """
+        if not overwrite:
+            self.require_new(folder)
+        export_id = uuid.uuid4().hex
+        pending, replaced = f"{folder}.pending-{export_id}", f"{folder}.replaced-{export_id}"
+        yield pending
+        if overwrite and self.exists(folder):
+            self.rename(folder, replaced)
+            logger.info("The earlier export now lies in %s", replaced)
+        self.rename(pending, folder)

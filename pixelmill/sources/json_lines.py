@@ -1,32 +1,16 @@
 """Export tables as JSON lines."""
 
-import logging
-import uuid
-
 from pyspark.sql import DataFrame
 
 from pixelmill.sources.folders import Folders
 
-logger = logging.getLogger(__name__)
-
 
 def export_json(rows: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
     """Write one JSON object per row to a new folder and return the folder read back.
 
-    An existing folder is refused unless `overwrite` is set. In that case the new export takes its
-    place once it is complete, and the old one is kept beside it as `<folder>.replaced-<id>`.
+    An existing folder is refused unless `overwrite` is set; see `Folders.publishing`.
     """
-    spark = rows.sparkSession
-    folder = folder.rstrip("/")
-    folders = Folders(spark, folder)
-    if overwrite and folders.exists(folder):
-        export_id = uuid.uuid4().hex
-        pending, replaced = f"{folder}.pending-{export_id}", f"{folder}.replaced-{export_id}"
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    with Folders(spark, folder).publishing(folder, overwrite) as pending:
         rows.write.json(pending)
-        folders.rename(folder, replaced)
-        folders.rename(pending, folder)
-        logger.info("The earlier export now lies in %s", replaced)
-    else:
-        folders.require_new(folder)
-        rows.write.json(folder)
     return spark.read.schema(rows.schema).option("mode", "FAILFAST").json(folder)

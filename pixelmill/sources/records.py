@@ -147,12 +147,24 @@ def images_in(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> Data
     return images.select(*RECORD_KEY, "split", "label", "image")
 
 
+def _label_bytes(width: int) -> Column:
+    """The first byte of each whole record of `file_bytes`; null if there is none."""
+    length = F.length("file_bytes")
+    labels = F.slice(_per_record(width, _unsigned_byte), 1, int_div(length, width))
+    return F.when(length >= width, labels)
+
+
+def record_labels(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> DataFrame:
+    """Split and label byte of every whole record, without cutting the records out."""
+    label = F.explode(_label_bytes(shape.record_bytes)).alias("label")
+    return _with_content(deliveries, shape).select("split", label)
+
+
 def audit_files(deliveries: DataFrame, shape: ImageShape = STANDARD_SHAPE) -> DataFrame:
     """Sizes, bad labels and a status for each delivery. Only label bytes are looked at."""
     width = shape.record_bytes
     length = F.coalesce(F.length("file_bytes"), F.lit(0))
-    labels = F.slice(_per_record(width, _unsigned_byte), 1, int_div(length, width))
-    bad_labels = F.filter(labels, lambda label: label >= N_CLASSES)
+    bad_labels = F.filter(_label_bytes(width), lambda label: label >= N_CLASSES)
     sizes = _with_content(deliveries, shape).select(
         "file_id",
         F.col("file_bytes").isNull().alias("missing"),

@@ -1,16 +1,19 @@
 """Binary files on disk, committed tables, stored parameters and JSON exports."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from pixelmill.functions.random import in_sample
 from pixelmill.layout import ImageShape
 from pixelmill.plans import files
 from pixelmill.sources import parameters
 from pixelmill.sources.binary_files import list_files, read_pieces
 from pixelmill.sources.json_lines import export_json
-from pixelmill.sources.records import audit_files, cut_records, read_deliveries
+from pixelmill.sources.records import RECORD_KEY, audit_files, cut_records, read_deliveries
 from pixelmill.sources.store import TableStore
 from tests.support import made_up
 
@@ -46,6 +49,35 @@ def test_a_large_file_is_shared_among_tasks_and_audited_as_one(spark, tmp_path):
     assert audit == [(14_000 * 3073 + 2, 14_000, 2, 1400, "incomplete")]
 
 
+def test_files_are_told_apart_by_their_whole_path_and_empty_ones_are_audited(spark, tmp_path):
+    contents = {
+        "mon/delivery_1.bin": made_up.records(5, 0),
+        "tue/late/delivery_1.bin": made_up.records(7, 5),
+        "empty.bin": b"",
+        "_hidden/delivery_1.bin": b"\1",
+        "tue/.delivery_1.bin.crc": b"\1",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    audit = audit_files(read_deliveries(spark, str(tmp_path))).select("n_records", "status")
+    assert sorted(audit.collect()) == [(0, "empty"), (5, "ok"), (7, "ok")]
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, str(tmp_path / "wed"))
+
+
+def test_a_new_modification_time_leaves_the_sample_alone(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(made_up.records(60, 0))
+
+    def sample() -> list:
+        records = cut_records(read_deliveries(spark, str(tmp_path)))
+        return sorted(records.filter(in_sample(0.2, *RECORD_KEY)).select(*RECORD_KEY).collect())
+
+    before = sample()
+    os.utime(tmp_path / "a.bin", (1000, 1000))
+    assert sample() == before != []
+
+
 def test_the_first_image_is_found_behind_many_unusable_files(spark):
     short = [made_up.delivery(i, f"a/{i}", b"\1") for i in range(2 * files.EARLY_FILES)]
     whole = [made_up.delivery(100 + i, f"b/{-i}", made_up.records(2, i)) for i in (3, 4)]
@@ -88,3 +120,11 @@ def test_parameters_read_back_exactly_and_are_size_checked(spark, tmp_path, monk
     monkeypatch.setattr(parameters, "MAX_PARAMETER_ROWS", 4)
     with pytest.raises(ValueError, match="limited"):
         parameters.FILTER_BANKS.load(spark, str(tmp_path), "mine")
+
+
+def test_oversized_parameters_are_refused_before_they_are_fetched(spark, monkeypatch):
+    rows = spark.range(3).select(F.lit("wide"), "id", F.array_repeat(F.lit(1.0), 100))
+    monkeypatch.setattr(parameters, "MAX_PARAMETER_BYTES", 2000)
+    monkeypatch.setattr(type(rows), "toArrow", lambda _: pytest.fail("the values were fetched"))
+    with pytest.raises(ValueError, match="limited"):
+        parameters.collect_matrices(rows)

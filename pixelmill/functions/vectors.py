@@ -33,6 +33,11 @@ def dense_vector(features: Column) -> Column:
     return array_to_vector(present)
 
 
+def declared_non_null(value: Column) -> Column:
+    """The value as a selected column whose schema rules out null. Rows with null are dropped."""
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def with_intercept(features: Column) -> Column:
     """The features preceded by a constant 1."""
     return F.array_prepend(widen(features), 1.0)

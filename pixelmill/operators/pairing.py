@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.labels import indicated_class
 from pixelmill.operators.ranking import newest_per_key
+from pixelmill.operators.skew import look_up
 
 # Of several labels for one row, the greatest in this order counts.
 LABEL_ORDER = ("labeled_at", "label_id")
@@ -24,12 +25,13 @@ def valid_labels(feed: DataFrame) -> DataFrame:
 def rejected_labels(feed: DataFrame, rows: DataFrame) -> DataFrame:
     """The feed rows that label none of `rows`, once each, with `reason` 'invalid' or 'unmatched'.
 
-    Feed rows without an id skip the join, and adaptive execution splits a much-labeled id.
+    The labels of a much-labeled id, and those without one, are salted over all tasks.
     """
-    has_candidate = is_valid_label() & F.col("row_id").isNotNull()
-    unknown = feed.filter(has_candidate).join(rows, "row_id", "left_anti")
-    rejected = feed.filter(~has_candidate).unionByName(unknown).dropDuplicates(["label_id"])
-    return rejected.withColumn("reason", F.when(is_valid_label(), "unmatched").otherwise("invalid"))
+    known = rows.select("row_id", F.lit(True).alias("is_known"))
+    checked = look_up(feed, known, ["row_id"], ["label_id"], "left")
+    rejected = checked.filter(F.isnull("is_known") | ~is_valid_label()).select(*feed.columns)
+    reason = F.when(is_valid_label(), "unmatched").otherwise("invalid")
+    return rejected.dropDuplicates(["label_id"]).withColumn("reason", reason)
 
 
 def newest_labels(feed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that draw filters, apply them to decoded images and store the resulting features."""
 
+import hashlib
+import json
 import logging
 import uuid
 
@@ -11,10 +13,11 @@ from pixelmill.functions.images import has_shape
 from pixelmill.functions.random import normal_vector
 from pixelmill.layout import STANDARD_SHAPE
 from pixelmill.operators.convolution import FilterBank, Patches, response_maps
+from pixelmill.operators.fetching import fetch_in_batches
 from pixelmill.operators.quantiles import response_percentiles
 from pixelmill.operators.stages import PooledConvolution
 from pixelmill.plans.inputs import image_rows, standard_images
-from pixelmill.runtime import new_run_folder, scan_partitions, spread
+from pixelmill.runtime import scan_partitions, shared_folder, spread
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.parameters import FILTER_BANKS, filter_length
 from pixelmill.sources.tables import read_table
@@ -53,35 +56,65 @@ def response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_percentiles(standard_images(spark, data_dir), bank, (10, 25, 50, 75, 90))
 
 
-def store_features(
-    images: DataFrame, featurizer: PooledConvolution, table: str, location: str
-) -> int:
-    """Add the features of the images that a catalog table lacks; return how many are left out.
+def _open_feature_table(
+    spark: SparkSession, featurizer: PooledConvolution, table: str, location: str
+) -> None:
+    """Declare the table if it is new, and make sure that it holds this featurizer's features only.
 
-    The table is declared over `location` if the catalog does not know it. Images are matched by id,
-    so a run that follows a stop, or simply a second run, featurizes exactly what is missing.
+    A digest of the featurizer's settings lies beside the data, so the check outlives the catalog.
     """
-    spark = images.sparkSession
     if not spark.catalog.tableExists(table):
         folder = Folders(spark, location).create(location)
         schema = StructType.fromDDL(FEATURE_STORE_SCHEMA)
         spark.catalog.createTable(table, folder, "parquet", schema)
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+    folder = next(row.data_type for row in details if row.col_name == "Location")
+    settings = {param.name: value for param, value in featurizer.extractParamMap().items()}
+    digest = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
+    folders, marker = Folders(spark, folder), f"{folder}/_featurizer"
+    if not folders.names_in(marker):
+        folders.write_bytes(f"{marker}/{digest}", b"")
+    elif not folders.exists(f"{marker}/{digest}"):
+        raise ValueError(f"{table} holds the features of another featurizer")
+    spark.catalog.refreshTable(table)
+
 
-    def not_stored() -> DataFrame:
-        spark.catalog.refreshTable(table)
-        return images.join(spark.table(table), "image_id", "left_anti")
+def store_features(
+    images: DataFrame, featurizer: PooledConvolution, table: str, location: str
+) -> int:
+    """Add the features of the images that a catalog table lacks; return how many are left out.
 
-    pending = not_stored().filter(has_shape(F.col("image"), featurizer.featurizer().shape))
-    pending = spread(pending, "image_id", n_partitions=scan_partitions(images))
-    featurizer.transform(pending).select("image_id", "label", "features").write.insertInto(table)
-    n_left_out = not_stored().count()
+    The table is declared over `location` if the catalog does not know it, and refuses any
+    featurizer but its first. Only ids are joined to find what is missing, so a run that follows a
+    stop, or simply a second run, neither featurizes nor shuffles a stored image.
+    """
+    spark = images.sparkSession
+    _open_feature_table(spark, featurizer, table, location)
+    batches = fetch_in_batches(images, spark.table(table), "image_id", "left_anti")
+    for batch in batches:
+        pending = batch.filter(has_shape(F.col("image"), featurizer.featurizer().shape))
+        pending = spread(pending, "image_id", n_partitions=scan_partitions(images) // len(batches))
+        features = featurizer.transform(pending).select("image_id", "label", "features")
+        features.write.insertInto(table)
+    n_left_out = images.select("image_id").join(spark.table(table), "image_id", "left_anti").count()
     logger.info("%d images are left out of %s", n_left_out, table)
     return n_left_out
 
 
-def conv_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every image's pooled convolution features once and keep them in a named table."""
-    featurizer = PooledConvolution(filters=FILTER_BANKS.load(spark, data_dir, "base"))
-    table, location = f"conv_features_{uuid.uuid4().hex}", new_run_folder(spark, "conv_features")
+def conv_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    location: str | None = None,
+    bank_name: str = "base",
+) -> DataFrame:
+    """Compute every image's pooled convolution features once and keep them in a named table.
+
+    Pass the same `table` again to add only new images. It lies in the shared folder unless it is
+    given a `location`. Without a name, a new table is made.
+    """
+    featurizer = PooledConvolution(filters=FILTER_BANKS.load(spark, data_dir, bank_name))
+    table = table or f"conv_features_{uuid.uuid4().hex}"
+    location = location or f"{shared_folder(spark)}/pixelmill/{table}"
     store_features(read_table(spark, data_dir, "labeled_images"), featurizer, table, location)
     return spark.table(table)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from pixelmill.operators.arrivals import DEFAULT_BATCHES, arrival_windows
 from pixelmill.operators.decoding import decode_images
+from pixelmill.operators.fetching import MAX_BROADCAST_IDS, fetch, fetch_in_batches
 from pixelmill.operators.ranking import newest_per_key
 from pixelmill.runtime import materialize, new_run_folder, scan_partitions, spread
+from pixelmill.sources.folders import Folders
 from pixelmill.sources.records import (
     LOADED,
     QUARANTINE_SCHEMA,
     RECORD_KEY,
     cut_records,
     delivery_size,
-    images_in,
     loaded_images,
-    rejected_records,
+    packed_image,
     sum_after_label,
 )
 from pixelmill.sources.store import TableStore
@@ -30,31 +31,73 @@ IMAGE_SCHEMA = (
 )
 # Scan partitions that one commit of a load covers, and so the most work that a stop can undo.
 PARTITIONS_PER_COMMIT = 20_000
-# Up to this many file ids, some 30 MB, are broadcast so that file content need not be shuffled.
-MAX_BROADCAST_IDS = 2_000_000
 VERSION_ORDER = ("written_at", "file_id")
+# A table is compacted once this share of its stored versions is deleted, so that each rewrite is
+# paid for by changes in proportion to its size.
+MAX_DELETED_SHARE = 0.25
 
 
 def load_images(deliveries: DataFrame, folder: str, n_commits: int | None = None) -> TableStore:
     """Add the deliveries that are not stored yet to the tables `images` and `quarantine`.
 
-    Both tables get a delivery's records in the same commit, so a run that follows a stop, or simply
-    a second run, loads exactly what is missing.
+    A delivery enters both, and the list of loaded `files`, in one commit, and its bytes are read
+    once. A run that follows a stop, or simply a second run, opens only what is missing.
+
+    The tables only grow. A loaded file that comes with a new time is compared with its records, and
+    if it has changed the load ends in an error. Use `upsert_images` for files that change.
     """
-    spark = deliveries.sparkSession
-    store = TableStore(spark, folder, images=IMAGE_SCHEMA, quarantine=QUARANTINE_SCHEMA)
+    store = TableStore(
+        deliveries.sparkSession,
+        folder,
+        files="written_at timestamp, file_id bigint",
+        images=f"{IMAGE_SCHEMA}, record_hash bigint",
+        quarantine=f"{QUARANTINE_SCHEMA}, record_hash bigint",
+    )
+    is_resumed, loaded = store.holds("files"), store.read("files")
     n_partitions = scan_partitions(cut_records(deliveries))
-    windows = arrival_windows(deliveries, n_commits or 1 + n_partitions // PARTITIONS_PER_COMMIT)
-    if store.holds("images"):
-        loaded, rejected = (store.read(name).select("file_id") for name in ("images", "quarantine"))
-        deliveries = deliveries.join(loaded.union(rejected).distinct(), "file_id", "left_anti")
-    for window in windows:
-        batch = deliveries.filter(window)
-        images = spread(images_in(batch), *RECORD_KEY, n_partitions=n_partitions // len(windows))
-        store.append(images=decode_images(images), quarantine=rejected_records(cut_records(batch)))
+    n_commits = n_commits or 1 + n_partitions // PARTITIONS_PER_COMMIT
+    batches = fetch_in_batches(deliveries, loaded, "file_id", "left_anti", n_commits)
+    for batch in batches:
+        _load_batch(store, batch, n_partitions // len(batches))
+    if is_resumed:
+        _refuse_changed_files(store, deliveries, loaded)
     return store
 
 
+def _load_batch(store: TableStore, deliveries: DataFrame, n_partitions: int) -> None:
+    """Write good and bad records apart in one pass, and commit them with their files."""
+    record, good = F.col("record"), F.col("outcome") == LOADED
+    records = cut_records(deliveries).select(*RECORD_KEY, "split", "label", "outcome", record)
+    records = spread(records, *RECORD_KEY, n_partitions=n_partitions).withColumns(
+        {
+            "good": good,
+            "image": F.when(good, packed_image(record)),
+            "record": F.when(~good, record),
+            "record_hash": F.xxhash64(record),
+        }
+    )
+    decoded = decode_images(records).withColumnRenamed("outcome", "reason")
+    with Folders(store.spark, store.folder).scratch(store.folder) as parts:
+        decoded.write.partitionBy("good").parquet(parts)
+        written = {"images": f"{parts}/good=true", "quarantine": f"{parts}/good=false"}
+        store.adopt(None, False, files=deliveries.select(*VERSION_ORDER), **written)
+
+
+def _refuse_changed_files(store: TableStore, deliveries: DataFrame, loaded: DataFrame) -> None:
+    retimed = deliveries.join(loaded, "file_id", "left_semi").select(*VERSION_ORDER)
+    retimed = materialize(retimed.subtract(loaded).select("file_id"))
+    if retimed.isEmpty():
+        return
+    content = (*RECORD_KEY, "record_hash")
+    stored = store.read("images").select(*content).union(store.read("quarantine").select(*content))
+    stored = stored.join(retimed, "file_id", "left_semi")
+    records = cut_records(fetch(deliveries, retimed, "file_id"))
+    both = stored.union(records.select(*RECORD_KEY, F.xxhash64("record")))
+    changed = both.groupBy(*content).count().filter("count = 1").select("file_id").distinct()
+    if example := deliveries.select("file_id", "file_path").join(changed, "file_id").first():
+        raise ValueError(f"files have changed since they were loaded, such as {example.file_path}")
+
+
 def load_summary(store: TableStore) -> DataFrame:
     """Records and pixel totals per file and outcome, to reconcile a load with its input."""
     loaded = store.read("images").select("file_id", F.lit(LOADED).alias("outcome"), "pixel_sum")
@@ -76,72 +119,82 @@ class CurrentImages:
     """A stored table with the images of the newest version of every file path.
 
     A merge writes only what changes: the images of new versions, and for each a row of `versions`
-    that names the version it deletes. `compact` rewrites the table without the deleted images.
+    that names the version it deletes. Readers leave deleted images out, and `compact` rewrites the
+    table without them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        version = "written_at timestamp, file_id bigint"
         self._store = TableStore(
             spark,
             folder,
-            images=f"file_path string, {IMAGE_SCHEMA}",
-            versions="file_path string, written_at timestamp, file_id bigint, deleted_id bigint",
+            images=f"file_path string, written_at timestamp, {IMAGE_SCHEMA}",
+            versions=f"file_path string, {version}, deleted struct<{version}>",
         )
 
     def read(self) -> DataFrame:
-        """The current images."""
-        images = self._store.read("images")
-        if self._store.is_compact():
+        """The current images. They are not shuffled unless compaction is overdue."""
+        images, deleted = self._store.read("images"), self._deleted()
+        n_deleted = deleted.count()
+        if n_deleted == 0:
             return images
-        return images.join(self._deleted(), "file_id", "left_anti").select(*images.columns)
+        deleted = F.broadcast(deleted) if n_deleted <= MAX_BROADCAST_IDS else deleted
+        return images.join(deleted, list(VERSION_ORDER), "left_anti").select(*images.columns)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply a batch. Deliveries no newer than the stored version of their path do nothing."""
         present = deliveries.filter(delivery_size(deliveries).isNotNull())
         versions = materialize(self._newer_versions(present))
-        n_versions = versions.count()
-        logger.info("%d paths have a new version", n_versions)
-        if n_versions == 0:
-            return
-        ids = versions.select("file_id")
-        ids = F.broadcast(ids) if n_versions <= MAX_BROADCAST_IDS else ids
-        images = loaded_images(cut_records(present.join(ids, "file_id", "left_semi")))
-        images = images.select("file_path", *RECORD_KEY, "split", "label", "image")
-        images = spread(images, *RECORD_KEY, n_partitions=scan_partitions(cut_records(present)))
-        self._store.append(images=decode_images(images), versions=versions)
+        batches = fetch_in_batches(deliveries, versions, "file_id")
+        n_partitions = scan_partitions(cut_records(deliveries))
+        for batch in batches:
+            images = loaded_images(cut_records(batch))
+            images = images.select(
+                "file_path", "written_at", *RECORD_KEY, "split", "label", "image"
+            )
+            images = spread(images, *RECORD_KEY, n_partitions=n_partitions // len(batches))
+            own = versions.join(batch.select("file_id"), "file_id", "left_semi")
+            self._store.append(images=decode_images(images), versions=own)
+
+    def needs_compaction(self) -> bool:
+        """Whether deleted versions are a large share of the table, or too many to broadcast."""
+        versions = self._store.read("versions")
+        n_stored, n_deleted = versions.agg(F.count("*"), F.count("deleted")).first()
+        logger.info("%d of %d stored versions are deleted", n_deleted, n_stored)
+        return n_deleted > min(MAX_DELETED_SHARE * n_stored, MAX_BROADCAST_IDS)
 
     def compact(self) -> None:
         """Drop deleted images from the live files, after which reading needs no join."""
         if not self._deleted().isEmpty():
-            versions = self._versions().withColumn("deleted_id", F.lit(None).cast("bigint"))
-            self._store.replace(images=self.read(), versions=versions)
+            self._store.replace(images=self.read(), versions=self._versions())
 
     def _versions(self) -> DataFrame:
-        versions = self._store.read("versions").drop("deleted_id")
+        versions = self._store.read("versions").drop("deleted")
         return newest_per_key(versions, "file_path", VERSION_ORDER)
 
     def _deleted(self) -> DataFrame:
-        return self._store.read("versions").select(F.col("deleted_id").alias("file_id")).dropna()
+        return self._store.read("versions").filter(F.isnotnull("deleted")).select("deleted.*")
 
     def _newer_versions(self, deliveries: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER)
         offered = deliveries.select("file_path", *VERSION_ORDER)
-        stored = self._versions().select("file_path", version.alias("stored"))
+        stored = self._versions().select("file_path", version.alias("deleted"))
         return (
             newest_per_key(offered, "file_path", VERSION_ORDER)
             .join(stored, "file_path", "left")
-            .filter(F.col("stored").isNull() | (version > F.col("stored")))
-            .select(*offered.columns, F.col("stored.file_id").alias("deleted_id"))
+            .filter(F.col("deleted").isNull() | (version > F.col("deleted")))
         )
 
 
 def upsert_images(
     deliveries: DataFrame, folder: str, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Merge deliveries into a `CurrentImages` table in order of arrival, then compact it."""
+    """Merge deliveries into a `CurrentImages` table in order of arrival, compacting it when due."""
     table = CurrentImages(deliveries.sparkSession, folder)
     for window in arrival_windows(deliveries, n_batches):
         table.merge(deliveries.filter(window))
-    table.compact()
+    if table.needs_compaction():
+        table.compact()
     return table.read()
 
 

@@ -15,18 +15,24 @@ from pixelmill.operators.pairing import (
 )
 from pixelmill.operators.ranking import newest_per_key
 from pixelmill.plans.inputs import usable_rows
-from pixelmill.runtime import new_run_folder
+from pixelmill.runtime import materialize, new_run_folder
 from pixelmill.sources.store import TableStore
 from pixelmill.sources.tables import SCHEMAS, read_table
 
 logger = logging.getLogger(__name__)
 
 
+def count_outside_classes(rows: DataFrame) -> int:
+    """How many rows have a `label` that is neither null nor a class."""
+    return rows.filter(~is_class(F.col("label"))).count()
+
+
 def label_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode labels as +1/-1 target vectors, and log how many lie outside the classes."""
     labels = read_table(spark, data_dir, "labeled_images").select("image_id", "label")
-    n_outside = labels.filter(~is_class(F.col("label"))).count()
-    logger.info("%d labels lie outside the classes", n_outside)
+    n_outside = count_outside_classes(labels)
+    level = logging.WARNING if n_outside else logging.INFO
+    logger.log(level, "%d labels lie outside the classes", n_outside)
     return labels.withColumn("indicators", indicators(F.col("label")))
 
 
@@ -48,7 +54,8 @@ class TrainingTable:
     """A stored copy of the training rows that takes in late and corrected labels.
 
     A merge stores only the labels that are newer than a row's current one, so it never touches the
-    features. `read` lays them over the rows, and `compact` writes the result back as the new rows.
+    features. `read` lays them over the rows. `compact`, a separate step to run before a series of
+    fits, writes the result back as the new rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,11 +95,20 @@ class TrainingTable:
         return self._quarantine.read("feed")
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply a batch of the feed. Repeats, order and batching do not affect the outcome."""
+        """Apply a batch of the feed. Repeats, order and batching do not affect the outcome.
+
+        The stored table is joined once, with its ids and label times only, to one row per id.
+        """
         order = F.struct(*LABEL_ORDER)
-        current = self.read().select("row_id", order.alias("current"))
-        newer = newest_labels(feed).join(current, "row_id").filter(order > F.col("current"))
-        rejected = rejected_labels(feed, self._store.read("rows"))
+        original, merged = (
+            self._store.read(name).select("row_id", order.alias("current"))
+            for name in ("rows", "labels")
+        )
+        offered = newest_labels(feed)
+        matched = offered.join(original.union(merged), "row_id").groupBy(*offered.columns)
+        matched = materialize(matched.agg(F.max("current").alias("current")))
+        newer = matched.filter(order > F.col("current"))
+        rejected = rejected_labels(feed, matched)
         self._quarantine.append(feed=rejected.join(self.quarantine(), "label_id", "left_anti"))
         self._store.append(labels=newer.drop("current"))
 
@@ -105,12 +121,11 @@ class TrainingTable:
 def upsert_labels(
     rows: DataFrame, feed: DataFrame, folder: str, n_batches: int = DEFAULT_BATCHES
 ) -> TrainingTable:
-    """Merge a feed into a `TrainingTable` of the rows in order of arrival, then compact it."""
+    """Merge a feed into a `TrainingTable` of the rows, in order of arrival."""
     table = TrainingTable(rows.sparkSession, folder)
     table.create(rows)
     for window in arrival_windows(feed, n_batches):
         table.merge(feed.filter(window))
-    table.compact()
     return table
 
 

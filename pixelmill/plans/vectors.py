@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions.vectors import dense_vector, is_usable, vector_status
+from pixelmill.functions.vectors import declared_non_null, dense_vector, is_usable, vector_status
 from pixelmill.layout import TRAIN
 from pixelmill.operators.scaling import feature_statistics
 from pixelmill.operators.stages import AddIntercept, Standardize
@@ -15,14 +15,15 @@ from pixelmill.sources.tables import VECTOR_WIDTH, read_table
 
 
 def build_feature_table(rows: DataFrame, quarantine: str, width: int = VECTOR_WIDTH) -> DataFrame:
-    """`row_id` and a dense MLlib vector that is never null, for each usable row.
+    """`row_id` and a dense MLlib vector that is declared non-null, for each usable row.
 
     The ids of all other rows are written to `quarantine` with the reason.
     """
     features = F.col("features")
     usable, reason = is_usable(features, width), vector_status(features, width)
     rows.filter(~usable).select("row_id", reason.alias("reason")).write.parquet(quarantine)
-    return rows.filter(usable).select("row_id", dense_vector(features).alias("features"))
+    vector = declared_non_null(dense_vector(features))
+    return rows.filter(usable).select("row_id", vector.alias("features"))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

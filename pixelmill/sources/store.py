@@ -2,7 +2,7 @@
 
 A commit is a numbered subfolder that holds one folder per table. It is written under a hidden name
 and then renamed, so a stopped job leaves either the whole commit or nothing that readers see.
-Nothing is ever deleted here; commits before the latest full one are left to a retention policy.
+No commit is ever deleted here; those before the latest full one are left to a retention policy.
 """
 
 import re
@@ -31,52 +31,72 @@ class TableStore:
 
     def last_commit(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
-        commits = self._commits()
+        commits = self._live_commits()
         return int(commits[-1][1]) if commits else -1
 
+    def has_commit(self, number: int) -> bool:
+        """Whether a commit number is used up, without listing the commits."""
+        return any(self._folders.exists(self._place(number, full)) for full in (False, True))
+
+    def n_commits(self) -> int:
+        """How many commits a reader has to open."""
+        return len(self._live_commits())
+
     def append(self, number: int | None = None, **tables: DataFrame | pa.Table) -> None:
         """Add rows to the tables. A commit number that is already used up changes nothing."""
-        self._commit(number, "", tables)
+        self._commit(number, False, tables)
 
     def replace(self, number: int | None = None, **tables: DataFrame | pa.Table) -> None:
         """Like `append`, but the given rows become the whole content of the store."""
-        self._commit(number, "-full", tables)
+        self._commit(number, True, tables)
+
+    def adopt(self, number: int | None, full: bool, **tables: DataFrame | str) -> None:
+        """Like `append`, or `replace` if `full`; a table may be a Parquet folder to move in."""
+        self._commit(number, full, tables)
 
     def is_compact(self) -> bool:
         """Whether nothing has been appended since the latest `replace`."""
-        commits = self._commits()
+        commits = self._live_commits()
         return not commits or bool(commits[-1][2])
 
     def holds(self, table: str) -> bool:
         """Whether any live commit wrote to the table."""
-        return bool(self._locations(table))
+        return any(map(self._folders.has_entries, self.locations(table)))
 
     def read(self, table: str) -> DataFrame:
         """The table as of now; later commits do not change the result."""
-        return self.spark.read.schema(self._schemas[table]).parquet(*self._locations(table))
+        return self.spark.read.schema(self._schemas[table]).parquet(*self.locations(table))
 
-    def _commits(self) -> list[re.Match]:
+    def locations(self, table: str) -> list[str]:
+        """The Parquet folders that make up a table."""
+        return [f"{self.folder}/{commit[0]}/{table}" for commit in self._live_commits()]
+
+    def _live_commits(self) -> list[re.Match]:
         matches = map(_COMMIT_NAME.fullmatch, self._folders.names_in(self.folder))
-        return [match for match in matches if match]
-
-    def _locations(self, table: str) -> list[str]:
-        commits = self._commits()
-        first_live = max((i for i, commit in enumerate(commits) if commit[2]), default=0)
-        candidates = (f"{self.folder}/{commit[0]}/{table}" for commit in commits[first_live:])
-        return [location for location in candidates if self._folders.exists(location)]
-
-    def _commit(self, number: int | None, suffix: str, tables: dict) -> None:
-        last = self.last_commit()
-        number = last + 1 if number is None else number
-        if number <= last:
+        commits = [match for match in matches if match]
+        return commits[max((i for i, commit in enumerate(commits) if commit[2]), default=0) :]
+
+    def _place(self, number: int, full: bool) -> str:
+        return f"{self.folder}/commit-{number:010d}{'-full' if full else ''}"
+
+    def _commit(self, number: int | None, full: bool, tables: dict) -> None:
+        if number is None:
+            number = self.last_commit() + 1
+        elif self.has_commit(number):
             return
         pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            if isinstance(rows, pa.Table):
-                self._write_small(rows, f"{pending}/{name}/part-00000.parquet")
+        self._folders.create(pending)
+        for name in self._schemas:
+            rows, location = tables.get(name), f"{pending}/{name}"
+            if isinstance(rows, DataFrame):
+                rows.write.parquet(location)
+            elif isinstance(rows, pa.Table):
+                self._write_small(rows, f"{location}/part-00000.parquet")
+            elif rows is not None and self._folders.exists(rows):
+                self._folders.rename(rows, location)
             else:
-                rows.write.parquet(f"{pending}/{name}")
-        self._folders.rename(pending, f"{self.folder}/commit-{number:010d}{suffix}")
+                self._folders.create(location)
+        self._folders.rename(pending, self._place(number, full))
 
     def _write_small(self, rows: pa.Table, location: str) -> None:
         buffer = pa.BufferOutputStream()

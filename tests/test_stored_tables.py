@@ -1,26 +1,39 @@
 """Jobs that write tables: what they store, and that stops, reruns and batching do no harm."""
 
+import os
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import functions as F
 
+from pixelmill.operators import fetching
 from pixelmill.operators.stages import PooledConvolution
 from pixelmill.plans import linear_fits
-from pixelmill.plans.filters import store_features
-from pixelmill.plans.image_tables import CurrentImages, load_images
+from pixelmill.plans.filters import conv_feature_store, store_features
+from pixelmill.plans.image_tables import CurrentImages, load_images, upsert_images
 from pixelmill.plans.images import validate_images
-from pixelmill.plans.labels import TrainingTable
+from pixelmill.plans.labels import TrainingTable, upsert_labels
 from pixelmill.plans.patches import patch_vocabulary
 from pixelmill.plans.vectors import build_feature_table
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.parameters import FILTER_BANKS
+from pixelmill.sources.records import read_deliveries
 from pixelmill.sources.tables import read_table
 from tests.support import made_up
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.executions import watch
 from tests.support.made_up import at, delivery, marks, records
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def stored_rows(folder: Path, table: str) -> dict[Path, int]:
+    """The data files of a table in all commits, with their numbers of rows."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob(f"{table}/*.parquet")}
+
 
 def test_a_resumed_load_stores_every_byte_once(spark, awkward_dir, tmp_path, monkeypatch):
     deliveries, rename = read_table(spark, awkward_dir, "image_files"), Folders.rename
@@ -46,6 +59,83 @@ def test_a_resumed_load_stores_every_byte_once(spark, awkward_dir, tmp_path, mon
         assert b"".join(own) == (file["file_bytes"] or b"")
 
 
+def test_equal_file_names_in_two_folders_both_load(spark, tmp_path):
+    source, table = tmp_path / "in", str(tmp_path / "table")
+
+    def n_images() -> int:
+        return load_images(read_deliveries(spark, str(source)), table).read("images").count()
+
+    for day, count, total in [("mon", 5, 5), ("tue", 7, 12)]:
+        (source / day).mkdir(parents=True)
+        (source / day / "delivery_1.bin").write_bytes(records(count, 0))
+        assert n_images() == total
+    os.utime(source / "mon/delivery_1.bin", (1000, 1000))
+    assert n_images() == 12
+    (source / "mon/delivery_1.bin").write_bytes(records(5, 1))
+    with pytest.raises(ValueError, match="changed .* file:.*/mon/delivery_1.bin"):
+        n_images()
+
+
+def test_a_load_reads_its_bytes_once_and_never_shuffles_files(
+    spark, awkward_dir, tmp_path, session_settings
+):
+    session_settings(NO_BROADCASTS)
+    deliveries = read_table(spark, awkward_dir, "image_files")
+    load_images(deliveries.filter("file_id < 5"), str(tmp_path))
+    for n_scans in (1, 0):
+        with watch(spark) as executions:
+            load_images(deliveries, str(tmp_path))
+        assert executions.n_reading("file_bytes") == n_scans
+        assert "file_bytes" not in "".join(executions.steps("(Broadcast)?Exchange"))
+
+
+def test_fetching_opens_only_the_files_with_wanted_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetching, "MAX_BROADCAST_IDS", 4)
+    monkeypatch.setattr(fetching, "FILE_GROUPS", 2**40)
+    spark.range(40, numPartitions=4).write.parquet(str(tmp_path / "rows"))
+    rows, wanted = spark.read.parquet(str(tmp_path / "rows")), spark.range(12, 22)
+    batches = fetching.fetch_in_batches(rows, wanted, "id")
+    # The files of ids 0-9 and 30-39 are spoiled on purpose, so opening them would fail.
+    for file in (tmp_path / "rows").glob("part-0000[03]*"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch.collect()) == list(range(12, 22))
+
+
+def test_one_rewritten_file_changes_only_its_own_images(spark, tmp_path, session_settings):
+    session_settings(NO_BROADCASTS)
+    source, table = tmp_path / "in", tmp_path / "table"
+    source.mkdir()
+    for number in range(6):
+        (source / f"{number}.bin").write_bytes(records(3, number))
+        os.utime(source / f"{number}.bin", (1000, 1000))
+    upsert_images(read_deliveries(spark, str(source)), str(table), n_batches=1)
+    before = stored_rows(table, "images")
+
+    (source / "0.bin").write_bytes(records(2, 8))
+    with watch(spark) as executions:
+        images = rows_of(upsert_images(read_deliveries(spark, str(source)), str(table), 1))
+    assert "file_bytes" not in "".join(executions.steps("Exchange"))
+    assert sorted(row["label"] for row in images if row["file_path"].endswith("0.bin")) == [8, 9]
+    after = stored_rows(table, "images")
+    assert before.items() <= after.items()
+    assert (len(images), sum(after.values())) == (17, 20)
+
+
+def test_one_new_label_rewrites_no_features(spark, awkward_dir, tmp_path):
+    rows, feed = (read_table(spark, awkward_dir, name) for name in ("training_rows", "label_feed"))
+    upsert_labels(rows, feed, str(tmp_path), n_batches=1)
+    before, row_id = stored_rows(tmp_path, "rows"), rows.first().row_id
+    late = dict(label_id=-77, row_id=row_id, labeled_at=at(10**5), indicators=marks(4))
+    feed = spark.createDataFrame(made_up.table("label_feed", [late]))
+    with watch(spark) as executions:
+        table = upsert_labels(rows, feed, str(tmp_path), n_batches=1)
+    assert stored_rows(tmp_path, "rows") == before
+    assert executions.n_reading("features") == 0
+    relabeled = table.read().filter("label_id = -77")
+    assert relabeled.select("row_id", "label").collect() == [(row_id, 4)]
+
+
 def test_only_a_newer_version_replaces_a_files_images(spark, tmp_path):
     table = CurrentImages(spark, str(tmp_path))
 
@@ -86,16 +176,30 @@ def test_label_merges_ignore_order_and_repeats(spark, tmp_path):
     assert set_aside == [(2, "unmatched"), (3, "invalid"), (5, "unmatched")]
 
 
-def test_the_feature_store_featurizes_only_new_images(spark, awkward_dir, tmp_path):
+def test_the_feature_store_adds_only_new_images(spark, awkward_dir, tmp_path, session_settings):
+    session_settings(NO_BROADCASTS)
     images = read_table(spark, awkward_dir, "labeled_images")
     usable = BruteForce(awkward_dir).images.keys
-    # The second run has one more filter, so a vector's length shows which run computed it.
-    first, second = (PooledConvolution(filters=np.eye(n, 108)) for n in (1, 2))
-    store_features(images.filter("image_id < 30"), first, "first_session", str(tmp_path))
-    n_left_out = store_features(images, second, "second_session", str(tmp_path))
-    lengths = spark.table("second_session").select("image_id", F.size("features")).collect()
-    assert sorted(lengths) == [(key, 8 if key < 30 else 16) for key in usable]
+    featurizer, other = (PooledConvolution(filters=np.eye(2, 108, shift)) for shift in (0, 1))
+    store_features(images.filter("image_id < 30"), featurizer, "first_session", str(tmp_path))
+    with watch(spark) as executions:
+        n_left_out = store_features(images, featurizer, "second_session", str(tmp_path))
+    assert sorted(row.image_id for row in spark.table("second_session").collect()) == usable
     assert n_left_out == images.count() - len(usable)
+    # Pixels are shuffled only to deal out the new images, never for a join.
+    with_pixels = [step for step in executions.steps("Exchange") if " image#" in step]
+    assert with_pixels and all("REPARTITION_BY_NUM" in step for step in with_pixels)
+    with pytest.raises(ValueError, match="another featurizer"):
+        store_features(images, other, "third_session", str(tmp_path))
+
+
+def test_a_second_run_under_the_same_name_featurizes_nothing(spark, awkward_dir, tmp_path):
+    first = conv_feature_store(spark, awkward_dir, "kept_features", str(tmp_path / "features"))
+    before = stored_rows(tmp_path, "features")
+    assert conv_feature_store(spark, awkward_dir, "kept_features").count() == first.count() == 29
+    assert sum(stored_rows(tmp_path, "features").values()) == sum(before.values()) == 29
+    with pytest.raises(ValueError, match="another featurizer"):
+        conv_feature_store(spark, awkward_dir, "kept_features", bank_name="small")
 
 
 def test_failed_images_are_quarantined_with_both_statuses(spark, awkward_dir, tmp_path):
@@ -110,6 +214,7 @@ def test_kept_and_rejected_vectors_make_up_the_input(spark, awkward_dir, tmp_pat
     rows, quarantine = read_table(spark, awkward_dir, "training_rows"), str(tmp_path / "rejected")
     table = build_feature_table(rows, quarantine)
     assert table.schema["features"].dataType == VectorUDT()
+    assert not table.schema["features"].nullable
     reasons = dict(spark.read.parquet(quarantine).groupBy("reason").count().collect())
     assert reasons == {"missing": 1, "bad_length": 3, "bad_value": 4}
     assert table.count() == rows.count() - 8

@@ -4,18 +4,17 @@ Each micro-batch is reduced to model-sized totals. These are merged with the sto
 committed with the new model under the batch's number, so a repeated micro-batch changes nothing.
 """
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelmill.functions.vectors import vector_sum
+from pixelmill.functions.times import utc_day_number
 from pixelmill.layout import TRAIN
-from pixelmill.operators.centers import assign, squared_distances
+from pixelmill.operators.arrivals import DEFAULT_BATCHES
+from pixelmill.operators.centers import cluster_totals, squared_distances
 from pixelmill.operators.linear import DEFAULT_PENALTY, WEIGHT_SCHEMA, class_targets, solve_linear
 from pixelmill.operators.moments import Moments, moments_of
 from pixelmill.plans.inputs import VECTORS, keep_labeled, keep_usable, stored_centers
@@ -23,12 +22,11 @@ from pixelmill.runtime import arrow_table, cache_scope, new_run_folder
 from pixelmill.sources.parameters import LINEAR_MODELS, collect_matrices
 from pixelmill.sources.store import TableStore
 from pixelmill.sources.tables import SCHEMAS, read_table
+from pixelmill.streaming.history import DailyHistory, days_in
 from pixelmill.streaming.landing import read_landing, replay, start_query
 
-MOVING_CENTER_SCHEMA = (
-    "cluster_no int, center array<double>, n bigint, weight double, shift double, "
-    "as_of_seconds bigint"
-)
+MOVING_CENTER_SCHEMA = "cluster_no int, center array<double>, n bigint, weight double, shift double"
+DAILY_TOTALS_SCHEMA = "day int, totals array<double>"
 DEFAULT_HALF_LIFE = timedelta(days=7)
 # A cluster with less than this share of the heaviest cluster's weight has died out.
 DYING_SHARE = 1e-3
@@ -74,57 +72,42 @@ def stream_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_store(spark, output).read("model")
 
 
-@dataclass(eq=False)
 class MovingCenters:
-    """Centers that are weighted means of their members, whose weights halve as they age.
+    """Centers that are weighted means of their members, whose weights halve as they age."""
 
-    `counts` are the members ever assigned, and `as_of` is the latest arrival in epoch seconds.
-    """
-
-    centers: np.ndarray
-    counts: np.ndarray
-    weights: np.ndarray
-    as_of: int | None = None
+    def __init__(self, start: np.ndarray, half_life: timedelta):
+        self.centers = start.copy()
+        self.counts, self.weights = np.zeros(len(start), int), np.zeros(len(start))
+        self._start, self._half_life, self._day = start, half_life, None
 
-    @classmethod
-    def from_table(cls, table: pa.Table) -> "MovingCenters":
-        """The inverse of `to_table`."""
-        state = table.sort_by("cluster_no").to_pydict()
-        arrays = (np.array(state[name]) for name in ("center", "n", "weight"))
-        return cls(*arrays, as_of=state["as_of_seconds"][0])
-
-    def to_table(self, start: np.ndarray) -> pa.Table:
-        """Rows of `MOVING_CENTER_SCHEMA`; `shift` is each center's distance from its start."""
+    def to_table(self) -> pa.Table:
+        """Rows of `MOVING_CENTER_SCHEMA`; n counts all members ever, shift is from the start."""
         return arrow_table(
             MOVING_CENTER_SCHEMA,
-            cluster_no=range(len(start)),
+            cluster_no=range(len(self.centers)),
             center=list(self.centers),
             n=self.counts,
             weight=self.weights,
-            shift=np.sqrt(squared_distances(self.centers, start)),
-            as_of_seconds=[self.as_of] * len(start),
+            shift=np.sqrt(squared_distances(self.centers, self._start)),
         )
 
-    def absorb(self, rows: DataFrame, half_life: timedelta) -> None:
-        """Assign newly arrived rows and move each center to the weighted mean of its members."""
-        latest = rows.agg(F.max(F.unix_seconds("arrived_at"))).first()[0]
-        if latest is None:
-            return
-        if self.as_of is not None:
+    def begin(self, day: int) -> None:
+        """Age the weights up to a later day, whose rows will all be assigned to these centers."""
+        if self._day is not None:
             self._revive_dying()
-            latest = max(latest, self.as_of)
-            self.weights *= 0.5 ** ((latest - self.as_of) / half_life.total_seconds())
-        self.as_of = latest
-        age = (latest - F.unix_seconds("arrived_at")) / half_life.total_seconds()
-        members = assign(rows, VECTORS, self.centers).withColumn("weight", F.pow(0.5, age))
-        totals = members.groupBy("cluster_no").agg(
-            F.count("*"), F.sum("weight"), vector_sum("features", VECTORS.width, "weight")
-        )
-        sums = self.centers * self.weights[:, None]
-        for cluster_no, count, weight, weighted_sum in totals.collect():
-            self.counts[cluster_no] += count
-            self.weights[cluster_no] += weight
-            sums[cluster_no] += weighted_sum
+            self.weights *= 0.5 ** (timedelta(days=day - self._day) / self._half_life)
+        self._day = day
+
+    def totals_of(self, rows: DataFrame) -> np.ndarray:
+        """Per cluster, the number of these rows that are nearest to it and then their sum."""
+        (totals,) = cluster_totals(rows, VECTORS, [self.centers])
+        return np.column_stack([totals.counts, totals.sums])
+
+    def absorb(self, totals: np.ndarray) -> None:
+        """Move each center to the weighted mean of its old members and a day's new ones."""
+        sums = self.centers * self.weights[:, None] + totals[:, 1:]
+        self.counts += totals[:, 0].astype(int)
+        self.weights += totals[:, 0]
         np.divide(sums, self.weights[:, None], out=self.centers, where=self.weights[:, None] > 0)
 
     def _revive_dying(self) -> None:
@@ -138,8 +121,9 @@ class MovingCenters:
 
 
 def kmeans_store(spark: SparkSession, output: str) -> TableStore:
-    """The table `centers` that `start_kmeans` publishes."""
-    return TableStore(spark, f"{output}/tables", centers=MOVING_CENTER_SCHEMA)
+    """The table `centers` that `start_kmeans` publishes, and the daily `totals` behind it."""
+    schemas = {"centers": MOVING_CENTER_SCHEMA, "totals": DAILY_TOTALS_SCHEMA}
+    return TableStore(spark, f"{output}/tables", **schemas)
 
 
 def start_kmeans(
@@ -150,31 +134,51 @@ def start_kmeans(
     half_life: timedelta = DEFAULT_HALF_LIFE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Move the `start` centers with each micro-batch, so that they follow drift.
+    """Move the `start` centers once per UTC day of arrival, so that they follow drift.
+
+    A day's rows are assigned to the centers that the day before left, and the published centers
+    include the day so far. Between days, a center with less than `DYING_SHARE` of the heaviest
+    one's weight is moved next to that one, and the two share its weight and its later members.
 
-    Rows age by their arrival time, so batch sizes do not affect how fast the past is forgotten.
+    The size and order of micro-batches play no part: rows that turn up after later days have been
+    totalled make those days be totalled again, from a copy of the vectors that is kept by day.
     """
     store = kmeans_store(spark, output)
+    history = DailyHistory(spark, f"{output}/history", "day int, features array<float>")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if store.holds("centers"):
-            state = MovingCenters.from_table(store.read("centers").toArrow())
-        else:
-            state = MovingCenters(start.copy(), np.zeros(len(start), int), np.zeros(len(start)))
+        if store.has_commit(batch_id):
+            return
+        stored = store.read("totals").collect()
+        daily = {day: np.reshape(values, (len(start), -1)) for day, values in stored}
+        state = MovingCenters(start, half_life)
         with cache_scope() as caches:
-            state.absorb(caches.keep(batch), half_life)
-        store.replace(batch_id, centers=state.to_table(start))
+            days = days_in(caches.keep(batch))
+            history.append(batch_id, batch, days)
+            for day in sorted({*daily, *days}):
+                state.begin(day)
+                if days and day == days[0]:
+                    daily[day] = daily.get(day, 0) + state.totals_of(batch.filter(batch.day == day))
+                elif days and day > days[0]:
+                    daily[day] = state.totals_of(history.read([day]))
+                state.absorb(daily[day])
+        flat = [totals.ravel() for totals in daily.values()]
+        totals = arrow_table(DAILY_TOTALS_SCHEMA, day=list(daily), totals=flat)
+        store.replace(batch_id, centers=state.to_table(), totals=totals)
 
     rows = keep_usable(read_landing(spark, landing, "training_rows"))
-    writer = rows.select("arrived_at", "features").writeStream.foreachBatch(update)
-    return start_query(writer, output, interval)
+    dated = rows.select(utc_day_number("arrived_at").alias("day"), "features")
+    return start_query(dated.writeStream.foreachBatch(update), output, interval)
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans(
+    spark: SparkSession, data_dir: str, n_batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Move the stored centers along a stream of vectors while forgetting old ones."""
     output = new_run_folder(spark, "stream_kmeans")
     landing = f"{output}/landing"
     start = stored_centers(spark, data_dir)
     rows = read_table(spark, data_dir, "training_rows")
-    replay({landing: rows}, lambda: start_kmeans(spark, landing, output, start), n_batches=4)
-    return kmeans_store(spark, output).read("centers").drop("as_of_seconds")
+    tables = {landing: rows}
+    replay(tables, lambda: start_kmeans(spark, landing, output, start), n_batches=n_batches)
+    return kmeans_store(spark, output).read("centers")

@@ -1,8 +1,7 @@
 """Join a stream of feature rows with a stream of the labels given soon after their capture.
 
 Either side may be late without limit, so a stream-stream join could never drop its state. Both
-sides are kept in Parquet instead, sorted by day, and a micro-batch reads only the days it can pair
-with.
+sides are kept in Parquet instead, by day, and a micro-batch opens only the days it can pair with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,65 +9,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelmill.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_day_number
+from pixelmill.operators.fetching import fetch
 from pixelmill.operators.pairing import valid_labels
+from pixelmill.operators.skew import look_up
 from pixelmill.plans.inputs import keep_usable
 from pixelmill.runtime import cache_scope, new_run_folder
 from pixelmill.sources.store import TableStore
 from pixelmill.sources.tables import read_table
+from pixelmill.streaming.history import DailyHistory
 from pixelmill.streaming.landing import read_landing, replay, start_query
 
 ROW_COLUMNS = ("day", "row_id", "captured_at", "features")
 LABEL_COLUMNS = ("day", "row_id", "labeled_at", "label_id", "label")
+ROW_SCHEMA = "day int, row_id bigint, captured_at timestamp, features array<float>"
+LABEL_SCHEMA = "day int, row_id bigint, labeled_at timestamp, label_id bigint, label int"
 PAIR_SCHEMA = (
     "label_id bigint, row_id bigint, label int, delay_seconds bigint, features array<float>"
 )
 
 
 def pairing_store(spark: SparkSession, output: str) -> TableStore:
-    """The table `pairs` that `start_label_pairing` appends to, and the inputs seen so far."""
-    return TableStore(
-        spark,
-        f"{output}/tables",
-        pairs=PAIR_SCHEMA,
-        rows="day int, row_id bigint, captured_at timestamp, features array<float>",
-        labels="day int, row_id bigint, labeled_at timestamp, label_id bigint, label int",
-    )
-
-
-def _pair(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each label with its row, if it was given between 0 and 24 hours after the capture."""
-    delay = F.unix_micros("labeled_at") - F.unix_micros("captured_at")
-    in_time = delay.between(0, SECONDS_PER_DAY * MICROS_PER_SECOND)
-    delay_seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
-    pairs = rows.join(labels, "row_id").filter(in_time)
-    return pairs.select("label_id", "row_id", "label", delay_seconds, "features")
+    """The table `pairs` that `start_label_pairing` appends to."""
+    return TableStore(spark, f"{output}/tables", pairs=PAIR_SCHEMA)
 
 
-def additions(
-    arrivals: DataFrame, old_rows: DataFrame, old_labels: DataFrame
-) -> dict[str, DataFrame]:
-    """What a micro-batch adds to each table: its rows, its unseen labels and the pairs they make.
+def new_pairs(
+    rows: DataFrame, labels: DataFrame, old_rows: DataFrame, old_labels: DataFrame
+) -> DataFrame:
+    """Each label given 0 to 24 hours after its row's capture, if either of the two is new.
 
-    Every timely label is output, so a much-labeled row cannot be reduced before the join. Adaptive
-    execution splits it among tasks instead.
+    Old rows are narrowed to the new labels' ids before their features are read. Every timely label
+    is output, so a much-labeled row cannot be reduced; its labels are salted over all tasks.
     """
-    rows = arrivals.filter(F.isnull("label_id")).select(*ROW_COLUMNS)
-    labels = arrivals.filter(F.isnotnull("label_id")).select(*LABEL_COLUMNS).distinct()
-    labels = labels.join(old_labels, "label_id", "left_anti")
-    return {
-        "rows": rows.sortWithinPartitions("day"),
-        "labels": labels.sortWithinPartitions("day"),
-        "pairs": _pair(rows.union(old_rows), labels).union(_pair(rows, old_labels)),
-    }
 
+    def together(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
+        return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))
+
+    all_rows = together(rows, fetch(old_rows, labels, "row_id"), "new_row").drop("day")
+    pairs = look_up(together(labels, old_labels, "new_label"), all_rows, ["row_id"], ["label_id"])
+    delay = F.unix_micros("labeled_at") - F.unix_micros("captured_at")
+    in_time = delay.between(0, SECONDS_PER_DAY * MICROS_PER_SECOND)
+    delay_seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
+    wanted = pairs.filter(in_time & (F.col("new_row") | F.col("new_label")))
+    return wanted.select("label_id", "row_id", "label", delay_seconds, "features")
 
-def _add_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> None:
+
+def _add_batch(arrivals: DataFrame, batch_id: int, output: str) -> None:
+    """Commit the pairs before the history, so that a repeated batch never pairs with itself."""
+    spark = arrivals.sparkSession
+    row_history = DailyHistory(spark, f"{output}/history/rows", ROW_SCHEMA)
+    label_history = DailyHistory(spark, f"{output}/history/labels", LABEL_SCHEMA)
+    is_row = F.isnull("label_id")
     with cache_scope() as caches:
         arrivals = caches.keep(arrivals)
-        days = arrivals.select("day").distinct().toArrow()["day"].to_pylist()
-        nearby = F.col("day").isin(sorted({day + step for day in days for step in (-1, 0, 1)}))
-        old_rows, old_labels = (store.read(name).filter(nearby) for name in ("rows", "labels"))
-        store.append(batch_id, **additions(arrivals, old_rows, old_labels))
+        days = (F.collect_set(F.when(side, F.col("day"))) for side in (is_row, ~is_row))
+        row_days, label_days = map(set, arrivals.agg(*days).first())
+        old_rows = row_history.read(label_days | {day - 1 for day in label_days})
+        old_labels = label_history.read(row_days | {day + 1 for day in row_days})
+
+        rows = arrivals.filter(is_row).select(*ROW_COLUMNS)
+        labels = arrivals.filter(~is_row).select(*LABEL_COLUMNS).distinct()
+        labels = caches.keep(labels.join(label_history.read(label_days), "label_id", "left_anti"))
+        pairs = new_pairs(rows, labels, old_rows, old_labels)
+        pairing_store(spark, output).append(batch_id, pairs=pairs)
+        row_history.append(batch_id, rows, row_days)
+        label_history.append(batch_id, labels, label_days)
 
 
 def start_label_pairing(
@@ -84,8 +89,7 @@ def start_label_pairing(
     labels = valid_labels(read_landing(spark, feed_landing, "label_feed"))
     labels = labels.withColumn("day", utc_day_number("labeled_at"))
     arrivals = rows.select(*ROW_COLUMNS).unionByName(labels, allowMissingColumns=True)
-    store = pairing_store(spark, output)
-    writer = arrivals.writeStream.foreachBatch(lambda batch, n: _add_batch(store, batch, n))
+    writer = arrivals.writeStream.foreachBatch(lambda batch, n: _add_batch(batch, n, output))
     return start_query(writer, output, interval)
 
 

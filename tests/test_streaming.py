@@ -2,15 +2,18 @@
 
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from pixelmill.plans.inputs import delivered_images
+from pixelmill.plans.inputs import delivered_images, stored_centers
 from pixelmill.sources.store import TableStore
-from pixelmill.streaming import image_streams, landing, models, monitors, pairing
+from pixelmill.sources.tables import read_table
+from pixelmill.streaming import history, image_streams, landing, models, monitors, pairing
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -53,6 +56,72 @@ def test_a_stop_between_commit_and_checkpoint_changes_nothing(
     assert len(stops) == 1
 
 
+@pytest.mark.parametrize("job", ["stream_conv_features", "stream_image_predictions"])
+def test_a_file_sink_skips_a_batch_that_is_run_again(spark, awkward_dir, monkeypatch, job):
+    expected, forgotten = rows_of(getattr(image_streams, job)(spark, awkward_dir)), []
+
+    def forget_the_last_batch_and_restart(writer, output, interval):
+        landing.start_query(writer, output, interval).awaitTermination()
+        commits = Path(urlparse(output).path) / "checkpoint/commits"
+        forgotten.append(max(commits.glob("[0-9]*")))
+        forgotten[-1].unlink()
+        (commits / f".{forgotten[-1].name}.crc").unlink(missing_ok=True)
+        return landing.start_query(writer, output, interval)
+
+    monkeypatch.setattr(image_streams, "start_query", forget_the_last_batch_and_restart)
+    assert_same_rows(getattr(image_streams, job)(spark, awkward_dir), expected)
+    assert len(set(forgotten)) > 1
+
+
+def test_a_monitor_never_changes_the_callers_session(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("a shared setting was changed"))
+    assert monitors.stream_cluster_drift(spark, awkward_dir).count() == 10
+
+
+def test_pairing_opens_only_nearby_days_and_loses_no_late_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MAX_COMMITS_PER_DAY", 1)
+    landings = {name: tmp_path / name for name in ("training_rows", "label_feed")}
+
+    def row(row_id: int, day: int) -> dict:
+        return dict(row_id=row_id, captured_at=made_up.at(23, days=day), features=[1.0] * 64)
+
+    def label(row_id: int, day: int) -> dict:
+        given = made_up.at(26, days=day)
+        return dict(label_id=row_id, row_id=row_id, labeled_at=given, indicators=made_up.marks(1))
+
+    def paired_after(number: int, *tables: list[dict]) -> list[int]:
+        for (name, folder), rows in zip(landings.items(), tables):
+            folder.mkdir(exist_ok=True)
+            pq.write_table(made_up.table(name, rows), folder / f"{number}.parquet")
+        locations = map(str, (*landings.values(), tmp_path))
+        pairing.start_label_pairing(spark, *locations).awaitTermination()
+        pairs = pairing.pairing_store(spark, str(tmp_path)).read("pairs")
+        return sorted(pair.row_id for pair in pairs.collect())
+
+    assert paired_after(0, [row(1, 0), row(2, 50)], [label(2, 50), label(3, 0)]) == [2]
+    # The later days are spoiled on purpose, so opening them would fail.
+    for side in ("rows", "labels"):
+        for file in max((tmp_path / "history" / side).glob("day-*")).rglob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    assert paired_after(1, [row(3, 0)], []) == [2, 3]
+    assert list((tmp_path / "history/rows").glob("day-*/commit-*1-full"))
+    assert paired_after(2, [], [label(1, 0), label(3, 0)]) == [1, 2, 3]
+
+
+def test_moving_centers_do_not_depend_on_batches(spark, awkward_dir, tmp_path):
+    expected = rows_of(models.stream_kmeans(spark, awkward_dir, n_batches=1))
+    assert_same_rows(models.stream_kmeans(spark, awkward_dir, n_batches=5), expected)
+
+    rows = read_table(spark, awkward_dir, "training_rows")
+    start = stored_centers(spark, awkward_dir)
+    assert rows.select(F.to_date("arrived_at")).distinct().count() > 2
+    for remainder in (1, 0):
+        out_of_order = rows.filter(F.pmod(F.hash("row_id"), 2) == remainder)
+        out_of_order.write.mode("append").parquet(str(tmp_path / "landing"))
+        models.start_kmeans(spark, f"{tmp_path}/landing", str(tmp_path), start).awaitTermination()
+    assert_same_rows(models.kmeans_store(spark, str(tmp_path)).read("centers"), expected)
+
+
 def test_the_deployed_model_is_not_retrained(spark, awkward_dir, empty_dir, tmp_path):
     first, second = (
         image_streams.deployed_pixel_model(delivered_images(spark, each), str(tmp_path))

@@ -16,9 +16,10 @@ from pixelmill.layout import STANDARD_SHAPE, ImageShape
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS
 from pixelmill.operators.linear import DEFAULT_PENALTY
 from pixelmill.plans import classifiers
-from pixelmill.plans.files import scan_images
-from pixelmill.plans.image_clusters import cluster_images
-from pixelmill.plans.image_tables import load_images, load_summary
+from pixelmill.plans.files import export_images, scan_images
+from pixelmill.plans.filters import conv_feature_store
+from pixelmill.plans.image_clusters import assign_images, cluster_images
+from pixelmill.plans.image_tables import load_images, load_summary, upsert_images
 from pixelmill.runtime import fill_slots, new_run_folder
 from pixelmill.sources.binary_files import list_files
 from pixelmill.sources.parameters import FILTER_BANKS
@@ -44,10 +45,11 @@ def conv_classifier(spark: SparkSession, args: argparse.Namespace) -> None:
         fraction=args.fraction,
         filters=FILTER_BANKS.load(spark, *args.bank) if args.bank else None,
         seed=args.seed,
+        whiten=args.whiten,
         shape=args.shape,
     )
     if args.save:
-        classifiers.save_conv_model(run.filters, run.model, args.save, args.shape)
+        classifiers.save_conv_model(run.filters, run.model, args.save, args.shape, run.whitener)
     run.errors.show()
 
 
@@ -58,11 +60,26 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cluster images by their gray pixels and export centers and assignments as JSON lines."""
+    """Cluster images by their gray pixels; save the model and export the results as JSON lines."""
     run = cluster_images(spark, args.source, args.output, args.k, args.seed, args.shape)
     run.assignments.drop("features").show()
 
 
+def assign(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Assign a table of decoded images to the clusters of a saved model."""
+    assign_images(spark.read.parquet(args.images), args.model).write.parquet(args.output)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table of labeled images as folders of binary train and test files."""
+    export_images(spark.read.parquet(args.images), args.output, args.overwrite, args.shape)
+
+
+def store_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the convolution features of a data folder's new images to a named table."""
+    conv_feature_store(spark, args.data_dir, args.table, args.location, args.bank)
+
+
 def scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decode a binary file, or a folder or glob of them, into a new table of numbered images."""
     images, _ = scan_images(list_files(spark, args.files), args.shape)
@@ -75,6 +92,12 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_summary(store).groupBy("outcome").sum("n_records").show()
 
 
+def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a stored image table up to date with the newest version of each file."""
+    images = upsert_images(read_deliveries(spark, args.source), args.output, n_batches=1)
+    images.groupBy("label").count().orderBy("label").show()
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on the tables of a data folder, and show or store its result."""
     result = all_jobs()[args.job](spark, args.data_dir)
@@ -112,16 +135,22 @@ def _parser() -> argparse.ArgumentParser:
     conv.add_argument("--fraction", type=float, default=classifiers.DEFAULT_FRACTION)
     conv.add_argument("--bank", nargs=2, metavar=("DATA_DIR", "NAME"), help="use stored filters")
     conv.add_argument("--save", metavar="MODEL", help="new folder for the fitted model")
+    conv.add_argument("--whiten", action="store_true", help="decorrelate patches first")
     command(predict, "model", "images", "output")
     clusters = command(cluster, "source", "output")
     clusters.add_argument("-k", type=int, default=DEFAULT_CLUSTERS)
     scanning = command(scan, "files", "output")
+    command(assign, "model", "images", "output")
+    exporting = command(export, "images", "output")
+    exporting.add_argument("--overwrite", action="store_true", help="set an existing folder aside")
     command(load, "source", "output")
+    command(upsert, "source", "output")
+    command(store_features, "data_dir", "table", "location").add_argument("--bank", default="base")
     for options in (pixels, conv):
         options.add_argument("--output", help="folder for the quarantine of bad records")
     for options in (conv, clusters):
         options.add_argument("--seed", type=int, default=0)
-    for options in (pixels, conv, clusters, scanning):
+    for options in (pixels, conv, clusters, scanning, exporting):
         options.add_argument("--shape", type=_image_shape, default=STANDARD_SHAPE, metavar="HxWxC")
 
     jobs = all_jobs()

@@ -28,11 +28,20 @@ from pixelmill.layout import (
     ImageShape,
     Windows,
 )
+from pixelmill.operators.centers import nearest_center
 from pixelmill.operators.convolution import FilterBank, Patches, PooledResponses, response_maps
-from pixelmill.operators.featurizers import StoredVectors, feature_vectors
+from pixelmill.operators.featurizers import GrayPixels, StoredVectors, feature_vectors
+from pixelmill.operators.kmeans import (
+    DEFAULT_CLUSTERS,
+    DEFAULT_ITERATIONS,
+    DEFAULT_TOLERANCE,
+    fit_kmeans,
+)
 from pixelmill.operators.linear import LinearModel, class_scores, class_targets, solve_linear
 from pixelmill.operators.moments import moments_of
 from pixelmill.operators.scaling import Scaler
+from pixelmill.operators.whitening import Whitener
+from pixelmill.runtime import cache_scope
 
 
 def _param(name: str, doc: str) -> Param:
@@ -77,15 +86,21 @@ class _HasFilters(_Stage):
     bias = _array_param("bias", "added to each filter's responses")
     patchSize = _param("patchSize", "height and width of a filter")
     varianceOffset = _param("varianceOffset", "regularizes patch normalization; None turns it off")
+    whiteningMean = _array_param("whiteningMean", "subtracted from each normalized patch")
+    whiteningMatrix = _array_param("whiteningMatrix", "multiplies each centered patch, if set")
     defaults: ClassVar[dict] = {
         "bias": None,
+        "whiteningMean": None,
+        "whiteningMatrix": None,
         "patchSize": PATCH_SIZE,
         "varianceOffset": PATCH_VARIANCE_OFFSET,
     }
 
     def _bank(self) -> FilterBank:
         patches = Patches(self.getOrDefault("patchSize"), self.getOrDefault("varianceOffset"))
-        return FilterBank(self._array("filters"), patches, self._array("bias"))
+        bank = FilterBank(self._array("filters"), patches, self._array("bias"))
+        mean, matrix = self._array("whiteningMean"), self._array("whiteningMatrix")
+        return bank if matrix is None else Whitener(0, mean, matrix).fold_into(bank)
 
 
 class _HasThreshold(_Stage):
@@ -177,11 +192,8 @@ class AddIntercept(_ColumnStage):
         return with_intercept(source)
 
 
-class PooledConvolution(Transformer, _HasFilters, _HasThreshold, _HasWindows):
-    """`Convolve`, `Rectify`, `Pool` and `Flatten` as one much faster stage, for one image shape.
-
-    It takes packed images from binary files as well as images with pixel arrays.
-    """
+class _ImageFeatures(Transformer, _Stage):
+    """Turns images of one shape into vectors, whether they are packed or have pixel arrays."""
 
     shape = _param("shape", "height, width and channels of the images")
     defaults: ClassVar[dict] = {
@@ -190,10 +202,9 @@ class PooledConvolution(Transformer, _HasFilters, _HasThreshold, _HasWindows):
         "shape": [STANDARD_SHAPE.height, STANDARD_SHAPE.width, STANDARD_SHAPE.channels],
     }
 
-    def featurizer(self) -> PooledResponses:
-        """The featurizer that these parameters describe."""
-        shape, threshold = ImageShape(*self.getOrDefault("shape")), self.getOrDefault("threshold")
-        return PooledResponses(self._bank(), threshold, self._windows(), shape, self.getOutputCol())
+    def featurizer(self) -> GrayPixels | PooledResponses:
+        """The featurizer that the parameters describe."""
+        raise NotImplementedError
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         featurizer, image = self.featurizer(), F.col(self.getInputCol())
@@ -203,6 +214,21 @@ class PooledConvolution(Transformer, _HasFilters, _HasThreshold, _HasWindows):
         return checked.withColumn(featurizer.column, feature_vectors(featurizer))
 
 
+class GrayVectors(_ImageFeatures):
+    """`ToGray` and `Flatten` as one faster stage, for one image shape."""
+
+    def featurizer(self) -> GrayPixels:
+        return GrayPixels(ImageShape(*self.getOrDefault("shape")), self.getOutputCol())
+
+
+class PooledConvolution(_ImageFeatures, _HasFilters, _HasThreshold, _HasWindows):
+    """`Convolve`, `Rectify`, `Pool` and `Flatten` as one much faster stage, for one image shape."""
+
+    def featurizer(self) -> PooledResponses:
+        shape, threshold = ImageShape(*self.getOrDefault("shape")), self.getOrDefault("threshold")
+        return PooledResponses(self._bank(), threshold, self._windows(), shape, self.getOutputCol())
+
+
 class Standardize(Estimator, _Stage):
     """Learns each feature's mean and sample deviation."""
 
@@ -274,3 +300,55 @@ class LinearClassifierModel(Model, _HasScaler, HasPredictionCol):
             .withColumn(scores, class_scores(StoredVectors(width, scores), model))
             .withColumn(self.getPredictionCol(), best_class(F.col(scores)))
         )
+
+
+class KMeans(Estimator, _Stage, HasPredictionCol):
+    """Fits k centers to the usable vectors, the same whatever their partitioning."""
+
+    width = _param("width", "length of a usable vector")
+    k = _param("k", "number of clusters")
+    seed = _param("seed", "picks the starting centers")
+    maxIter = _param("maxIter", "the most iterations")
+    tol = _param("tol", "the fit ends once no center moves farther than this")
+    defaults: ClassVar[dict] = {
+        "inputCol": "features",
+        "outputCol": "distance",
+        "k": DEFAULT_CLUSTERS,
+        "seed": 0,
+        "maxIter": DEFAULT_ITERATIONS,
+        "tol": DEFAULT_TOLERANCE,
+    }
+
+    def _fit(self, dataset: DataFrame) -> "KMeansModel":
+        vectors = StoredVectors(self.getOrDefault("width"), self.getInputCol())
+        source = F.col(vectors.column)
+        usable = dataset.select(source).filter(is_usable(source, vectors.width))
+        settings = map(self.getOrDefault, ("k", "seed", "maxIter", "tol"))
+        with cache_scope() as caches:
+            centers = fit_kmeans(caches.keep(usable), vectors, *settings)
+        if not len(centers):
+            raise ValueError("there is no usable vector to cluster")
+        return KMeansModel(
+            centers=centers,
+            inputCol=vectors.column,
+            outputCol=self.getOutputCol(),
+            predictionCol=self.getPredictionCol(),
+        )
+
+
+class KMeansModel(Model, _Stage, HasPredictionCol):
+    """Adds the number of the nearest center and the Euclidean distance to it."""
+
+    centers = _array_param("centers", "one row per cluster")
+    defaults: ClassVar[dict] = {"inputCol": "features", "outputCol": "distance"}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        source, result = F.col(self.getInputCol()), self.getOutputCol()
+        centers = self._array("centers")
+        width, nearest = centers.shape[1], F.col(result)
+        found = {self.getPredictionCol(): nearest["cluster_no"], result: F.sqrt(nearest["cost"])}
+        return (
+            dataset.withColumn(result, F.when(is_usable(source, width), source))
+            .withColumn(result, nearest_center(StoredVectors(width, result), centers))
+            .withColumns(found)
+        )

@@ -1,25 +1,32 @@
 """Jobs that cluster images by their gray pixels or by their convolution features."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.functions.images import has_shape
 from pixelmill.functions.labels import indicators, marked_positions, positions_line
-from pixelmill.functions.vectors import dense_vector
+from pixelmill.functions.vectors import declared_non_null, dense_vector
 from pixelmill.layout import STANDARD_SHAPE, ImageShape
-from pixelmill.operators.centers import assign, center_table, predicted_cluster
+from pixelmill.operators.centers import (
+    assign,
+    center_table,
+    features_and_prediction,
+    predicted_cluster,
+)
 from pixelmill.operators.cluster_metrics import cluster_summary, label_recovery
 from pixelmill.operators.convolution import FilterBank, PooledResponses
 from pixelmill.operators.featurizers import GrayPixels, StoredVectors, feature_vectors
 from pixelmill.operators.intake import IntakeCounts, take_in
 from pixelmill.operators.kmeans import DEFAULT_CLUSTERS, fit_kmeans, refine_centers
 from pixelmill.operators.ranking import top_per_group
-from pixelmill.plans.inputs import delivered_images
-from pixelmill.runtime import cache_scope, materialize, new_run_folder
+from pixelmill.operators.stages import GrayVectors, KMeansModel
+from pixelmill.plans.inputs import delivered_images, image_rows
+from pixelmill.runtime import cache_scope, materialize, new_run_folder, shared_folder
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.json_lines import export_json
 from pixelmill.sources.parameters import CENTER_SETS, FILTER_BANKS
@@ -53,7 +60,8 @@ def cluster_images(
 
     `output` must not exist yet. It receives `quarantine`, the bad records, and three folders of
     JSON lines: `labels`, each image's 1-based label; `centers`; and `assignments`, each image's
-    key, label, feature vector and cluster.
+    key, label, feature vector and cluster. If there are images, `model` is saved for
+    `assign_images`.
     """
     Folders(spark, output).require_new(output)
     pixels = GrayPixels(shape)
@@ -69,16 +77,46 @@ def cluster_images(
         logger.info("Cluster centers:\n%s", centers)
         export_json(spark.createDataFrame(center_table(centers)).coalesce(1), f"{output}/centers")
 
-        table = images.select(
-            *RECORD_KEY,
-            "label",
-            dense_vector(feature_vectors(pixels)).alias("features"),
-            predicted_cluster(pixels, centers),
-        )
+        if len(centers):
+            save_cluster_model(centers, f"{output}/model", shape)
+        table = assignment_table(images, pixels, centers)
         assignments = export_json(table, f"{output}/assignments")
     return ClusteringRun(centers, assignments, counts, first_image)
 
 
+def assignment_table(images: DataFrame, pixels: GrayPixels, centers: np.ndarray) -> DataFrame:
+    """Each image's key, label, non-null feature vector and cluster."""
+    assigned = images.withColumn("assigned", features_and_prediction(pixels, centers))
+    vector = declared_non_null(dense_vector(F.col("assigned.features"))).alias("features")
+    return assigned.select(*RECORD_KEY, "label", vector, "assigned.prediction")
+
+
+def save_cluster_model(
+    centers: np.ndarray, folder: str, shape: ImageShape = STANDARD_SHAPE
+) -> None:
+    """Save centers of gray pixels to a new folder as one Spark ML model."""
+    PipelineModel([GrayVectors(shape=astuple(shape)), KMeansModel(centers=centers)]).save(folder)
+
+
+def assign_images(images: DataFrame, model_folder: str) -> DataFrame:
+    """Each image's cluster under a saved model, and its distance from that center.
+
+    Both are null for images that are not of the shape the model was fitted to.
+    """
+    assigned = PipelineModel.load(model_folder).transform(images)
+    return assigned.select("image_id", "prediction", "distance")
+
+
+def saved_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the stored centers on the delivered images, save them, and assign the image table."""
+    model_folder = f"{new_run_folder(spark, 'saved_cluster_assignments')}/model"
+    start = CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS)
+    with cache_scope() as caches:
+        images = caches.keep(delivered_images(spark, data_dir).select("image"))
+        save_cluster_model(refine_centers(images, GrayPixels(), start), model_folder)
+    return assign_images(image_rows(spark, data_dir), model_folder)
+
+
 def pixel_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the delivered images by their gray pixels, and read the exported assignments back."""
     output = new_run_folder(spark, "pixel_clustering")
@@ -96,6 +134,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS
 
 def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well clusters of gray pixels, found without labels, recover the classes."""
+    shared_folder(spark)
     pixels, start = GrayPixels(), CENTER_SETS.load(spark, data_dir, PIXEL_CENTERS)
     with cache_scope() as caches:
         images = caches.keep(delivered_images(spark, data_dir).select("label", "image"))
@@ -105,6 +144,7 @@ def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conv_feature_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the delivered images by their pooled convolution features, in single precision."""
+    shared_folder(spark)
     bank = FilterBank(FILTER_BANKS.load(spark, data_dir, "base"))
     featurizer = PooledResponses(bank, dtype=np.float32)
     vectors = StoredVectors(featurizer.width)

@@ -1,25 +1,33 @@
 """The end-to-end programs on binary files, through their functions and the command line."""
 
 import json
+import logging
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from pixelmill import runtime
 from pixelmill.cli import main
+from pixelmill.jobs import all_jobs
 from pixelmill.operators.intake import IntakeCounts
 from pixelmill.plans import experiments
 from pixelmill.plans.classifiers import train_conv_classifier, train_pixel_classifier
 from pixelmill.plans.evaluation import estimate_errors
+from pixelmill.plans.files import export_images
 from pixelmill.plans.inputs import stored_models
+from pixelmill.plans.labels import label_indicators
 from pixelmill.plans.patches import zca_fit_approx
 from pixelmill.runtime import NamedCaches
-from pixelmill.sources.records import read_deliveries
 from pixelmill.sources.tables import read_table, table_path
 from tests.support import made_up
-from tests.support.brute_force import BruteForce
+from tests.support.brute_force import BruteForce, costs, gray
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.executions import watch
 
 
 @pytest.fixture
@@ -38,44 +46,62 @@ def test_pixel_classifier_learns_and_keeps_its_images_on_request(spark, train_an
     assert run.counts == IntakeCounts(n_images=80, n_train=60, n_bad_labels=1, n_incomplete=1)
     set_aside = spark.read.parquet(str(tmp_path / "out/quarantine")).select("record_no", "reason")
     assert sorted(set_aside.collect()) == [(60, "bad_label"), (61, "incomplete")]
-    assert (spark.table("train_images").count(), spark.table("test_images").count()) == (60, 20)
+    assert (caches.table("train_images").count(), caches.table("test_images").count()) == (60, 20)
     caches.release()
-    assert not spark.catalog.tableExists("train_images")
+    assert not spark.catalog.tableExists(f"{caches.prefix}train_images")
+
+
+def test_a_run_leaves_the_callers_own_views_alone(spark, train_and_test, tmp_path):
+    spark.range(3).createTempView("train_images")
+    train_pixel_classifier(spark, *train_and_test, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        NamedCaches(prefix="").name(spark.range(1), "train_images")
+    assert spark.table("train_images").count() == 3
+    spark.catalog.dropTempView("train_images")
 
 
 def test_conv_classifier_keeps_its_sample_under_names(spark, train_and_test, tmp_path):
-    caches, output = NamedCaches(), str(tmp_path / "out")
+    caches, output = NamedCaches(prefix="mine_"), str(tmp_path / "out")
     run = train_conv_classifier(spark, train_and_test[0], None, output, caches=caches)
     assert run.model.weights.shape == (1601, 10)
     for name in ("train_images", "train_features", "train_targets"):
-        assert spark.table(name).count() == run.counts.n_train == run.errors.first().n
+        assert spark.table(f"mine_{name}").count() == run.counts.n_train == run.errors.first().n
     caches.release()
 
 
-def test_a_folder_of_files_trains_like_the_table_it_came_from(spark, awkward_dir, tmp_path):
-    table, folder = table_path(awkward_dir, "image_files"), str(tmp_path / "*.bin")
-    for file in read_deliveries(spark, table, "train").collect():
-        (tmp_path / f"delivery_{file.file_id}.bin").write_bytes(file.file_bytes or b"")
+def test_a_folder_of_files_trains_like_a_table_of_them(spark, awkward_dir, tmp_path):
+    deliveries, folder = read_table(spark, awkward_dir, "image_files"), str(tmp_path / "*.bin")
+    for file in deliveries.filter("split = 'train'").collect():
+        (tmp_path / f"{file.file_id}.bin").write_bytes(file.file_bytes or b"")
+    # The sample is drawn by id, so the table gets the ids that follow from the files' addresses.
+    address, table = F.format_string(f"file:{tmp_path}/%d.bin", "file_id"), f"{tmp_path}/t.parquet"
+    deliveries.withColumn("file_id", F.xxhash64(address)).write.parquet(table)
     settings = dict(n_filters=4, penalty=0.5, fraction=0.5, seed=7)
     from_table = train_conv_classifier(spark, table, table, str(tmp_path / "a"), **settings)
     from_files = train_conv_classifier(spark, folder, table, str(tmp_path / "b"), **settings)
     assert from_files.model.weights.shape == (33, 10)
     assert from_files.counts == from_table.counts
     assert_same_rows(from_files.errors, rows_of(from_table.errors))
-    assert not spark.catalog.tableExists("train_features")
+    assert not spark.catalog.listTables(pattern="*train_features")
 
 
-def test_commands_train_save_and_predict(spark, train_and_test, awkward_dir, tmp_path, capsys):
+@pytest.mark.parametrize("option", ["--seed=0", "--whiten"])
+def test_commands_train_save_and_predict(
+    spark, train_and_test, awkward_dir, tmp_path, capsys, option
+):
     model, output = str(tmp_path / "model"), str(tmp_path / "predictions")
     main(["pixel-classifier", *train_and_test])
-    main(["conv-classifier", *train_and_test, "--filters", "3", "--fraction", "1", "--save", model])
+    options = ["--filters=3", "--fraction=1", option]
+    main(["conv-classifier", *train_and_test, *options, "--save", model])
     assert capsys.readouterr().out.count("n_wrong") == 2
     main(["predict", model, table_path(awkward_dir, "labeled_images"), output])
     predictions = spark.read.parquet(output)
     assert (predictions.count(), predictions.dropna().count()) == (47, 29)
+    featurizer, _ = PipelineModel.load(model).stages
+    assert featurizer.isSet("whiteningMatrix") == (option == "--whiten")
 
 
-def test_cluster_command_exports_json_to_a_new_folder_only(spark, train_and_test, tmp_path):
+def test_cluster_command_exports_json_and_a_model(spark, train_and_test, awkward_dir, tmp_path):
     command = ["cluster", train_and_test[0], str(tmp_path / "out"), "-k", "4"]
     main(command)
 
@@ -92,6 +118,62 @@ def test_cluster_command_exports_json_to_a_new_folder_only(spark, train_and_test
     with pytest.raises(FileExistsError):
         main(command)
 
+    images, assigned = table_path(awkward_dir, "labeled_images"), str(tmp_path / "assigned")
+    main(["assign", str(tmp_path / "out/model"), images, assigned])
+    found = spark.read.parquet(assigned).dropna().orderBy("image_id").collect()
+    nearest = costs(gray(BruteForce(awkward_dir).images.values), centers).argmin(axis=1)
+    assert [row.prediction for row in found] == nearest.tolist()
+
+
+def test_exported_files_hold_the_images_and_feed_the_programs(spark, tmp_path):
+    pictures = [made_up.picture(i, i) for i in range(6)]
+    rows = [dict(split="train", label=i, image=made_up.image(p)) for i, p in enumerate(pictures)]
+    rows[5]["split"] = "test"
+    # Made-up rows that no record can hold.
+    unfit = [dict(image=made_up.image(pictures[0] + change)) for change in (0.5, 256, -256)]
+    unfit += [dict(label=10), dict(label=None), dict(split="Train"), dict(image=None)]
+    rows += [rows[0] | change for change in unfit]
+    images = spark.createDataFrame(made_up.table("labeled_images", rows))
+    folder = tmp_path / "files"
+    assert export_images(images, str(folder)) == len(unfit)
+    (file,) = (folder / "test").iterdir()
+    assert file.read_bytes() == made_up.record(5, pictures[5])
+    run = train_pixel_classifier(spark, f"{folder}/train", f"{folder}/test", str(tmp_path / "out"))
+    assert run.counts == IntakeCounts(n_images=6, n_train=5, n_bad_labels=0, n_incomplete=0)
+    with pytest.raises(FileExistsError):
+        export_images(images, str(folder))
+    export_images(images.filter("split = 'train'"), str(folder), overwrite=True)
+    assert not list((folder / "test").iterdir())
+
+
+def test_labels_outside_the_classes_are_reported(spark, awkward_dir, caplog):
+    labels = [row["label"] for row in BruteForce(awkward_dir).table("labeled_images")]
+    n_outside = sum(label not in (None, *range(10)) for label in labels)
+    label_indicators(spark, awkward_dir)
+    message = f"{n_outside} labels lie outside the classes"
+    assert ("pixelmill.plans.labels", logging.WARNING, message) in caplog.record_tuples
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(name for name, job in all_jobs().items() if job.__module__ == experiments.__name__),
+        "cluster_accuracy",
+        "conv_feature_clustering",
+        "cluster_holdout_error",
+        "saved_model_predictions",
+        "saved_cluster_assignments",
+        "patch_vocabulary",
+    ],
+)
+def test_a_missing_shared_folder_fails_before_any_pass(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(runtime, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
+    monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    with watch(spark) as executions, pytest.raises(RuntimeError, match="all executors share"):
+        all_jobs()[job](spark, awkward_dir)
+    assert executions.n_reading("(file_bytes|features|pixels)") == 0
+
 
 def test_scan_command_numbers_whole_records_by_path(spark, train_and_test, tmp_path):
     main(["scan", str(tmp_path / "*.bin"), str(tmp_path / "images")])

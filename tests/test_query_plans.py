@@ -2,12 +2,16 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from pixelmill import runtime
 from pixelmill.jobs import all_jobs
-from pixelmill.operators.pairing import rejected_labels, valid_labels
-from pixelmill.streaming.pairing import additions
+from pixelmill.operators.featurizers import GrayPixels
+from pixelmill.plans.image_clusters import assignment_table
+from pixelmill.plans.inputs import delivered_images
+from pixelmill.sources.tables import table_path
+from tests.support.executions import steps, watch
 
 JOBS = all_jobs()
 IN_THE_JVM = ["grayscale", "symmetric_rectify", "max_pool", "image_file_audit", "down_sample"]
@@ -37,10 +41,6 @@ def plan_of(spark, awkward_dir, capsys, monkeypatch):
     return explain
 
 
-def steps(plan: str, name: str) -> list[str]:
-    return [step for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {name}", step)]
-
-
 @pytest.mark.parametrize("job", IN_THE_JVM + ROW_BY_ROW)
 def test_featurizing_and_scoring_do_not_shuffle(plan_of, job):
     plan = plan_of(job)
@@ -83,28 +83,53 @@ def test_records_are_shuffled_only_while_one_file_could_dominate(spark, capsys):
         assert ("Exchange" in capsys.readouterr().out) == shuffled
 
 
-def test_a_much_labeled_row_is_split_among_tasks(spark, session_settings, capsys):
+def test_assignments_convert_each_image_once_into_a_non_null_vector(spark, awkward_dir, capsys):
+    table = assignment_table(delivered_images(spark, awkward_dir), GrayPixels(), np.eye(2, 1024))
+    table.explain("formatted")
+    (evaluation,) = steps(capsys.readouterr().out, "ArrowEvalPython")
+    assert evaluation.count("evaluate(") == 1
+    assert not table.schema["features"].nullable
+
+
+def test_test_images_are_scored_without_caching_their_features(spark, awkward_dir, monkeypatch):
+    cached_splits, keep = [], runtime.NamedCaches.keep
+
+    def note_and_keep(caches, rows, name=None):
+        if "features" in rows.columns:
+            cached_splits.extend(rows.select("split").distinct().collect())
+        return keep(caches, rows, name)
+
+    monkeypatch.setattr(runtime.NamedCaches, "keep", note_and_keep)
+    JOBS["conv_holdout_error"](spark, awkward_dir)
+    assert cached_splits == [("train",)]
+
+
+def test_counting_cuts_out_no_records(plan_of):
+    assert "3073)" not in re.sub(r"(div|>=) (cast\()?3073|Some\(3073\)", "", plan_of("image_count"))
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"), [("label_upsert", 2000), ("stream_label_pairing", 20_000)]
+)
+def test_a_much_labeled_row_is_split_among_tasks(spark, session_settings, tmp_path, job, n_rows):
     session_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
         }
     )
-    ids, now = spark.range(20_000, numPartitions=8), "timestamp_seconds(0)"
-    rows = ids.selectExpr("0 day", "id row_id", f"{now} captured_at", "array(1F) features")
-    feed = ids.selectExpr(
-        "if(id % 10 = 0, id, 7) row_id",
+    times = [f"timestamp_seconds(0) {name}" for name in ("captured_at", "labeled_at", "arrived_at")]
+    rows = spark.range(2000).selectExpr("id row_id", "array_repeat(1F, 64) features", *times)
+    feed = spark.range(20_000).selectExpr(
+        "if(id % 10 = 0, id div 10, 7) row_id",
         "id label_id",
-        f"{now} labeled_at",
         "array_prepend(array_repeat(0F, 9), 1F) indicators",
+        *times,
     )
-    labels = valid_labels(feed).selectExpr("0 day", "*")
-    arrivals = rows.filter("row_id > 99").unionByName(labels, allowMissingColumns=True)
-    added = additions(arrivals, rows.filter("row_id <= 99"), labels.filter("label_id < 50"))
-    unmatched = rejected_labels(feed, rows.filter("row_id != 10"))
-    for result, n_rows in [(unmatched, 1), (added["pairs"], 19_950)]:
-        assert len(result.collect()) == n_rows
-        result.explain()
-        assert "skew=true" in capsys.readouterr().out
+    rows.write.parquet(table_path(tmp_path, "training_rows"))
+    feed.write.parquet(table_path(tmp_path, "label_feed"))
+    with watch(spark) as executions:
+        assert len(JOBS[job](spark, str(tmp_path)).dropna().collect()) == n_rows
+    assert 0 < executions.most_rows_in_a_task() < 18_000 / 3

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from pixelmill.operators import stages
 from tests.support import made_up
+from tests.support.brute_force import costs
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -72,3 +73,17 @@ def test_a_fitted_chain_learns_and_survives_saving(spark, tmp_path):
     expected = Pipeline(stages=pixels + at_once).fit(train).transform(held_out)
     columns = ("image_id", "scores")
     assert_same_rows(scored.select(*columns), rows_of(expected.select(*columns)))
+
+
+def test_a_cluster_model_survives_saving_and_assigns_new_images(spark, tmp_path):
+    pictures = [made_up.image(made_up.picture(i % 3, i)) for i in range(36)]
+    images = image_table(spark, [*pictures, None])
+    chain = [stages.GrayVectors(), stages.KMeans(width=1024, k=3)]
+    Pipeline(stages=chain).fit(images.filter("image_id >= 6")).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    *assigned, missing = model.transform(images).orderBy("image_id").collect()
+    centers = np.array(model.stages[1].getOrDefault("centers"))
+    squared = costs(np.array([row.features for row in assigned]), centers)
+    assert [row.prediction for row in assigned] == squared.argmin(axis=1).tolist()
+    assert [row.distance for row in assigned] == pytest.approx(np.sqrt(squared.min(axis=1)))
+    assert (missing.prediction, missing.distance) == (None, None)

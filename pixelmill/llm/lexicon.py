@@ -1,10 +1,10 @@
-"""A weighted lexicon, matched by Aho-Corasick in text that is folded to undo disguised spellings."""
+"""A weighted lexicon, matched by Aho-Corasick in text that is folded to undo disguises."""
 
 import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -43,45 +43,51 @@ STOP = "."
 # Hits are counted per 100 words, of a text taken to be this many words longer.
 EXTRA_WORDS = 100
 
+_LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _STAND_INS = re.compile(r"[0-9@$!][^ ]*")
 
 
-class _CharacterFolding(dict):
-    """A table for `str.translate` that fills itself as characters turn up."""
+class _Translation(dict):
+    """A table for `str.translate` that fills itself from a function as characters turn up."""
 
-    def __init__(self):
+    def __init__(self, function: Callable[[str], str]):
         super().__init__()
-        self._latin = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
+        self._function = function
 
     def __missing__(self, code: int) -> str:
-        parts = self._latin.get(chr(code)) or unicodedata.normalize("NFKD", chr(code))
-        self[code] = "".join(map(self._fold, parts))
+        self[code] = self._function(chr(code))
         return self[code]
 
-    def _fold(self, character: str) -> str:
-        category = unicodedata.category(character)
-        if category in ("Mn", "Me", "Cf"):
-            return ""
-        if character in ".?;\n":
-            return f" {STOP} "
-        if category[0] in "LNM" or character in "@$!":
-            lower = character.casefold()
-            return self._latin.get(character) or self._latin.get(lower, lower)
-        return " "
+
+def _fold(character: str) -> str:
+    category, lower = unicodedata.category(character), character.lower()[0]
+    if category in ("Mn", "Me", "Cf"):
+        return ""
+    if character in ".?;\n":
+        return STOP
+    if category[0] in "LNM" or character in "@$!":
+        return _LATIN.get(character) or _LATIN.get(lower, lower)
+    return " "
+
+
+def _without_accent(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return _LATIN.get(base, base) if all(map(unicodedata.combining, marks)) else character
 
 
 class Folder:
     """Turns text into plain lower-case words, whatever was done to hide them."""
 
     def __init__(self):
-        self._characters = _CharacterFolding()
+        self._characters = _Translation(_fold)
 
     def words(self, text: str) -> list[str]:
-        """Fold accents, widths and homoglyphs, drop invisible characters, and read `1d10t` aloud.
+        """Fold widths and homoglyphs, drop invisible characters, and read `1d10t` aloud.
 
         Numbers stay numbers, and signs at the end of a word are punctuation.
         """
-        return _STAND_INS.sub(self._spell_out, text.translate(self._characters)).split()
+        folded = unicodedata.normalize("NFKC", text).translate(self._characters)
+        return _STAND_INS.sub(self._spell_out, folded.replace(STOP, f" {STOP} ")).split()
 
     @staticmethod
     def _spell_out(match: re.Match) -> str:
@@ -96,8 +102,9 @@ class Folder:
 class Lexicon:
     """Terms with their weights, phrases that excuse the terms inside them, and a bias.
 
-    A term is a word or phrase, and with a closing `*` also any longer word. The score of a text is
-    the logistic function of the bias plus its weighted hits per 100 words.
+    A term is a word or phrase, and with a closing `*` also any longer word. A term without accents
+    also matches with accents added, while one that has them needs them. The score of a text is the
+    logistic function of the bias plus its weighted hits per 100 words.
     """
 
     weights: Mapping[str, float]
@@ -111,6 +118,7 @@ class Matcher:
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
         self._folder = Folder()
+        self._accents = _Translation(_without_accent)
         self._automaton = ahocorasick.Automaton()
         terms = [(term, term) for term in lexicon.weights]
         for phrase, term in [(phrase, None) for phrase in lexicon.exceptions] + terms:
@@ -130,10 +138,12 @@ class Matcher:
         if not len(self._automaton):
             return {}
         words = self._folder.words(text)
-        found = [
+        line = self._line(words)
+        found = {
             (end + 1 - length, closed - end, term is not None, term or "")
-            for end, (term, length, closed) in self._automaton.iter(self._line(words))
-        ]
+            for spelling in {line, line.translate(self._accents)}
+            for end, (term, length, closed) in self._automaton.iter(spelling)
+        }
         hits, excused_until = Counter(), -1
         for _, negated_end, is_term, term in sorted(found):
             if not is_term:

@@ -1,8 +1,8 @@
 """A quality classifier learned from trusted documents and unlabelled text, without bad examples.
 
-It minimises the non-negative positive-unlabelled risk (Kiryo et al., NeurIPS 2017). The share of good
-documents in the crawl is estimated by best-bin estimation, in turns with the fit (Garg et al., NeurIPS
-2021). Features describe the form of a text, so one model serves many languages.
+It minimises the non-negative positive-unlabelled risk (Kiryo et al., NeurIPS 2017). The share of
+good documents in the crawl is estimated by best-bin estimation, in turns with the fit (Garg et al.,
+NeurIPS 2021). Features describe the form of a text, so one model serves many languages.
 """
 
 import logging
@@ -31,13 +31,16 @@ CHARACTER_CLASSES = {
 WORD_FEATURES = ("short_words", "long_words", "doubled_words", "top_word", "repeated_phrases")
 FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
 
-# A text of n words keeps n / (n + STEADY_WORDS) of its deviations, as shares of few words are noise.
+# Shares of few words are noisy, so a text of n words keeps n / (n + STEADY_WORDS) of a deviation.
 STEADY_WORDS = 40
+# Shares within this many deviations of the median trusted text are unremarkable.
+USUAL_RANGE = 2
 FIRST_PRIOR = 0.5
 TURNS = 3
 STEPS = 300
 STEP_SIZE = 0.05
-WEIGHT_DECAY = 1e-4
+# Divided by the number of trusted texts, since few of them are easily overfitted.
+WEIGHT_DECAY = 0.05
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -92,7 +95,7 @@ def _deviations(features: np.ndarray, center: np.ndarray, spread: np.ndarray) ->
     """A constant, then how far each share lies above, and below, the range of trusted texts."""
     n_words, shares = features[:, :1], features[:, 1:]
     scaled = (shares - center) / spread * n_words / (n_words + STEADY_WORDS)
-    beyond = np.maximum(np.hstack([scaled, -scaled]) - 1, 0)
+    beyond = np.maximum(np.hstack([scaled, -scaled]) - USUAL_RANGE, 0)
     return np.hstack([np.ones_like(n_words), np.log1p(beyond)])
 
 
@@ -126,6 +129,7 @@ def minimise_risk(
     The risk on bad texts is estimated as that on unlabelled ones less the good ones' share of it.
     When that falls below zero the model is overfitting, and the step raises it instead.
     """
+    decay = WEIGHT_DECAY / len(positive)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         on_positive, on_unlabelled = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
@@ -135,7 +139,7 @@ def minimise_risk(
         if on_unlabelled.mean() < prior * on_positive.mean():
             gradient = -negative_slope
         else:
-            gradient = negative_slope - prior * positive_slope + WEIGHT_DECAY * weights
+            gradient = negative_slope - prior * positive_slope + decay * weights
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-8
@@ -206,7 +210,8 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add a column from 0 to 1 that is higher for better text, computed from the whole text alone.
 
-    Null and empty texts, and others without a word, score 0. Every row is scored, without a shuffle.
+    Null and empty texts, and others without a word, score 0. Every row is scored, without a
+    shuffle.
     """
     return docs.withColumn(name, map_texts(lambda: model.score, "double"))
 

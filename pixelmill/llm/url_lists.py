@@ -1,7 +1,7 @@
 """Judge each capture of a URL by the block and allow lists as they stood when it was fetched.
 
-Lists change by dated entries, which take effect at the start of their UTC day. A pattern therefore has
-at most one change a day on a list, so its history is small however many entries name it.
+Lists change by dated entries, which take effect at the start of their UTC day. A pattern therefore
+has at most one change a day on a list, so its history is small however many entries name it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import bind, tabulate
 from pixelmill.functions.times import utc_date
-from pixelmill.llm.skew import look_up
+from pixelmill.operators.skew import look_up
 from pixelmill.runtime import materialize
 
 # Scheme and user, which are skipped; then host; then the port, also skipped; then path.
-_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+_URL = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#]*)"
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
     """The labels of a URL's host and the decoded segments of its path, in lower case."""
-    host, path = (F.regexp_extract(F.lower(url), _URL, group) for group in (1, 2))
+    plain = F.lower(F.btrim(url, F.lit(" \t\r\n")))
+    host, path = (F.regexp_extract(plain, _URL, group) for group in (1, 2))
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     segments = F.split(F.lower(F.coalesce(decoded, path)), "/")
     return F.array_remove(F.split(host, r"\."), ""), F.array_remove(segments, "")
@@ -31,10 +32,10 @@ def _pattern(labels: Column, segments: Column) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries into list_name, pattern, action, valid_from and valid_to (exclusive).
 
-    An entry has list_name, pattern, action (`block`, `allow` or `remove`), the date listed_on and the
-    date expires_on, null for never. A pattern is a domain, which covers its subdomains, with an
-    optional path, which covers everything below it. An entry holds until it expires or the next
-    one for its list and pattern takes over; valid_to is null while it stands.
+    An entry has list_name, pattern, action (`block`, `allow` or `remove`), the date listed_on and
+    the date expires_on, null for never. A pattern is a domain, which covers its subdomains, with an
+    optional path, which covers everything below it. An entry holds until it expires or the next one
+    for its list and pattern takes over; valid_to is null while it stands.
 
     Of one day's entries, block beats allow beats remove, and then the latest expiry wins. Entries
     with a null list or date, no host or another action are ignored, and repeats change nothing.
@@ -59,7 +60,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.filter("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 
-def judge_captures(captures: DataFrame, intervals: DataFrame, id_column: str = "page_id") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, intervals: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
     """Add `blocked`, and `listing`: the interval that decides it, or null if none applies.
 
     Captures have a url and the timestamp fetched_at. Of the intervals that cover both, the one with
@@ -84,8 +87,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, id_column: str = "
 
 def _listings(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """The deciding interval of each visit that has one: an as-of join on every covering pattern."""
-    labels, segments = _parts(F.col("pattern"))
-    depths = intervals.agg(F.max(F.size(labels)), F.max(F.size(segments))).first()
+    n_labels = F.regexp_count(F.substring_index("pattern", "/", 1), F.lit(r"\.")) + 1
+    n_segments = F.regexp_count("pattern", F.lit("/"))
+    depths = intervals.agg(F.max(n_labels), F.max(n_segments)).first()
     covering = _covering_patterns(F.col("visit.url"), *(depth or 0 for depth in depths))
     probes = visits.select("visit", F.explode(covering).alias("pattern"))
 
@@ -97,7 +101,7 @@ def _listings(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     active = as_of.filter(span.isNotNull() & F.coalesce(day < span["valid_to"], F.lit(True)))
 
     listing = F.struct("list_name", "pattern", "span.action", "span.valid_from", "span.valid_to")
-    order = (-F.size(labels), -F.size(segments), span["action"] != "block")
+    order = (-n_labels, -n_segments, span["action"] != "block")
     deciding = F.min(F.struct(*order, listing.alias("listing")))["listing"]
     return active.groupBy("visit").agg(deciding.alias("listing"))
 

@@ -1,8 +1,8 @@
 """An inverted index searched by block-max WAND (Ding and Suel, SIGIR 2011), many queries at a time.
 
-Blocks are fixed ranges of entry numbers, the same for all terms (Dimopoulos et al., SIGIR 2013). The
-block maxima of a query's terms rule out most blocks without touching a posting, and WAND pivoting
-runs in the rest. All queries of a batch take each step together, as array operations.
+Blocks are fixed ranges of entry numbers, the same for all terms (Dimopoulos et al., SIGIR 2013).
+The block maxima of a query's terms rule out most blocks without touching a posting, and WAND
+pivoting runs in the rest. All queries of a batch take each step together, as array operations.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Postings of (term, entry, impact). An entry scores the sum of its impacts for a query's terms."""
+    """Postings of (term, entry, impact). An entry scores its summed impacts of a query's terms."""
 
     def __init__(
         self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 8
@@ -53,7 +53,8 @@ class BlockMaxIndex:
     def search(self, query_no: np.ndarray, term_no: np.ndarray, threshold: float) -> Hits:
         """Query, entry and score of every pair that reaches a positive threshold.
 
-        The queries are given as pairs of their number and a term's, in any order. Repeats count once.
+        The queries are given as pairs of their number and a term's, in any order. Repeats count
+        once.
         """
         pairs = np.sort((query_no << 32) | term_no)
         pairs = pairs[_run_starts(pairs)]
@@ -101,7 +102,8 @@ class BlockMaxIndex:
             behind = np.flatnonzero((entry < pivot) & (pivot != no_pivot))
             target = self._posting_key[cursor[behind]] + (pivot - entry)[behind]
             cursor[behind] = np.searchsorted(self._posting_key, target)
-            at_pivot = (cursor < self._run_end[run]) & (self._entry.take(cursor, mode="clip") == pivot)
+            entry = self._entry.take(cursor, mode="clip")
+            at_pivot = (cursor < self._run_end[run]) & (entry == pivot)
             scores = np.bincount(group[at_pivot], self._impact[cursor[at_pivot]], len(first))
             found = scores >= threshold
             yield visit[first][found], pivots[found], scores[found]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.skew import with_group_totals
+from pixelmill.operators.skew import with_group_totals
 from pixelmill.runtime import materialize
 
 

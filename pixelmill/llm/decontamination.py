@@ -1,8 +1,8 @@
 """Find test items of a benchmark in training documents.
 
 Items are indexed with BM25 weights. Every passage of every document is a query, and block-max WAND
-retrieves all items that score above a threshold. A retrieved item counts as leaked only if enough of
-its question or answer is really there, word for word.
+retrieves all items that score above a threshold. A retrieved item counts as leaked only if enough
+of its question or answer is really there, word for word.
 """
 
 import math
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pixelmill.functions.arrays import int_div
 from pixelmill.llm.block_max_wand import BlockMaxIndex
 from pixelmill.llm.corpus import text_or_empty
-from pixelmill.llm.skew import with_group_totals
 from pixelmill.llm.words import Words, map_texts, ngram_hashes, offsets_of
 from pixelmill.operators.ranking import with_running_total
+from pixelmill.operators.skew import with_group_totals
 from pixelmill.runtime import materialize
 
 BM25_K1 = 1.2
@@ -27,7 +27,7 @@ BM25_B = 0.75
 
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAKS = "array<struct<item_id: bigint, {}>>".format(", ".join(f"{m}: double" for m in _MEASURES))
-_ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())}))
+_ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64()} | dict.fromkeys(_MEASURES, pa.float64())))
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class LeakSettings:
     found near the retrieving passages. Parts that reach `min_overlap` count, and must have
     `min_words` such words between them, since anything shorter turns up by chance.
 
-    The index travels with the tasks in shards of `shard_words` words and one more item at most. Each
-    further shard costs one more pass over the documents.
+    The index travels with the tasks in shards of `shard_words` words and one more item at most.
+    Each further shard costs one more pass over the documents.
     """
 
     stride: int = 64
@@ -209,7 +209,7 @@ class _LeakFinder:
 
 
 def _words_found(part: np.ndarray, text: np.ndarray, ngram: int) -> int:
-    """How many words of `part` lie in an n-gram that the text has too. A shorter part is one n-gram."""
+    """How many words of `part` lie in an n-gram that the text has. A shorter part is one n-gram."""
     size = min(ngram, len(part))
     shared = np.isin(ngram_hashes(part, size), ngram_hashes(text, size))
     return int(np.count_nonzero(np.convolve(shared, np.ones(size))))

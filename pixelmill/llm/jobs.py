@@ -31,7 +31,7 @@ def _verdict(score: Column, holdout: tuple[int, int]) -> list[Column]:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and toxic terms, by a lexicon that never saw the held-out labels."""
+    """Every document's toxicity and toxic terms, by a lexicon that saw no held-out label."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").filter(~in_fold(*TOXICITY_HOLDOUT))
     lexicon = fit_lexicon(docs, labels.select("doc_id", F.col("toxic").alias("label")))
@@ -102,5 +102,34 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what stays."""
-    cleaned = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
+    return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept_sha256)
+
+
+# What `repeated_line_report` returns, in DuckDB SQL over a view named documents.
+REPEATED_LINE_REPORT_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
+    FROM documents
+), lines AS MATERIALIZED (
+    SELECT *, translate(
+        regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM (
+        SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+        FROM split)
+), repeated AS (
+    SELECT line_key, max(doc_id) AS last_id
+    FROM lines WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, last_id IS NOT NULL AND doc_id IS DISTINCT FROM last_id AS dropped
+    FROM lines LEFT JOIN repeated USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""

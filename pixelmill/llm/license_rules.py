@@ -1,9 +1,9 @@
 """Signature rules for licenses, in order of precedence.
 
 Patterns see a text as lower-case words between single spaces, so `Apache-2.0` reads `apache 2 0`.
-Each line of a table below has a label, the words joined by `+` that a text must hold for the rule to
-be tried, and the pattern. `license` in a pattern also matches `licence`. The label `-` marks a denial,
-which only suppresses what it overlaps.
+Each line of a table below has a label, the words joined by `+` that a text must hold for the rule
+to be tried, and the pattern. `license` in a pattern also matches `licence`. The label `-` marks a
+denial, which only suppresses what it overlaps.
 """
 
 import re

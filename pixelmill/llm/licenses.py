@@ -1,8 +1,9 @@
 """Find license statements by ordered signature rules, with built-in functions only and no shuffle.
 
-A rule's pattern is tried only on texts that hold its keywords. Where detections overlap, the strongest
-suppresses the others: that of higher priority, then the longer, which is the one that contains the
-other if either does, then that of the earlier rule. Work grows linearly with the length of a text.
+A rule's pattern is tried only on texts that hold its keywords. Where detections overlap, the
+strongest suppresses the others: that of higher priority, then the longer, which is the one that
+contains the other if either does, then that of the earlier rule. Work grows linearly with the
+length of a text.
 """
 
 import json
@@ -28,10 +29,10 @@ _RULES_TYPE = (
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `license`, a struct of n_words, detections, labels and score for the whole text.
 
-    A detection has first_word and n_words, counted in words from 0, and its rule_no, label, priority
-    and whether it is suppressed. `labels` are the distinct ones that are not, sorted, and `score` is
-    their best priority as a share of 100. A text without any, such as a null or empty one, has empty
-    lists and score 0. Every row is scanned on its own.
+    A detection has first_word and n_words, counted in words from 0, and its rule_no, label,
+    priority and whether it is suppressed. `labels` are the distinct ones that are not, sorted, and
+    `score` is their best priority as a share of 100. A text without any, such as a null or empty
+    one, has empty lists and score 0. Every row is scanned on its own.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"between 1 and {MAX_RULES} rules are needed, not {len(rules)}")
@@ -68,10 +69,11 @@ def _gated(rules: Sequence[Rule], words: Column) -> Column:
 
 
 def _detections(line: Column, rule: Column) -> Column:
-    """One rule's matches in order. Each is put in brackets, which no word holds, to find its place."""
+    """One rule's matches in order. Brackets, which no word holds, mark their places."""
 
     def places(words: Column, bracket: str) -> Column:
-        return F.array_compact(F.transform(words, lambda word, i: F.when(word.contains(bracket), i)))
+        numbered = F.transform(words, lambda word, place: F.when(word.contains(bracket), place))
+        return F.array_compact(numbered)
 
     def detection(first: Column, last: Column) -> Column:
         n_words = last - first + 1
@@ -104,7 +106,9 @@ def _resolve(by_rule: Column, n_words: Column) -> Column:
     strongest = F.aggregate(
         by_rule,
         F.array_repeat(F.lit(0).cast("bigint"), F.when(F.size(by_rule) > 0, n_words).otherwise(0)),
-        lambda best, found: F.zip_with(best, _strength_by_word(found), lambda a, b: F.greatest(a, b)),
+        lambda best, found: F.zip_with(
+            best, _strength_by_word(found), lambda one, other: F.greatest(one, other)
+        ),
     )
 
     def judge_all(best: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Remove lines that many documents share, such as menus and footers, with built-in functions only."""
+"""Remove lines that many documents share, such as menus and footers, with built-in functions."""
 
 import string
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import bind
 from pixelmill.llm.corpus import digest, text_or_empty
-from pixelmill.llm.skew import with_group_totals
+from pixelmill.operators.skew import with_group_totals
 from pixelmill.runtime import materialize
 
 BLANKS = " \t\n\x0b\x0c\r"

@@ -5,10 +5,11 @@
    a bucket and are candidates.
 3. Candidates are verified by weighted Jaccard similarity, and classes are the connected components.
 
-No list of candidate pairs is ever made. Texts meet at *tables* of bounded size, where a task compares
-those that share a band and are not yet connected. A small bucket is one table. A crowded one is cut
-into chunks that each meet its most central member, which connects most of it at linear cost. Whatever
-stays outside its largest class then meets every chunk, so no link between candidates is lost.
+No list of candidate pairs is ever made. Texts meet at *tables* of bounded size, where a task
+compares those that share a band and are not yet connected. A small bucket is one table. A crowded
+one is cut into chunks that each meet its most central member, which connects most of it at linear
+cost. Whatever stays outside its largest class then meets every chunk, so no link between candidates
+is lost.
 """
 
 from dataclasses import dataclass
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 from pixelmill.llm.components import connected_components
 from pixelmill.llm.corpus import digest, valid_text
 from pixelmill.llm.shingle_weights import ROW_BYTES, WeightedShingles, map_weighted_shingles
-from pixelmill.llm.skew import look_up, with_group_totals
 from pixelmill.llm.weighted_minhash import band_keys, weighted_samples
 from pixelmill.llm.words import from_binary, offsets_of, to_binary
+from pixelmill.operators.skew import look_up, with_group_totals
 from pixelmill.runtime import materialize
 
-# Weights are stored in single precision, which must not cost a pair that is exactly at the threshold.
+# Weights are stored in single precision, which must not cost a pair right at the threshold.
 ROUNDING = 1e-6
 
 _SKETCHES = (
@@ -85,7 +86,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class, with all its columns: that with the smallest doc_id.
 
-    A null id comes last, and of repeated rows one stays. Classes are as in `near_duplicate_classes`.
+    A null id comes last, and of repeated rows one stays. Classes are as in
+    `near_duplicate_classes`.
     """
     _, texts = _classify(docs, settings)
     ranked = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_key").alias("copy"))
@@ -237,7 +239,8 @@ def _seats_for_outsiders(members: DataFrame, settings: NearDuplicateSettings) ->
 
     text_hash, n_inner, n_outer = F.xxhash64("text_key"), F.col("n_inner"), F.col("n_outer")
     inside = F.col("root") == F.col("main_root")
-    chunk = F.when(inside, n_outer + F.pmod(text_hash, n_inner)).otherwise(F.pmod(text_hash, n_outer))
+    inner_chunk, outer_chunk = n_outer + F.pmod(text_hash, n_inner), F.pmod(text_hash, n_outer)
+    chunk = F.when(inside, inner_chunk).otherwise(outer_chunk)
     n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
     partners = F.sequence(F.lit(0).cast("bigint"), n_partners - 1)
     seats = members.withColumn("partner", F.explode(partners)).select(

@@ -31,7 +31,8 @@ class OneBitCodes:
     """A random rotation, and the codes and estimates that follow from it.
 
     Vectors are padded with zeros to a power of two, at least `min_bits`. `confidence` is the width
-    of the error bound in standard deviations: at 3, about one true neighbour in 1,000 is passed over.
+    of the error bound in standard deviations: at 3, about one true neighbour in 1,000 is passed
+    over.
     """
 
     min_bits: int = 256

@@ -1,4 +1,4 @@
-"""Group token sequences into length buckets that waste the least padding, and those into batches."""
+"""Group token sequences into the length buckets that pad least, and those into batches."""
 
 import base64
 import math
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import text_or_empty
-from pixelmill.llm.skew import shuffle_width
 from pixelmill.llm.words import map_texts
+from pixelmill.operators.skew import shuffle_width
 from pixelmill.runtime import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -55,7 +55,7 @@ class Tokenizer:
     def _per_text(self, result, spark_type: str, arrow_type: pa.DataType) -> Column:
         def prepare():
             encode = self.encoding().encode_ordinary
-            return lambda texts: pa.array([result(encode(t)) for t in texts.to_pylist()], arrow_type)
+            return lambda texts: pa.array(map(result, map(encode, texts.to_pylist())), arrow_type)
 
         return map_texts(prepare, spark_type)
 
@@ -91,11 +91,11 @@ def plan_batches(
 ) -> DataFrame:
     """Place every token of every document in a batch; one row per sequence.
 
-    A document is cut into sequences of `max_length` tokens and a shorter last one: doc_id, text_hash,
-    piece_no, first_token, n_tokens. Each goes to the first bucket whose padded_length holds it, and
-    gets a batch_id and a slot there. A batch has `token_budget // padded_length` slots, and only the
-    last batch of a bucket is not full. Batches are numbered from 0 and filled in hash order, which
-    does not depend on partitioning.
+    A document is cut into sequences of `max_length` tokens and a shorter last one: doc_id,
+    text_hash, piece_no, first_token, n_tokens. Each goes to the first bucket whose padded_length
+    holds it, and gets a batch_id and a slot there. A batch has `token_budget // padded_length`
+    slots, and only the last batch of a bucket is not full. Batches are numbered from 0 and filled
+    in hash order, which does not depend on partitioning.
 
     A null or empty text is one sequence of no tokens, so every row appears. Null and repeated ids
     are placed like others, each repeat in a slot of its own. Other columns are ignored.

@@ -1,4 +1,4 @@
-"""What a possible secret looks like, where it lies and what stands around it, as column expressions."""
+"""What a possible secret looks like, where it lies and what stands around it, as expressions."""
 
 import string
 

@@ -1,8 +1,8 @@
 """Find credentials in text, and let a random forest throw out the false alarms.
 
-Patterns propose candidates generously. A forest learned from reviewed findings then scores each by its
-length, character transitions, dictionary coverage, path and neighbouring words. Its trees are SQL
-expressions, so a scan runs on built-in functions only.
+Patterns propose candidates generously. A forest learned from reviewed findings then scores each by
+its length, character transitions, dictionary coverage, path and neighbouring words. Its trees are
+SQL expressions, so a scan runs on built-in functions only.
 """
 
 import re
@@ -27,7 +27,10 @@ _TOKEN = "[A-Za-z0-9+_-]"
 # By name, what leads up to a candidate and the candidate itself. The first that fits applies. The
 # prefixes are those that the issuers publish for their keys.
 CANDIDATE_PATTERNS = {
-    "private_key": (r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s*+", r"[A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=]"),
+    "private_key": (
+        r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s*+",
+        r"[A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=]",
+    ),
     "aws_access_key": ("", r"A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"),
     "github_token": ("", r"(?:gh[opsur]|github_pat)_[A-Za-z0-9_]{30,}+"),
     "slack_token": ("", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
@@ -35,11 +38,15 @@ CANDIDATE_PATTERNS = {
     "stripe_key": ("", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+"),
     "web_token": ("", r"eyJ[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     "url_password": (r"[a-z]{2,12}+://[^\s:/@]{1,64}+:", r"[^\s/@]{4,256}+(?=@)"),
-    "assignment": (_KEYWORD + r"[\"']?[ \t]{0,8}+(?:=>|:=|[=:])[ \t]{0,8}+[\"']?", r"[^\s\"',;]{6,}+"),
+    "assignment": (
+        _KEYWORD + r"[\"']?[ \t]{0,8}+(?:=>|:=|[=:])[ \t]{0,8}+[\"']?",
+        r"[^\s\"',;]{6,}+",
+    ),
     "bearer": ("(?i:bearer) ", r"[\w.+/=-]{16,}+"),
     "long_token": (
         "",
-        f"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?=[A-Za-z+_-]*+[0-9])(?=[0-9+_-]*+[A-Za-z]){_TOKEN}++={{0,2}}",
+        f"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?=[A-Za-z+_-]*+[0-9])(?=[0-9+_-]*+[A-Za-z])"
+        f"{_TOKEN}++={{0,2}}",
     ),
 }
 
@@ -51,7 +58,7 @@ _ANY_CANDIDATE = r"(?:(?<![A-Za-z0-9])|(?=[A-Z])(?<=[a-z]))(?:{})".format(
 
 @dataclass(frozen=True)
 class Forest:
-    """Decision trees as SQL over `secret_features`. Each gives the share of true secrets in a leaf."""
+    """Decision trees as SQL over `secret_features`. A leaf holds its share of true secrets."""
 
     trees: tuple[str, ...]
 
@@ -91,7 +98,7 @@ def fit_forest(
 
 
 def _tree_sql(lines: Iterator[str], features: list[str]) -> str:
-    """A tree from MLlib's listing: a leaf, or else a test, a subtree, an `Else` line and a subtree."""
+    """A tree from MLlib's listing: a leaf, or a test, a subtree, an `Else` line and a subtree."""
     line = next(lines).strip()
     if line.startswith("Predict: "):
         return f"{line.removeprefix('Predict: ')}D"
@@ -103,9 +110,9 @@ def _tree_sql(lines: Iterator[str], features: list[str]) -> str:
 def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """One row per possible secret: doc_id, text_hash, path, start, kind, value, before and after.
 
-    `start` counts characters from 0, and candidates do not overlap. `before` and `after` are the text
-    beside one on its line. Null and empty texts have none. Rows that repeat an id, path and text are
-    reported once; a null id or path is passed on. Other columns are ignored.
+    `start` counts characters from 0, and candidates do not overlap. `before` and `after` are the
+    text beside one on its line. Null and empty texts have none. Rows that repeat an id, path and
+    text are reported once; a null id or path is passed on. Other columns are ignored.
     """
     path = F.col(path_column) if path_column else F.lit(None)
     texts = docs.select("doc_id", path.cast("string").alias("path"), text_or_empty().alias("text"))
@@ -180,7 +187,8 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]")
     def between(characters: Column) -> Column:
         starts = F.array_prepend(F.col("spans.end").cast("array<int>"), 0)
         ends = F.array_append(F.col("spans.start").cast("array<int>"), F.size(characters))
-        return F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice(characters, a + 1, b - a), ""))
+        kept = F.zip_with(starts, ends, lambda at, end: F.slice(characters, at + 1, end - at))
+        return F.transform(kept, lambda piece: F.array_join(piece, ""))
 
     masked = F.array_join(bind(between, F.split("row.text", "")), mask)
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked)

@@ -1,8 +1,8 @@
 """TF-IDF vectors of word shingles, with document frequencies counted over the whole corpus.
 
-Texts are dealt into blocks of bounded size and the hash space is cut into as many ranges. Each block
-sends its distinct shingles and their counts to the ranges, which add them up and answer with the
-totals in the order asked. A shingle thus travels once per block, however many texts hold it.
+Texts are dealt into blocks of bounded size and the hash space is cut into as many ranges. Each
+block sends its distinct shingles and their counts to the ranges, which add them up and answer with
+the totals in the order asked. A shingle thus travels once per block, however many texts hold it.
 """
 
 import math

@@ -1,4 +1,4 @@
-"""The starting lexicon: English insults, threats and profanity, and harmless phrases that hold them."""
+"""The starting lexicon: English insults, threats and profanity, and their harmless uses."""
 
 from pixelmill.llm.lexicon import Lexicon
 

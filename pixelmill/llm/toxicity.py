@@ -1,4 +1,4 @@
-"""Score toxicity with a weighted lexicon, and extend and reweigh a lexicon from labelled documents."""
+"""Score toxicity with a weighted lexicon, and adapt a lexicon to labelled documents."""
 
 from collections.abc import Iterator
 from dataclasses import replace
@@ -115,7 +115,7 @@ def _candidates(examples: DataFrame, toxic_share: float, count: int) -> dict[str
 
 
 def _reweigh(examples: DataFrame, lexicon: Lexicon, evidence: dict[str, float]) -> Lexicon:
-    """Fit the weights to the hits that the matcher really finds, and drop the terms left at zero."""
+    """Fit the weights to the hits that the matcher really finds, and drop terms left at zero."""
 
     def prepare():
         rates = Matcher(lexicon).rates

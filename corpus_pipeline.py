@@ -35,7 +35,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of copies. Null and empty texts are one class."""
+    """Keep the row with the smallest id of each class. Null and empty texts are one class."""
     return drop_near_duplicates(docs)
 
 
@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every row its batch and slot. A text without tokens is one sequence."""
+    """Give every sequence of every row a batch and a slot. An empty text is one sequence."""
     return plan_batches(docs, Tokenizer.load())
 
 
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on `documents`. Each writes Parquet to the shared folder for the next to read."""
+    """Run all stages on `documents`, handing each result on as Parquet in the shared folder."""
     folder = new_run_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

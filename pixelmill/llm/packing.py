@@ -3,8 +3,10 @@
 import base64
 import math
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,9 @@ from pixelmill.runtime import materialize
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 kind cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Long texts are encoded in stretches, since tiktoken crashes on a million blanks in a row.
+# A stretch ends after a word where it can, which changes no token.
+_STRETCH = re.compile(r"(?s).{1,65536}(?:\Z|(?<=\S)(?= ))|.{1,65536}")
 LANE_ROWS = 2**20
 
 
@@ -46,16 +51,21 @@ class Tokenizer:
 
     def token_counts(self) -> Column:
         """The number of tokens in `text`."""
-        return self._per_text(len, "bigint", pa.int64())
+        return self._per_text(lambda parts: sum(map(len, parts)), "bigint", pa.int64())
 
     def tokens(self) -> Column:
         """The token ids of `text`."""
-        return self._per_text(list, "array<int>", pa.list_(pa.int32()))
+        return self._per_text(lambda parts: list(chain(*parts)), "array<int>", pa.list_(pa.int32()))
 
-    def _per_text(self, result, spark_type: str, arrow_type: pa.DataType) -> Column:
-        def prepare():
+    def _per_text(
+        self, combine: Callable[[Iterator[list]], object], spark_type: str, arrow_type: pa.DataType
+    ) -> Column:
+        def prepare() -> Callable[[pa.Array], pa.Array]:
             encode = self.encoding().encode_ordinary
-            return lambda texts: pa.array(map(result, map(encode, texts.to_pylist())), arrow_type)
+            return lambda texts: pa.array(
+                [combine(map(encode, _STRETCH.findall(text))) for text in texts.to_pylist()],
+                arrow_type,
+            )
 
         return map_texts(prepare, spark_type)
 

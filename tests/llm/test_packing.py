@@ -73,6 +73,14 @@ def test_batches_decode_to_the_texts_of_odd_rows(spark, tokenizer):
     assert decoded == Counter((doc_id, text or "") for doc_id, text in rows)
 
 
+def test_long_texts_get_the_same_tokens_and_endless_blanks_do_no_harm(spark, tokenizer):
+    long_text = prose(60_000, 0).replace(". B", ".\n  B")
+    docs = documents(spark, [(1, long_text), (2, " " * 2_000_000 + "x")])
+    first, second = (row[1] for row in sorted(docs.select("doc_id", tokenizer.tokens()).collect()))
+    assert first == tokenizer.encoding().encode_ordinary(long_text)
+    assert tokenizer.encoding().decode(second) == " " * 2_000_000 + "x"
+
+
 def test_a_crowded_bucket_is_numbered_alike_by_many_tasks(spark, tokenizer, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false"})
     docs, plans = spark.range(20_000).selectExpr("id doc_id", "'one two three' text"), []

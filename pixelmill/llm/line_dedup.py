@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import bind
 from pixelmill.llm.corpus import digest, text_or_empty
-from pixelmill.operators.skew import with_group_totals
+from pixelmill.operators.skew import look_up
 from pixelmill.runtime import materialize
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -59,24 +59,16 @@ def _lower_ascii(line: Column) -> Column:
 
 def _repeated_places(places: DataFrame, min_documents: int, keep_last: bool) -> DataFrame:
     """The sorted `line_nos` to drop from each `version` of a document that loses any."""
-    holders = places.groupBy("line_key", "doc_id").agg(
-        F.collect_set(F.struct("text_hash", "line_no")).alias("places")
-    )
-    repeated = with_group_totals(
-        materialize(holders),
-        ["line_key"],
-        ["doc_id"],
-        having=F.col("n_documents") >= min_documents,
-        n_documents=(F.sum, F.col("doc_id").isNotNull().cast("int")),
-        last_id=(F.max, "doc_id"),
+    places = materialize(places)
+    holders = places.groupBy("line_key").agg(
+        F.count_distinct("doc_id").alias("n_documents"), F.max("doc_id").alias("last_id")
     )
+    common = holders.filter(F.col("n_documents") >= min_documents)
+    repeated = look_up(places, common, ["line_key"], ["doc_id", "text_hash"])
     if keep_last:
         repeated = repeated.filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
-    return (
-        repeated.select("doc_id", F.inline("places"))
-        .groupBy(F.struct("doc_id", "text_hash").alias("version"))
-        .agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
-    )
+    by_version = repeated.groupBy(F.struct("doc_id", "text_hash").alias("version"))
+    return by_version.agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
 def _without(lines: Column, gone: Column) -> Column:

@@ -109,6 +109,11 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
         F.sum("n_bytes").alias("n_bytes"),
     )
     distinct = materialize(distinct)
+    # Texts are dealt out by id and key, so a row that is repeated very often must be reduced first.
+    surplus = (F.sum("n_bytes") - F.max("n_bytes")).alias("surplus")
+    repeats = rows.groupBy("doc_id", "text_key").agg(surplus)
+    if repeats.filter(F.col("surplus") > settings.block_bytes).count():
+        texts = texts.dropDuplicates(["doc_id", "text_key"])
     sketches = map_weighted_shingles(
         texts,
         distinct,

@@ -92,7 +92,8 @@ def test_a_third_of_the_rows_in_one_class_meet_at_small_tables(spark, monkeypatc
     settings = NearDuplicateSettings(chunk_bytes=30_000)
     classes = classes_of(near_duplicate_classes(documents(spark, enumerate(texts)), settings))
     assert classes == {i: i if i % 3 else 0 for i in range(3000)}
-    assert max(table_sizes) < 100 and sum(table_sizes) < 3000
+    # A text sits with a few leaders. Seating every chunk with every other would take 64 seats each.
+    assert max(table_sizes) < 100 and sum(table_sizes) < 8 * 1000
 
 
 def test_rare_shingles_and_repeats_weigh_more(spark):
@@ -116,5 +117,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert ids == Counter([-908, 1, 3, 4, 5, 900, 902, 905, 907, None])
 
 
+def test_one_row_repeated_beyond_the_size_of_a_block(spark):
+    rows = [(1, prose(100, 0))] * 300 + [(2, prose(100, 0) + " more"), (3, prose(100, 1))]
+    settings = NearDuplicateSettings(block_bytes=50_000)
+    found = near_duplicate_classes(documents(spark, rows), settings)
+    expected = {(1, 1, 301, False): 300, (2, 1, 301, True): 1, (3, 3, 1, False): 1}
+    assert Counter(found.collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

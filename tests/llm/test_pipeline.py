@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pixelmill.llm.__main__ import main
 from tests.llm import made_up
 from tests.llm.made_up import documents, edited, junk, prose
 
@@ -68,3 +69,8 @@ def test_later_stages_take_the_null_texts_that_the_first_would_drop(spark, tmp_p
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
+
+
+def test_a_single_job_from_the_command_line(spark, tmp_path):
+    main(["repeated_line_report", write_folder(spark, tmp_path, PLANTED), f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").filter("n_dropped > 0").count() == 3

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.runtime import summary_tasks
@@ -18,6 +18,8 @@ from pixelmill.runtime import summary_tasks
 MERGE_FAN_IN = 64
 MAX_UNMERGED_BYTES = 32 * 2**20
 MAX_RESULT_BYTES = 2**30
+# A result up to this size costs a task little to send, next to reading one partition.
+SMALL_RESULT_BYTES = 2**20
 
 Key = tuple[int, int]
 Matrices = dict[Key, np.ndarray]
@@ -44,6 +46,19 @@ def _merge_all(batches: Iterable[pa.RecordBatch], merge: Merge) -> Matrices:
     return merged
 
 
+def most_tasks(spark: SparkSession, result_bytes: int) -> int:
+    """The most tasks to summarize a table with; one with fewer partitions keeps those.
+
+    Small results leave the partitions nearly as they are, so that a retry repeats little work. They
+    get as many tasks as need no merging, or else one more level of the tree.
+    """
+    tasks = summary_tasks(spark)
+    if result_bytes > SMALL_RESULT_BYTES:
+        return tasks
+    unmerged = MAX_UNMERGED_BYTES // max(result_bytes, 1024)
+    return unmerged if unmerged >= tasks else tasks * MERGE_FAN_IN
+
+
 def reduce_partials(
     rows: DataFrame,
     summarize: Summarize,
@@ -69,7 +84,7 @@ def reduce_partials(
     ) -> Iterator[pa.RecordBatch]:
         return _pack(_merge_all(batches, merge).items(), key[-1].as_py())
 
-    lanes = min(summary_tasks(rows.sparkSession), max_tasks or math.inf)
+    lanes = min(most_tasks(rows.sparkSession, result_bytes), max_tasks or math.inf)
     partials = rows.coalesce(lanes).mapInArrow(summarize_task, _SCHEMA)
     while lanes > 1 and lanes * result_bytes > MAX_UNMERGED_BYTES:
         lanes = math.ceil(lanes / MERGE_FAN_IN)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests.support import made_up
 from tests.support.brute_force import BruteForce
 
-FOLDERS = ("sf0.01", "awkward", "empty")
+FOLDERS = ("sf0.01", "odd", "awkward", "empty")
 
 
 def pytest_addoption(parser):
@@ -70,7 +70,10 @@ def data_dir(request) -> str:
     """Each of the data folders in turn."""
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no folder of odd rows")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from pixelmill.llm.line_dedup import drop_repeated_lines
 from pixelmill.llm.near_duplicates import near_duplicate_classes
 from pixelmill.llm.neighbours import build_index, nearest_neighbours
 from pixelmill.llm.packing import Tokenizer, plan_batches
-from pixelmill.llm.quality import QualityModel, fit_quality, score_quality
+from pixelmill.llm.quality import QualityModel, describe_texts, fit_quality, score_quality
 from pixelmill.llm.toxicity import fit_lexicon, score_toxicity
 
 MIN_SCORE = 0.3
@@ -39,16 +39,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, lexicon).select(*verdict, "toxicity.terms")
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit to these documents, trusting those labelled good outside the held-out fold."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_quality(docs, labels.filter((F.col("quality") == 1) & ~in_fold(*QUALITY_HOLDOUT)))
+def quality_model(described: DataFrame, data_dir: str) -> QualityModel:
+    """Fit to described documents, trusting those labelled good outside the held-out fold."""
+    labels = read_corpus_table(described.sparkSession, data_dir, "labels")
+    trusted = labels.filter((F.col("quality") == 1) & ~in_fold(*QUALITY_HOLDOUT))
+    return fit_quality(described, trusted)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that saw neither bad labels nor held-out ones."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    scored = score_quality(docs, quality_model(docs, data_dir))
+    described = describe_texts(read_corpus_table(spark, data_dir, "documents"))
+    scored = score_quality(described, quality_model(described, data_dir))
     return scored.select(*_verdict(F.col("score"), QUALITY_HOLDOUT))
 
 

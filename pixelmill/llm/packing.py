@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import text_or_empty
-from pixelmill.llm.words import map_texts
+from pixelmill.llm.words import map_texts_with
 from pixelmill.operators.skew import shuffle_width
 from pixelmill.runtime import materialize
 
@@ -67,7 +67,7 @@ class Tokenizer:
                 arrow_type,
             )
 
-        return map_texts(prepare, spark_type)
+        return map_texts_with(prepare, spark_type)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:

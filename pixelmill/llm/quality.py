@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.corpus import drawn, sample_labels
-from pixelmill.llm.words import Words, from_binary, map_texts, shingles
+from pixelmill.llm.corpus import sample_labels
+from pixelmill.llm.words import Words, from_binary, map_texts, offsets_of, shingles
+from pixelmill.operators.featurizers import StoredVectors, list_array, map_vectors
+from pixelmill.runtime import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -30,11 +32,14 @@ CHARACTER_CLASSES = {
 }
 WORD_FEATURES = ("short_words", "long_words", "doubled_words", "top_word", "repeated_phrases")
 FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
+_DESCRIPTION = StoredVectors(1 + len(FEATURES))
 
 # Shares of few words are noisy, so a text of n words keeps n / (n + STEADY_WORDS) of a deviation.
 STEADY_WORDS = 40
 # Shares within this many deviations of the median trusted text are unremarkable.
 USUAL_RANGE = 2
+MIN_SPREAD = 0.01
+GRID_STEP = 0.25
 FIRST_PRIOR = 0.5
 TURNS = 3
 STEPS = 300
@@ -91,20 +96,37 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _deviations(features: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """A constant, then how far each share lies above, and below, the range of trusted texts."""
-    n_words, shares = features[:, :1], features[:, 1:]
-    scaled = (shares - center) / spread * n_words / (n_words + STEADY_WORDS)
-    beyond = np.maximum(np.hstack([scaled, -scaled]) - USUAL_RANGE, 0)
-    return np.hstack([np.ones_like(n_words), np.log1p(beyond)])
+@dataclass(frozen=True)
+class Norms:
+    """The median and the spread of each share among trusted texts."""
+
+    center: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, trusted: np.ndarray) -> "Norms":
+        """The norms of some rows of `text_features`."""
+        low, center, high = np.percentile(trusted[:, 1:], [16, 50, 84], axis=0)
+        return cls(center, np.maximum((high - low) / 2, MIN_SPREAD))
+
+    def deviations(self, features: np.ndarray) -> np.ndarray:
+        """How far each share lies above (+) or below (-) the usual range, on a log scale."""
+        n_words, shares = features[:, :1], features[:, 1:]
+        scaled = (shares - self.center) / self.spread * n_words / (n_words + STEADY_WORDS)
+        return np.sign(scaled) * np.log1p(np.maximum(np.abs(scaled) - USUAL_RANGE, 0))
+
+
+def _inputs(deviations: np.ndarray) -> np.ndarray:
+    """A constant, then the excesses, then the shortfalls."""
+    sides = np.maximum(np.hstack([deviations, -deviations]), 0)
+    return np.column_stack([np.ones(len(sides)), sides])
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model on a text's deviations from trusted text, and the estimated class prior."""
 
-    center: np.ndarray
-    spread: np.ndarray
+    norms: Norms
     weights: np.ndarray
     prior: float
 
@@ -112,31 +134,30 @@ class QualityModel:
     def neutral(cls) -> "QualityModel":
         """The model that has seen no data: every text with words scores 0.5."""
         width = len(FEATURES)
-        return cls(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), FIRST_PRIOR)
+        return cls(Norms(np.zeros(width), np.ones(width)), np.zeros(2 * width + 1), FIRST_PRIOR)
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is to be good; 0 if it has no words."""
-        features = text_features(texts)
-        scores = _sigmoid((_deviations(features, self.center, self.spread) * self.weights).sum(1))
+    def score(self, features: np.ndarray) -> pa.Array:
+        """How likely each row of `text_features` is to be a good text; 0 if it has no words."""
+        scores = _sigmoid((_inputs(self.norms.deviations(features)) * self.weights).sum(axis=1))
         return pa.array(np.where(features[:, 0] > 0, scores, 0.0))
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray
+    positive: np.ndarray, cells: np.ndarray, counts: np.ndarray, prior: float, weights: np.ndarray
 ) -> np.ndarray:
     """Improve linear weights by Adam steps on the non-negative risk under the sigmoid loss.
 
-    The risk on bad texts is estimated as that on unlabelled ones less the good ones' share of it.
-    When that falls below zero the model is overfitting, and the step raises it instead.
+    Each row of `cells` stands for `counts` unlabelled texts. The risk on bad texts is estimated as
+    that on unlabelled ones less the good ones' share of it. When that falls below zero the model is
+    overfitting, and the step raises it instead.
     """
-    decay = WEIGHT_DECAY / len(positive)
+    decay, shares = WEIGHT_DECAY / len(positive), counts / counts.sum()
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        on_positive, on_unlabelled = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
+        on_positive, on_cells = _sigmoid(positive @ weights), _sigmoid(cells @ weights)
         positive_slope = (on_positive * (1 - on_positive)) @ positive / len(positive)
-        unlabelled_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled)
-        negative_slope = unlabelled_slope - prior * positive_slope
-        if on_unlabelled.mean() < prior * on_positive.mean():
+        negative_slope = (shares * on_cells * (1 - on_cells)) @ cells - prior * positive_slope
+        if shares @ on_cells < prior * on_positive.mean():
             gradient = -negative_slope
         else:
             gradient = negative_slope - prior * positive_slope + decay * weights
@@ -147,75 +168,94 @@ def minimise_risk(
     return weights
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+def estimate_prior(on_positive: np.ndarray, on_cells: np.ndarray, counts: np.ndarray) -> float:
+    """The share of positives among the unlabelled texts, from the scores of both.
 
     Above a cutoff that only positives pass, it is the ratio of the two shares that pass. The cutoff
     is the one with the lowest upper confidence bound on that ratio.
     """
-    cutoffs = np.unique(positive_scores)
-    positive, unlabelled = (
-        1 - np.searchsorted(np.sort(scores), cutoffs) / len(scores)
-        for scores in (positive_scores, unlabelled_scores)
-    )
-    margin = sum(np.sqrt(np.log(40) / (2 * len(s))) for s in (positive_scores, unlabelled_scores))
+    cutoffs, order = np.unique(on_positive), np.argsort(on_cells)
+    positive = 1 - np.searchsorted(np.sort(on_positive), cutoffs) / len(on_positive)
+    below = offsets_of(counts[order])[np.searchsorted(on_cells[order], cutoffs)]
+    unlabelled = 1 - below / counts.sum()
+    margin = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(on_positive), counts.sum()))
     best = np.argmin((unlabelled + margin) / positive)
     return float(np.clip(unlabelled[best] / positive[best], 0.01, 0.99))
 
 
-def fit_features(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit a model to rows of `text_features`. If either side has no words, it is neutral."""
-    positive, unlabelled = (rows[rows[:, 0] > 0] for rows in (positive, unlabelled))
-    if not len(positive) or not len(unlabelled):
+def describe_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and the `text_features` of every row, computed once and checkpointed."""
+    features = map_texts(lambda texts: list_array(text_features(texts)), "array<double>")
+    return materialize(docs.select("doc_id", features.alias(_DESCRIPTION.column)))
+
+
+def fit_quality(
+    described: DataFrame, trusted: DataFrame, max_examples: int = 20_000, max_cells: int = 30_000
+) -> QualityModel:
+    """Learn from the rows of `describe_texts` whose doc_id is in `trusted`, against all its rows.
+
+    The positives are a hash sample of at most `max_examples` trusted ids, each counted once. Every
+    text with words counts as unlabelled, in the risk and in the prior; see `_histogram`. Without
+    any trusted text that has words, the model is `QualityModel.neutral()`.
+    """
+    described = described.filter(F.col(_DESCRIPTION.column)[0] > 0)
+    ids = sample_labels(trusted.select("doc_id", F.lit(1).alias("label")), max_examples)
+    examples = described.join(F.broadcast(ids), "doc_id").groupBy("doc_id")
+    table = examples.agg(F.min(_DESCRIPTION.column)).toArrow().sort_by("doc_id")
+    if not len(table):
         return QualityModel.neutral()
-    low, center, high = np.percentile(positive[:, 1:], [16, 50, 84], axis=0)
-    spread = np.maximum((high - low) / 2, 0.01)
-    positive, unlabelled = (_deviations(rows, center, spread) for rows in (positive, unlabelled))
-    weights = minimise_risk(positive, unlabelled, FIRST_PRIOR, np.zeros(positive.shape[1]))
+    features = _DESCRIPTION(table[1].combine_chunks())
+    norms = Norms.of(features)
+    deviations, counts = _histogram(described, norms, max_cells)
+    positive, cells = _inputs(norms.deviations(features)), _inputs(deviations)
+
+    weights = minimise_risk(positive, cells, counts, FIRST_PRIOR, np.zeros(positive.shape[1]))
     for _ in range(TURNS):
-        prior = estimate_prior(positive @ weights, unlabelled @ weights)
-        weights = minimise_risk(positive, unlabelled, prior, weights)
-    return QualityModel(center, spread, weights, prior)
+        prior = estimate_prior(positive @ weights, cells @ weights, counts)
+        weights = minimise_risk(positive, cells, counts, prior, weights)
+    logger.info("An estimated %.1f%% of the documents are good", 100 * prior)
+    return QualityModel(norms, weights, prior)
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
-    """Learn from the documents whose doc_id is in `trusted`, against all of `docs` as unlabelled.
+def _histogram(described: DataFrame, norms: Norms, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The deviations of all texts on a grid: the middle and the count of each occupied cell.
 
-    Each side is a hash sample of at most `max_examples` whole texts, and only their features reach
-    the caller's process. An id counts once, and a null id never. Without any trusted text the model
-    is `QualityModel.neutral()`.
+    The grid is coarsened until `max_cells` are left. At its coarsest it tells only above from usual
+    from below, so no corpus gives more than 3 ** len(FEATURES) cells.
     """
-    positives = sample_labels(trusted.select("doc_id", F.lit(1).alias("label")), max_examples)
-    docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    sides = {
-        "positive": F.col("label").isNotNull(),
-        "unlabelled": drawn(max_examples, docs.count(), "unlabelled"),
-    }
-    examples = docs.join(F.broadcast(positives), "doc_id", "left").withColumns(sides)
-    examples = examples.filter("positive OR unlabelled").withColumn(
-        "features", map_texts(lambda: _feature_lists, "array<double>")
-    )
-    examples = examples.groupBy("doc_id", *sides).agg(F.min("features").alias("features"))
-    table = examples.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES) + 1)
-    model = fit_features(*(features[table[side].to_numpy()][:max_examples] for side in sides))
-    log.info("an estimated %.1f%% of the documents are good", 100 * model.prior)
-    return model
 
+    def finest(features: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+        steps = norms.deviations(features) / GRID_STEP
+        return list_array((np.sign(steps) * np.ceil(np.abs(steps))).astype(np.int8))
+
+    def halved(level: Column) -> Column:
+        return (F.signum(level) * F.ceil(F.abs(level) / 2)).cast("tinyint")
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
+    cells = described.select(map_vectors(_DESCRIPTION, finest, "array<tinyint>").alias("cell"))
+    cells, step = materialize(cells.groupBy("cell").count()), GRID_STEP
+    while step < np.log1p(1 / MIN_SPREAD) and cells.count() > max_cells:
+        merged = cells.groupBy(F.transform("cell", halved).alias("cell"))
+        cells, step = materialize(merged.agg(F.sum("count").alias("count"))), 2 * step
+    table = cells.toArrow()
+    levels = pc.list_flatten(table["cell"]).to_numpy().reshape(len(table), -1)
+    order = np.lexsort(levels.T)
+    return (levels - np.sign(levels) / 2)[order] * step, table["count"].to_numpy()[order]
 
 
-def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
-    """Add a column from 0 to 1 that is higher for better text, computed from the whole text alone.
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id and a `score` from 0 to 1, higher for better text, for each row of `describe_texts`.
 
-    Null and empty texts, and others without a word, score 0. Every row is scored, without a
-    shuffle.
+    It depends on the whole text and nothing else. Null and empty texts, and others without a word,
+    score 0. Rows with null or repeated ids are scored like any other.
     """
-    return docs.withColumn(name, map_texts(lambda: model.score, "double"))
+    score = map_vectors(_DESCRIPTION, lambda features, _: model.score(features), "double")
+    return described.select("doc_id", score.alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, that `score_quality` gives at least `min_score`."""
-    return docs.filter(map_texts(lambda: model.score, "double") >= min_score)
+    """The rows that score at least `min_score`, with all their columns.
+
+    Texts are described anew, which is cheaper than shuffling them to their scores.
+    """
+    score = map_texts(lambda texts: model.score(text_features(texts)), "double")
+    return docs.filter(score >= min_score)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixelmill.llm.corpus import sample_labels, valid_text
 from pixelmill.llm.lexicon import STOP, Folder, Lexicon, Matcher
 from pixelmill.llm.toxic_terms import STARTING_LEXICON
-from pixelmill.llm.words import map_texts, text_slices
+from pixelmill.llm.words import map_texts_with, text_slices
 from pixelmill.runtime import materialize, task_slots
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -38,7 +38,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTING_LEXICON) -> Data
         judge = Matcher(lexicon).judge
         return lambda texts: pa.array(map(judge, texts.to_pylist()), _VERDICT)
 
-    verdict = map_texts(prepare, "struct<score: double, terms: array<string>>")
+    verdict = map_texts_with(prepare, "struct<score: double, terms: array<string>>")
     return docs.withColumn("toxicity", verdict)
 
 
@@ -121,7 +121,7 @@ def _reweigh(examples: DataFrame, lexicon: Lexicon, evidence: dict[str, float])
         rates = Matcher(lexicon).rates
         return lambda texts: pa.array([list(rates(t).items()) for t in texts.to_pylist()], _RATES)
 
-    rates = map_texts(prepare, "array<struct<term: string, rate: double>>").alias("rates")
+    rates = map_texts_with(prepare, "array<struct<term: string, rate: double>>").alias("rates")
     table = examples.select("doc_id", "label", rates).toArrow().sort_by("doc_id")
     terms, hits = list(lexicon.weights), table["rates"].combine_chunks()
     weights, bias = _sparse_logistic_fit(

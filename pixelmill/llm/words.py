@@ -14,6 +14,8 @@ from pixelmill.llm.corpus import valid_text
 
 SLICE_BYTES = 2**21
 
+TextFunction = Callable[[pa.Array], pa.Array]
+
 # A character of a script that is written without spaces, or else a separator beyond ASCII.
 _WIDE_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pN\pM\x00-\x7f]"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -131,13 +133,15 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, SLICE_BYTES)
 
 
-def map_texts(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, name: str = "text"
-) -> Column:
-    """A column with one value per text, computed slice by slice.
+def map_texts(function: TextFunction, result_type: str, name: str = "text") -> Column:
+    """A column with one value per text, computed slice by slice."""
+    return map_texts_with(lambda: function, result_type, name)
 
-    `prepare` runs once in each task and returns the function to apply to the slices.
-    """
+
+def map_texts_with(
+    prepare: Callable[[], TextFunction], result_type: str, name: str = "text"
+) -> Column:
+    """Like `map_texts`, for a function that each task first builds, once, by calling `prepare`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()

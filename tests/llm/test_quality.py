@@ -3,12 +3,11 @@
 import shutil
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from pixelmill.llm import quality
 from pixelmill.llm.jobs import quality_scores
-from pixelmill.llm.quality import fit_quality, keep_good, score_quality, text_features
+from pixelmill.llm.quality import describe_texts, fit_quality, keep_good, score_quality
 from tests.llm import made_up
 from tests.llm.made_up import documents, junk, prose
 
@@ -18,19 +17,19 @@ def crawl(n_good: int, n_bad: int, seed: int) -> list[str]:
     return [(prose if i < n_good else junk)(size, seed + i) for i, size in enumerate(sizes)]
 
 
-@pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
-def test_the_prior_is_estimated_and_junk_rejected_without_a_bad_label(prior):
+@pytest.mark.parametrize(("prior", "max_cells"), [(0.3, 30_000), (0.6, 1), (0.9, 30_000)])
+def test_the_prior_is_estimated_and_junk_rejected_without_a_bad_label(spark, prior, max_cells):
     n_good = round(600 * prior)
-    trusted, unlabelled = crawl(200, 0, 0), crawl(n_good, 600 - n_good, 1000)
-    model = quality.fit_features(*(text_features(pa.array(side)) for side in (trusted, unlabelled)))
+    described = describe_texts(documents(spark, enumerate(crawl(n_good, 600 - n_good, 1000))))
+    model = fit_quality(described, spark.range(n_good // 2).toDF("doc_id"), max_cells=max_cells)
     assert model.prior == pytest.approx(prior, abs=0.05)
-    scores = model.score(pa.array(crawl(100, 100, 5000))).to_numpy()
-    assert np.mean((scores >= 0.3) == (np.arange(200) < 100)) >= 0.98
+    kept = keep_good(documents(spark, enumerate(crawl(100, 100, 5000))), model).select("doc_id")
+    assert len({row.doc_id for row in kept.collect()} ^ set(range(100))) <= 4
 
 
 def test_the_risk_on_bad_texts_stays_near_zero_where_it_could_go_far_below():
     positive, unlabelled = np.split(np.eye(60), [20])
-    weights = quality.minimise_risk(positive, unlabelled, 0.5, np.zeros(60))
+    weights = quality.minimise_risk(positive, unlabelled, np.ones(40), 0.5, np.zeros(60))
     on_positive, on_unlabelled = np.split(1 / (1 + np.exp(-weights)), [20])
     assert on_unlabelled.mean() - 0.5 * on_positive.mean() > -0.05
 
@@ -52,8 +51,9 @@ def test_odd_rows_clashing_columns_and_a_bounded_sample(spark):
     rows = [*enumerate(crawl(500, 100, 0)), *made_up.odd_rows(), late_junk]
     docs = made_up.with_clashing_columns(documents(spark, rows))
     trusted = spark.createDataFrame([(i // 2,) for i in range(600)] + [(None,)], "doc_id bigint")
-    model = fit_quality(docs, trusted, max_examples=200)
-    scores = score_quality(docs, model).select("doc_id", "score").collect()
+    described = describe_texts(docs)
+    model = fit_quality(described, trusted, max_examples=200)
+    scores = score_quality(described, model).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     assert [score for doc_id, score in scores if doc_id in (900, 901, 902)] == [0, 0, 0]
     kept = keep_good(docs, model)
@@ -64,5 +64,7 @@ def test_odd_rows_clashing_columns_and_a_bounded_sample(spark):
 
 def test_without_trusted_texts_everything_with_words_stays(spark):
     docs, empty = documents(spark, [(1, "some words"), (2, None)]), documents(spark, [])
-    assert keep_good(docs, fit_quality(docs, empty)).collect() == [(1, "some words")]
-    assert score_quality(empty, fit_quality(empty, docs)).collect() == []
+    model = fit_quality(describe_texts(docs), empty)
+    assert keep_good(docs, model).collect() == [(1, "some words")]
+    nothing = describe_texts(empty)
+    assert score_quality(nothing, fit_quality(nothing, docs)).collect() == []

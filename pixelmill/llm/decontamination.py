@@ -40,17 +40,19 @@ class LeakSettings:
 
     The overlap of a question or answer is the share of its words that lie in a run of `ngram` words
     found near the retrieving passages. Parts that reach `min_overlap` count, and must have
-    `min_words` such words between them, since anything shorter turns up by chance.
+    `min_words` such words between them, since anything shorter turns up by chance. A verbatim
+    run of `run_words` words is enough by itself, which catches excerpts of an item.
 
     The index travels with the tasks in shards of `shard_words` words and one more item at most.
     Each further shard costs one more pass over the documents.
     """
 
-    stride: int = 64
-    min_score: float = 0.5
+    stride: int = 32
+    min_score: float = 0.4
     ngram: int = 4
     min_overlap: float = 0.7
     min_words: int = 8
+    run_words: int = 13
     shard_words: int = 1_000_000
 
 
@@ -102,8 +104,8 @@ def _finders(items: DataFrame, settings: LeakSettings) -> Iterator["_LeakFinder"
     items = items.select(
         F.col("item_id").cast("bigint"),
         F.xxhash64(F.to_json(F.struct("*"))).alias("item_key"),
-        map_texts(lambda: _word_lists, "array<bigint>", "question").alias("question"),
-        map_texts(lambda: _word_lists, "array<bigint>", "answer").alias("answer"),
+        map_texts(_word_lists, "array<bigint>", "question").alias("question"),
+        map_texts(_word_lists, "array<bigint>", "answer").alias("answer"),
     )
     n_words = F.size("question") + F.size("answer")
     items = items.withColumns({"n_words": n_words, "n_pieces": F.ceil(n_words / settings.stride)})
@@ -157,7 +159,7 @@ class _LeakFinder:
 
     def column(self) -> Column:
         """The leaks of this shard's items in `text`."""
-        return map_texts(lambda: self._find, _LEAKS)
+        return map_texts(self._find, _LEAKS)
 
     def _find(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
@@ -198,14 +200,20 @@ class _LeakFinder:
         reach = self._items["n_words"][item_no].as_py()
         nearby = text[max(0, min(starts) - reach) : max(starts) + 2 * settings.stride + reach]
         leak = {"item_id": self._items["item_id"][item_no].as_py(), "score": min(max(scores), 1.0)}
+        parts = {
+            name: self._items[name][item_no].values.to_numpy().view(np.uint64)
+            for name in ("question", "answer")
+        }
         evidence = 0
-        for name in ("question", "answer"):
-            part = self._items[name][item_no].values.to_numpy().view(np.uint64)
+        for name, part in parts.items():
             if len(part):
                 n_found = _words_found(part, nearby, settings.ngram)
                 leak[f"{name}_overlap"] = n_found / len(part)
                 evidence += n_found if n_found >= settings.min_overlap * len(part) else 0
-        return leak if evidence >= settings.min_words else None
+        if evidence >= settings.min_words:
+            return leak
+        whole = np.concatenate(list(parts.values()))
+        return leak if _words_found(whole, nearby, settings.run_words) else None
 
 
 def _words_found(part: np.ndarray, text: np.ndarray, ngram: int) -> int:

@@ -40,7 +40,7 @@ class OneBitCodes:
     seed: int = 0
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Normalise vectors and turn them by rounds of random signs and Hadamard transforms."""
+        """Normalise vectors and turn them by repeated random signs and Hadamard transforms."""
         n_vectors, width = vectors.shape
         n_bits = 1 << (max(width, self.min_bits, 64) - 1).bit_length()
         draws = np.arange(ROTATION_PASSES * n_bits, dtype=np.uint64) + np.uint64(self.seed << 40)

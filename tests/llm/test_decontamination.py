@@ -62,6 +62,8 @@ def test_overlaps_are_verified_anywhere_in_a_text_and_alike_in_shards(spark):
         (202, " ".join(sorted(f"{question} {answer}".split()))),
         (203, f"{prose(40, 1)} {answer}"),
         (204, f"{prose(40_000, 2)} {ITEMS[20][1]} {question} {answer}"),
+        (205, " ".join([prose(40, 1), *question.split()[:15], prose(40, 2)])),
+        (206, " ".join([prose(40, 1), *question.split()[:12], prose(40, 2)])),
     ]
     docs, items = documents(spark, rows), spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     whole, sharded = (
@@ -74,7 +76,7 @@ def test_overlaps_are_verified_anywhere_in_a_text_and_alike_in_shards(spark):
     )
     expected = {(i, 3, 1.0, 1.0) for i in (*range(140), 204)}
     expected |= {(200, 3, 1.0, 0.0), (201, 3, 29 / 30, 1.0), (204, 20, 1.0, None)}
-    assert set(whole) == expected
+    assert set(whole) == expected | {(205, 3, 0.5, 0.0)}
     assert sharded == pytest.approx(whole)
 
 

@@ -12,7 +12,7 @@ from pixelmill.llm.jobs import MIN_SCORE, quality_model
 from pixelmill.llm.line_dedup import drop_repeated_lines
 from pixelmill.llm.near_duplicates import drop_near_duplicates
 from pixelmill.llm.packing import Tokenizer, plan_batches
-from pixelmill.llm.quality import keep_good
+from pixelmill.llm.quality import describe_texts, keep_good
 from pixelmill.runtime import new_run_folder
 
 
@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If no document is trusted, all texts with words stay. Repeated rows are judged alike.
     """
-    return keep_good(docs, quality_model(docs, sf_dir), MIN_SCORE)
+    return keep_good(docs, quality_model(describe_texts(docs), sf_dir), MIN_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,15 +29,14 @@ class Executions:
         return [step for plan in plans for step in steps(plan, name)]
 
     def n_reading(self, column: str) -> int:
-        """How many scans read a column. An adaptive plan may list one scan twice."""
-        return len(
-            {
-                (query.executionId(), re.search("Output .*", step)[0])
-                for query in self.queries
-                for step in steps(query.physicalPlanDescription(), "Scan parquet")
-                if re.search(f"ReadSchema: .*{column}", step)
-            }
-        )
+        """How many scans read a column, in the plans as they finally ran."""
+        count = 0
+        for plan in (query.physicalPlanDescription() for query in self.queries):
+            outline = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+            for step in steps(plan, "Scan parquet"):
+                number = step.split()[0]
+                count += number in outline and bool(re.search(f"ReadSchema: .*{column}", step))
+        return count
 
     def most_rows_in_a_task(self) -> int:
         """The most shuffled rows that any one task had to read."""

@@ -56,7 +56,9 @@ def load_images(deliveries: DataFrame, folder: str, n_commits: int | None = None
     is_resumed, loaded = store.holds("files"), store.read("files")
     n_partitions = scan_partitions(cut_records(deliveries))
     n_commits = n_commits or 1 + n_partitions // PARTITIONS_PER_COMMIT
-    batches = fetch_in_batches(deliveries, loaded, "file_id", "left_anti", n_commits)
+    batches = [deliveries]
+    if is_resumed or n_commits > 1:
+        batches = fetch_in_batches(deliveries, loaded, "file_id", "left_anti", n_commits)
     for batch in batches:
         _load_batch(store, batch, n_partitions // len(batches))
     if is_resumed:

@@ -38,6 +38,13 @@ class Folders:
         """Whether a folder holds anything."""
         return self._fs.listStatusIterator(self._path(folder)).hasNext()
 
+    def is_smaller(self, location: str, n_bytes: int) -> bool:
+        """Whether a file or folder holds fewer bytes than this. It lists only until it knows."""
+        files = self._fs.listFiles(self._path(location), True)
+        while n_bytes > 0 and files.hasNext():
+            n_bytes -= files.next().getLen()
+        return n_bytes > 0
+
     def matches(self, pattern: str) -> list[str]:
         """The full addresses of a file, a folder or what a glob matches. Fails if there is none."""
         found = self._fs.globStatus(self._path(pattern))

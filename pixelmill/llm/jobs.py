@@ -13,12 +13,25 @@ from pixelmill.llm.neighbours import build_index, nearest_neighbours
 from pixelmill.llm.packing import Tokenizer, plan_batches
 from pixelmill.llm.quality import QualityModel, describe_texts, fit_quality, score_quality
 from pixelmill.llm.toxicity import fit_lexicon, score_toxicity
+from pixelmill.runtime import task_slots
+from pixelmill.sources.folders import Folders
+from pixelmill.sources.tables import table_path
 
 MIN_SCORE = 0.3
 # The number of folds, and the one whose labels are kept for evaluation.
 TOXICITY_HOLDOUT = (4, 2)
 QUALITY_HOLDOUT = (5, 0)
 QUERY_EVERY = 50
+# Spark gives no task less of a scan than this.
+MIN_SCAN_BYTES = 4 * 2**20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, dealt out first if its scan is too small to occupy all slots."""
+    docs, slots = read_corpus_table(spark, data_dir, "documents"), task_slots(spark)
+    location = table_path(data_dir, "documents")
+    is_small = Folders(spark, location).is_smaller(location, slots * MIN_SCAN_BYTES)
+    return docs.repartition(slots, "doc_id") if is_small else docs
 
 
 def _verdict(score: Column, holdout: tuple[int, int]) -> list[Column]:
@@ -32,7 +45,7 @@ def _verdict(score: Column, holdout: tuple[int, int]) -> list[Column]:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and toxic terms, by a lexicon that saw no held-out label."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").filter(~in_fold(*TOXICITY_HOLDOUT))
     lexicon = fit_lexicon(docs, labels.select("doc_id", F.col("toxic").alias("label")))
     verdict = _verdict(F.col("toxicity.score"), TOXICITY_HOLDOUT)
@@ -48,14 +61,14 @@ def quality_model(described: DataFrame, data_dir: str) -> QualityModel:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that saw neither bad labels nor held-out ones."""
-    described = describe_texts(read_corpus_table(spark, data_dir, "documents"))
+    described = describe_texts(read_documents(spark, data_dir))
     scored = score_quality(described, quality_model(described, data_dir))
     return scored.select(*_verdict(F.col("score"), QUALITY_HOLDOUT))
 
 
 def batch_plan(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The length bucket, batch and slot of every sequence of every document."""
-    return plan_batches(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load(vocabulary))
+    return plan_batches(read_documents(spark, data_dir), Tokenizer.load(vocabulary))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +81,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A core phrase is reported as a base label even where a stronger detection suppresses it.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scanned = scan_licenses(docs).select("doc_id", "license.*")
     core = F.filter("detections", lambda found: found["rule_no"] < len(CORE_RULES))
 
@@ -90,7 +103,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds items of the benchmark, and which."""
     items = completion_items(read_corpus_table(spark, data_dir, "benchmark"))
-    found = find_leaks(read_corpus_table(spark, data_dir, "documents"), items)
+    found = find_leaks(read_documents(spark, data_dir), items)
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
@@ -103,7 +116,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what stays."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept_sha256)
 

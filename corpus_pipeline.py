@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import read_corpus_table
 from pixelmill.llm.decontamination import completion_items, drop_contaminated
-from pixelmill.llm.jobs import MIN_SCORE, quality_model
+from pixelmill.llm.jobs import MIN_SCORE, quality_model, read_documents
 from pixelmill.llm.line_dedup import drop_repeated_lines
 from pixelmill.llm.near_duplicates import drop_near_duplicates
 from pixelmill.llm.packing import Tokenizer, plan_batches
@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on `documents`, handing each result on as Parquet in the shared folder."""
     folder = new_run_folder(spark, "corpus_pipeline")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")

@@ -32,14 +32,21 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def drawn(bound: int, n_rows: int, purpose: str) -> Column:
-    """Whether a `doc_id` is among about `bound` of `n_rows`. Each purpose has its own draw."""
+def drawn(bound: int, n_rows: int, *keys: Column | str) -> Column:
+    """Whether a hash of the keys puts a row among about `bound` of `n_rows`."""
     scale = 2**53
-    return F.pmod(F.xxhash64(F.lit(purpose), "doc_id"), scale) < scale * (bound / max(n_rows, 1))
+    return F.pmod(F.xxhash64(*keys), scale) < scale * (bound / max(n_rows, 1))
+
+
+def bounded_sample(rows: DataFrame, bound: int) -> DataFrame:
+    """At most `bound` of some distinct rows, in one partition and always in the same order."""
+    rows = materialize(rows)
+    chosen = rows.filter(drawn(bound, rows.count(), *rows.columns))
+    return chosen.orderBy(F.xxhash64(*rows.columns)).limit(bound)
 
 
 def sample_labels(labels: DataFrame, bound: int) -> DataFrame:
-    """At most `bound` rows of (doc_id, label), few enough to broadcast, and the same on every run.
+    """A `bounded_sample` of (doc_id, label), few enough to broadcast.
 
     Only labels 0 and 1 count. A document that has both is left out, and repeats count once.
     """
@@ -48,11 +55,5 @@ def sample_labels(labels: DataFrame, bound: int) -> DataFrame:
         known.groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .filter(F.col("label") == F.col("highest"))
-        .select("doc_id", F.col("label").cast("int"))
     )
-    agreed = materialize(agreed)
-    n_labels = agreed.count()
-    if n_labels <= bound:
-        return agreed
-    chosen = agreed.filter(drawn(bound, n_labels, "labels"))
-    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
+    return bounded_sample(agreed.select("doc_id", F.col("label").cast("int")), bound)

@@ -1,6 +1,6 @@
 """Find credentials in text, and let a random forest throw out the false alarms.
 
-Patterns propose candidates generously. A forest learned from reviewed findings then scores each by
+Patterns propose candidates generously. A forest learned from labelled findings then scores each by
 its length, character transitions, dictionary coverage, path and neighbouring words. Its trees are
 SQL expressions, so a scan runs on built-in functions only.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import bind
-from pixelmill.llm.corpus import text_or_empty
+from pixelmill.llm.corpus import bounded_sample, text_or_empty
 from pixelmill.llm.secret_features import secret_features
 from pixelmill.runtime import materialize
 
@@ -77,15 +77,14 @@ def fit_forest(
     max_examples: int = 20_000,
     seed: int = 0,
 ) -> Forest:
-    """Learn from reviewed findings: value, path, before, after, and label 1 for a real secret or 0.
+    """Learn from labelled findings: value, path, before, after, and label 1 for a real secret or 0.
 
-    It uses the `max_examples` distinct findings with the lowest hashes; other labels are ignored.
-    Without any, every candidate scores 1, so that nothing is waved through unreviewed.
+    It uses a hash sample of at most `max_examples` distinct findings; other labels are ignored.
+    Without any, every candidate scores 1, so that nothing is waved through unchecked.
     """
-    reviewed = findings.filter(F.col("label").isin(0, 1))
-    reviewed = reviewed.select("value", "path", "before", "after", F.col("label").cast("double"))
-    # One sorted partition of bounded size makes the forest the same on any cluster.
-    examples = reviewed.distinct().orderBy(F.xxhash64(*reviewed.columns)).limit(max_examples)
+    labelled = findings.filter(F.col("label").isin(0, 1))
+    labelled = labelled.select("value", "path", "before", "after", F.col("label").cast("double"))
+    examples = bounded_sample(labelled.distinct(), max_examples)
     features = secret_features()
     examples = materialize(examples.withColumns(features).select("label", *features))
     if examples.isEmpty():

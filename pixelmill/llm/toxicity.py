@@ -23,6 +23,7 @@ WEIGHT_PRICE = 0.5
 BIAS_PULL = 0.1
 STEPS = 1500
 
+_COUNTS = ("n_uses", "n_texts", "n_toxic")
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
 _RATES = pa.list_(pa.struct({"term": pa.string(), "rate": pa.float64()}))
 
@@ -70,7 +71,7 @@ def fit_lexicon(
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of examples, in how many texts and toxic texts each word and stem occurs."""
+    """Per slice, each word's or stem's uses, texts and toxic texts. A word counts once a text."""
     folder = Folder()
     for batch in batches:
         for part in text_slices(batch["text"]):
@@ -82,12 +83,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 terms = spelling.dictionary_encode()
                 term_no = terms.indices.fill_null(-1).to_numpy()[words.indices.to_numpy()]
                 uses = np.sort(((text_no << 32) | term_no)[term_no >= 0])
-                uses = uses[np.diff(uses, prepend=-1) != 0]
-                n_texts, n_toxic = (
+                holders = uses[np.diff(uses, prepend=-1) != 0]
+                counts = (
                     np.bincount(chosen & 0xFFFFFFFF, minlength=len(terms.dictionary))
-                    for chosen in (uses, uses[label[uses >> 32] == 1])
+                    for chosen in (uses, holders, holders[label[holders >> 32] == 1])
                 )
-                yield pa.record_batch(dict(term=terms.dictionary, n_texts=n_texts, n_toxic=n_toxic))
+                yield pa.record_batch([terms.dictionary, *counts], ["term", *_COUNTS])
 
 
 def _spellings(words: pa.Array) -> Iterator[pa.Array]:
@@ -100,18 +101,25 @@ def _spellings(words: pa.Array) -> Iterator[pa.Array]:
 
 def _candidates(examples: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
     """The terms with the most evidence: the log likelihood ratio of their texts' toxic share."""
-    counts = (
-        examples.mapInArrow(_count_terms, "term string, n_texts bigint, n_toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-    )
+    schema = ", ".join(["term string", *(f"{name} bigint" for name in _COUNTS)])
+    by_term = examples.mapInArrow(_count_terms, schema).groupBy("term")
+    counts = by_term.agg(*(F.sum(name).alias(name) for name in _COUNTS))
     toxic, clean = F.col("n_toxic"), F.col("n_texts") - F.col("n_toxic")
     precision = toxic / F.col("n_texts")
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0.0)
     evidence = (toxic * F.log(precision / toxic_share) + against).alias("evidence")
     telling = (toxic >= MIN_TOXIC_DOCUMENTS) & (precision > max(MIN_PRECISION, toxic_share))
-    best = counts.filter(telling).select("term", evidence).orderBy(F.desc("evidence"), "term")
-    return dict(best.limit(count).collect())
+    ranked = counts.filter(telling).select("term", "n_uses", evidence)
+    best = ranked.orderBy(F.desc("evidence"), "term").limit(count).collect()
+    # A stem that matches only what a longer term does, as `lose*` beside `loser`, is only a risk.
+    n_uses = {row.term: row.n_uses for row in best}
+    needless = {
+        stem
+        for term in n_uses
+        for stem in (f"{term[:length]}*" for length in STEM_LENGTHS)
+        if stem != term and n_uses.get(stem) == n_uses[term]
+    }
+    return {row.term: row.evidence for row in best if row.term not in needless}
 
 
 def _reweigh(examples: DataFrame, lexicon: Lexicon, evidence: dict[str, float]) -> Lexicon:

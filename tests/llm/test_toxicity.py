@@ -90,7 +90,9 @@ def test_new_stems_are_learned_among_odd_rows(spark):
     odd_labels = [(None, 1), (900, 0), (905, 0), (907, 1), (907, 0), (0, 1), (903, None), (901, 7)]
     labels = [(i, int(i % 5 == 0)) for i in range(300)] + odd_labels
     labels = spark.createDataFrame(labels, "doc_id bigint, label int")
-    scored = score_toxicity(docs, fit_lexicon(docs, labels, max_examples=200))
+    lexicon = fit_lexicon(docs, labels, max_examples=200)
+    assert "grobx*" in lexicon.weights and "grob*" not in lexicon.weights
+    scored = score_toxicity(docs, lexicon)
     scores = scored.filter("score = 'theirs'").select("doc_id", "toxicity.score").collect()
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert {doc_id for doc_id, score in scores if score >= 0.3} == {*range(0, 300, 5), 1000, 1001}

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pixelmill.llm.words import Words, from_binary, shingles, to_binary
+from pixelmill.operators.skew import shuffle_width
 from pixelmill.runtime import summary_tasks
 
 # The top 24 bits of a hash choose its range, and only the other 40 are sent. A range holds about a
 # million shingles at any corpus size, so about one in a million shares its count with another.
 TAG_BYTES = 5
 ROW_BYTES = 64
+BLOCKS_PER_TASK = 32
 
-_QUESTIONS = "block bigint, hash_range bigint, tags binary, counts binary"
-_ANSWERS = "block bigint, hash_range bigint, frequencies binary"
+_QUESTIONS = "block int, hash_range int, tags binary, counts binary"
+_ANSWERS = "block int, hash_range int, frequencies binary"
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,8 @@ class _Block:
         tags = self.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TAG_BYTES]
         return pa.table(
             {
-                "block": np.full(len(starts), block),
-                "hash_range": hash_range[starts],
+                "block": np.full(len(starts), block, np.int32),
+                "hash_range": hash_range[starts].astype(np.int32),
                 "tags": to_binary(tags, offsets),
                 "counts": to_binary(np.bincount(self.shingle_no).astype(np.uint32), offsets),
             }
@@ -100,13 +102,17 @@ def map_weighted_shingles(
     """
     n_texts, n_bytes = distinct.agg(F.count("*"), F.sum("n_bytes")).first()
     n_blocks = max(summary_tasks(texts.sparkSession), math.ceil((n_bytes or 0) / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", "text_key"), n_blocks).alias("block")
+    n_tasks = min(n_blocks, max(shuffle_width(texts.sparkSession), n_blocks // BLOCKS_PER_TASK))
+    block = F.pmod(F.xxhash64("doc_id", "text_key"), n_blocks).cast("int").alias("block")
     owned = distinct.select(block, "text_key")
 
-    def blocks() -> GroupedData:
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Blocks or ranges in turn to the tasks, since hashing so few would load them unevenly."""
         # Both passes read one shuffle of the texts; the renaming only tells their columns apart.
-        dealt = texts.select(block, "text_key", "text")
-        return dealt.toDF(*dealt.columns).groupBy("block")
+        return rows.toDF(*rows.columns).repartitionById(n_tasks, F.col(number)).groupBy(number)
+
+    def blocks() -> GroupedData:
+        return dealt(texts.select(block, "text_key", "text"), "block")
 
     def ask(key: tuple[pa.Scalar], rows: pa.Table, own: pa.Table) -> pa.Table:
         return _Block(rows, own["text_key"], shingle_words).questions(key[0].as_py(), n_blocks)
@@ -114,7 +120,7 @@ def map_weighted_shingles(
     def apply(rows: pa.Table, mail: pa.Table) -> pa.Table:
         return function(_Block(rows, mail["text_key"], shingle_words).weigh(mail, n_texts))
 
-    questions = blocks().cogroup(owned.groupBy("block")).applyInArrow(ask, _QUESTIONS)
-    answers = questions.groupBy("hash_range").applyInArrow(_answer, _ANSWERS)
+    questions = blocks().cogroup(dealt(owned, "block")).applyInArrow(ask, _QUESTIONS)
+    answers = dealt(questions, "hash_range").applyInArrow(_answer, _ANSWERS)
     mail = answers.unionByName(owned, allowMissingColumns=True)
-    return blocks().cogroup(mail.groupBy("block")).applyInArrow(apply, schema)
+    return blocks().cogroup(dealt(mail, "block")).applyInArrow(apply, schema)

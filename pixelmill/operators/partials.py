@@ -13,10 +13,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.runtime import summary_tasks
+from pixelmill.runtime import materialize, summary_tasks
 
 MERGE_FAN_IN = 64
 MAX_UNMERGED_BYTES = 32 * 2**20
+MAX_COLLECTED_BYTES = 48 * 2**20
 MAX_RESULT_BYTES = 2**30
 # A result up to this size costs a task little to send, next to reading one partition.
 SMALL_RESULT_BYTES = 2**20
@@ -93,4 +94,16 @@ def reduce_partials(
             .groupBy("group_no", "part_no", "lane")
             .applyInArrow(merge_lane, _SCHEMA)
         )
-    return _merge_all(partials.toArrow().to_batches(), merge)
+    return _merge_all(_fetch(partials, result_bytes), merge)
+
+
+def _fetch(partials: DataFrame, result_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Collect the matrices, a large result in instalments, as the JVM holds several copies."""
+    n_instalments = math.ceil(result_bytes / MAX_COLLECTED_BYTES)
+    if n_instalments <= 1:
+        yield from partials.toArrow().to_batches()
+        return
+    instalment = F.pmod(F.hash("group_no", "part_no"), n_instalments)
+    stored = materialize(partials)
+    for number in range(n_instalments):
+        yield from stored.filter(instalment == number).toArrow().to_batches()

@@ -43,10 +43,15 @@ class NearDuplicateSettings:
 
     With 25 bands of 5 samples, a pair at similarity 0.8 is missed with probability 5e-5 and a pair
     at 0.9 with 2e-10. The two sizes in bytes never change a result.
+
+    The rarest shingle weighs at most 1 + `idf_gain` times the commonest. Without that bound, a
+    large family of near copies would make its own shingles worthless and fall apart. At 1.25, texts
+    whose unweighted similarity is 0.9 reach 0.8 in any family and any corpus.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_gain: float = 1.25
     n_bands: int = 25
     band_samples: int = 5
     seed: int = 0
@@ -56,6 +61,8 @@ class NearDuplicateSettings:
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must lie in (0, 1], not at {self.threshold}")
+        if self.idf_gain < 0:
+            raise ValueError(f"idf_gain must not be negative: {self.idf_gain}")
 
     @property
     def overlap_share(self) -> float:
@@ -120,6 +127,7 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
         lambda vectors: _sketch(vectors, settings),
         _SKETCHES,
         settings.shingle_words,
+        settings.idf_gain,
         settings.block_bytes,
     )
     return rows.drop("n_bytes"), _with_roots(distinct, _connect(materialize(sketches), settings))

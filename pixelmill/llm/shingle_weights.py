@@ -67,11 +67,12 @@ class _Block:
             }
         )
 
-    def weigh(self, answers: pa.Table, n_texts: int) -> WeightedShingles:
+    def weigh(self, answers: pa.Table, n_texts: int, idf_gain: float) -> WeightedShingles:
         """Multiply the counts by the smoothed inverse document frequencies."""
         in_order = answers.sort_by("hash_range")["frequencies"].drop_null()
         frequency = from_binary(in_order, np.float32)[0].astype(np.float64)[self.shingle_no]
-        weight = self.count * (1 + np.log((1 + n_texts) / (1 + frequency)))
+        idf = np.log((1 + n_texts) / frequency) / np.log(1 + n_texts)
+        weight = self.count * (1 + idf_gain * idf)
         shingle = self.distinct[self.shingle_no]
         return WeightedShingles(self.text_keys, self.text_no, shingle, weight, frequency > 1)
 
@@ -92,13 +93,15 @@ def map_weighted_shingles(
     function: Callable[[WeightedShingles], pa.Table],
     schema: str,
     shingle_words: int,
+    idf_gain: float,
     block_bytes: int,
 ) -> DataFrame:
     """Apply a function to the vectors of all distinct texts, block by block.
 
     `texts` has doc_id, text_key and text. `distinct` has one row per text_key, with the doc_id of
     one of its copies and n_bytes, the size of all of them. A shingle weighs its count in the text
-    times 1 + ln((1 + n) / (1 + df)), where df of the n distinct texts hold it.
+    times 1 + `idf_gain` * idf. If df of the n distinct texts hold it, idf is ln((1 + n) / df) as a
+    share of its largest value, ln(1 + n), so the range of weights is the same in every corpus.
     """
     n_texts, n_bytes = distinct.agg(F.count("*"), F.sum("n_bytes")).first()
     n_blocks = max(summary_tasks(texts.sparkSession), math.ceil((n_bytes or 0) / block_bytes))
@@ -118,7 +121,8 @@ def map_weighted_shingles(
         return _Block(rows, own["text_key"], shingle_words).questions(key[0].as_py(), n_blocks)
 
     def apply(rows: pa.Table, mail: pa.Table) -> pa.Table:
-        return function(_Block(rows, mail["text_key"], shingle_words).weigh(mail, n_texts))
+        counted = _Block(rows, mail["text_key"], shingle_words)
+        return function(counted.weigh(mail, n_texts, idf_gain))
 
     questions = blocks().cogroup(dealt(owned, "block")).applyInArrow(ask, _QUESTIONS)
     answers = dealt(questions, "hash_range").applyInArrow(_answer, _ANSWERS)

@@ -32,8 +32,8 @@ def brute_force_classes(rows: list[tuple[int, str]]) -> dict[int, int]:
             holders[shingle].append(text)
 
     def weight(bag: Counter) -> float:
-        rarity = ((1 + len(counts)) / (1 + len(holders[shingle])) for shingle in bag)
-        return sum(n * (1 + math.log(each)) for n, each in zip(bag.values(), rarity))
+        idf = (1 - math.log(len(holders[shingle]), 1 + len(counts)) for shingle in bag)
+        return sum(n * (1 + 1.25 * each) for n, each in zip(bag.values(), idf))
 
     group = {text: {text} for text in counts}
     for one, other in {pair for texts in holders.values() for pair in combinations(texts, 2)}:
@@ -96,6 +96,15 @@ def test_a_third_of_the_rows_in_one_class_meet_at_small_tables(spark, monkeypatc
     assert max(table_sizes) < 100 and sum(table_sizes) < 8 * 1000
 
 
+@pytest.mark.parametrize("n_others", [0, 2000])
+def test_a_large_family_with_one_changed_word_each_stays_together(spark, n_others):
+    # Any two share 91 of their 101 shingles, and those are the commonest in the corpus.
+    family = [(i, edited(prose(100, 1), [50], i)) for i in range(1000)]
+    others = [(i, prose(10, i)) for i in range(1000, 1000 + n_others)]
+    classes = classes_of(near_duplicate_classes(documents(spark, family + others)))
+    assert classes == {i: 0 for i, _ in family} | {i: i for i, _ in others}
+
+
 def test_rare_shingles_and_repeats_weigh_more(spark):
     footer, story, chant = prose(120, 1), prose(60, 2), " la" * 100
     pages = [(i, f"{prose(10, 10 + i)} {footer}") for i in range(30)]

@@ -37,6 +37,11 @@ MATCHER = Matcher(STARTING_LEXICON)
         ("an oxymoron, a closer look at idiom 10537", []),
         ("put it in the tr4sh can, it is idiot-proof", []),
         ("You are trash. Can you leave the trash can?", ["trash"]),
+        ("Du V0llidiot, halt die Klappe", ["halt die klappe", "vollidiot*"]),
+        ("pauvre con, espèce de bâtard", ["batard", "pauvre con"]),
+        ("¡Eres un 1mbécil y un estúpido!", ["estupido*", "imbecil"]),
+        ("café con leche, y sacar la basura", []),
+        ("Das ist dumm gelaufen. Un pain bâtard, s'il vous plaît", []),
     ],
 )
 def test_disguises_are_folded_and_exceptions_excused(text, terms):

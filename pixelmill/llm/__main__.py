@@ -11,7 +11,10 @@ JOBS = {
     for job in (
         jobs.quality_scores,
         jobs.toxicity_scores,
+        jobs.capture_verdicts,
         jobs.license_report,
+        jobs.secret_report,
+        jobs.redacted_documents,
         jobs.repeated_line_report,
         jobs.duplicate_classes,
         jobs.contamination_report,

@@ -8,7 +8,7 @@ from pixelmill.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` with all its columns."""
+    """Read a table of a data folder, such as `documents` or `labels`, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

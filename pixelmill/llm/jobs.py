@@ -12,7 +12,9 @@ from pixelmill.llm.near_duplicates import near_duplicate_classes
 from pixelmill.llm.neighbours import build_index, nearest_neighbours
 from pixelmill.llm.packing import Tokenizer, plan_batches
 from pixelmill.llm.quality import QualityModel, describe_texts, fit_quality, score_quality
+from pixelmill.llm.secret_scan import fit_forest, redact_secrets, scan_secrets, without_values
 from pixelmill.llm.toxicity import fit_lexicon, score_toxicity
+from pixelmill.llm.url_lists import judge_captures, validity_intervals
 from pixelmill.runtime import task_slots
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.tables import table_path
@@ -114,6 +116,28 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(vectors), queries)
 
 
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of `captures`, judged by the lists in `url_entries` as they stood at its fetch."""
+    intervals = validity_intervals(read_corpus_table(spark, data_dir, "url_entries"))
+    return judge_captures(read_corpus_table(spark, data_dir, "captures"), intervals)
+
+
+def _scanned(docs: DataFrame, data_dir: str) -> DataFrame:
+    forest = fit_forest(read_corpus_table(docs.sparkSession, data_dir, "findings"))
+    return scan_secrets(docs, forest, "path" if "path" in docs.columns else None)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold possible secrets, judged by a forest learned from `findings`."""
+    return without_values(_scanned(read_documents(spark, data_dir), data_dir))
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with the secrets that `secret_report` confirms masked in their texts."""
+    docs = read_documents(spark, data_dir)
+    return redact_secrets(docs, _scanned(docs, data_dir))
+
+
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of what stays."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")

@@ -172,6 +172,19 @@ def scan_secrets(
     return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
+def without_values(findings: DataFrame) -> DataFrame:
+    """The rows of `scan_secrets` without any text: a value appears as its length and SHA-256."""
+    return findings.select(
+        "doc_id",
+        "start",
+        F.length("value").alias("length"),
+        "kind",
+        F.sha2("value", 256).alias("value_sha256"),
+        "score",
+        "is_secret",
+    )
+
+
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace in `text` the secrets that `scan_secrets` found in it. All rows and columns stay."""
     span = F.struct("start", (F.col("start") + F.length("value")).alias("end"))

@@ -35,10 +35,13 @@ def brute_force_classes(rows: list[tuple[int, str]]) -> dict[int, int]:
         idf = (1 - math.log(len(holders[shingle]), 1 + len(counts)) for shingle in bag)
         return sum(n * (1 + 1.25 * each) for n, each in zip(bag.values(), idf))
 
+    total = {text: weight(bag) for text, bag in counts.items()}
     group = {text: {text} for text in counts}
     for one, other in {pair for texts in holders.values() for pair in combinations(texts, 2)}:
         if group[one] is not group[other]:
-            if weight(counts[one] & counts[other]) >= 0.8 * weight(counts[one] | counts[other]):
+            smaller, larger = sorted((counts[one], counts[other]), key=len)
+            overlap = weight(smaller & larger)
+            if overlap >= 0.8 * (total[one] + total[other] - overlap):
                 group |= dict.fromkeys(merged := group[one] | group[other], merged)
     first_id = dict(sorted(((text, doc_id) for doc_id, text in rows), reverse=True))
     return {doc_id: min(map(first_id.get, group[text])) for doc_id, text in rows}

@@ -45,6 +45,9 @@ EXTRA_WORDS = 100
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _STAND_INS = re.compile(r"[0-9@$!][^ ]*")
+# Four or more single characters with the same separator between them, as in `i.d.i.o.t`.
+_SPACED_OUT = re.compile(r"\b\w([ .*/-])(?:\w\1){2,}\w\b")
+_STRETCHED = re.compile(r"([^\W\d])\1\1+")
 
 
 class _Translation(dict):
@@ -84,11 +87,20 @@ class Folder:
     def words(self, text: str) -> list[str]:
         """Fold widths and homoglyphs, drop invisible characters, and read `1d10t` aloud.
 
-        Numbers stay numbers, and signs at the end of a word are punctuation.
+        Letters that are spaced out become one word. Numbers stay numbers, and signs at the end of
+        a word are punctuation.
         """
-        folded = unicodedata.normalize("NFKC", text).translate(self._characters)
+        joined = _SPACED_OUT.sub(self._close_up, unicodedata.normalize("NFKC", text))
+        folded = joined.translate(self._characters)
         return _STAND_INS.sub(self._spell_out, folded.replace(STOP, f" {STOP} ")).split()
 
+    @staticmethod
+    def _close_up(match: re.Match) -> str:
+        """Rows of digits, or of a few symbols that repeat as in a table or formula, stay apart."""
+        characters = match[0][::2]
+        is_word = len(set(characters)) > 3 and not characters.isdigit()
+        return characters if is_word else match[0]
+
     @staticmethod
     def _spell_out(match: re.Match) -> str:
         tail = match[0].rstrip("@$!")
@@ -134,10 +146,22 @@ class Matcher:
         return f" {' '.join(words)} ".replace("l", "i")
 
     def rates(self, text: str) -> dict[str, float]:
-        """Each term's hits per 100 words, leaving out those that lie within an exception."""
+        """Each term's hits per 100 words, leaving out those that lie within an exception.
+
+        A letter that stands three or more times in a row is also read as one and as two. A term
+        gets the hits of the reading in which it has the most.
+        """
         if not len(self._automaton):
             return {}
         words = self._folder.words(text)
+        hits, plain = self._hits(words), " ".join(words)
+        if _STRETCHED.search(plain):
+            for letters in (r"\1", r"\1\1"):
+                hits |= self._hits(_STRETCHED.sub(letters, plain).split())
+        scale = 100 / (len(words) - words.count(STOP) + EXTRA_WORDS) if hits else 0
+        return {term: count * scale for term, count in hits.items()}
+
+    def _hits(self, words: list[str]) -> Counter:
         line = self._line(words)
         found = {
             (end + 1 - length, closed - end, term is not None, term or "")
@@ -150,8 +174,7 @@ class Matcher:
                 excused_until = max(excused_until, -negated_end)
             elif -negated_end > excused_until:
                 hits[term] += 1
-        scale = 100 / (len(words) - words.count(STOP) + EXTRA_WORDS) if hits else 0
-        return {term: count * scale for term, count in hits.items()}
+        return hits
 
     def judge(self, text: str) -> dict:
         """The text's score from 0 to 1, and its distinct terms."""

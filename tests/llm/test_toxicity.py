@@ -33,6 +33,9 @@ MATCHER = Matcher(STARTING_LEXICON)
         ("i​díot", ["idiot"]),
         ("what a 1o5er, $cum and tr@sh", ["loser", "scum", "trash"]),
         ("5cumbags", ["scumbag*"]),
+        ("you i d i o t, a m-o-r-o-n and a L.0.S.E.R.", ["idiot", "loser", "moron"]),
+        ("stuuupid asssshole, idi0o0ot", ["asshole*", "idiot", "stupid"]),
+        ("call 1 0 5 3 7 about the traaash can of the U.S.S.R.", []),
         ("kill   your-self or kill, yourself", ["kill yourself"]),
         ("an oxymoron, a closer look at idiom 10537", []),
         ("put it in the tr4sh can, it is idiot-proof", []),
@@ -65,6 +68,15 @@ def test_matches_equal_a_plain_search(words):
     assert rates == pytest.approx({term: 100 * n / (len(words) + 100) for term, n in hits.items()})
 
 
+def test_a_hit_counts_once_however_a_stretched_word_is_read():
+    assert MATCHER.rates("sooo you idiot, idiooot") == MATCHER.rates("so you idiot, idiot")
+
+
+def test_endless_runs_of_letters_hold_no_term():
+    for text in ("a" * 1_000_000, "a b c d " * 200_000, "a.b-" * 200_000):
+        assert MATCHER.rates(text) == {}
+
+
 def test_one_insult_counts_less_in_a_longer_text():
     short, long = (MATCHER.judge(f"{prose(size, 0)} moron")["score"] for size in (10, 2000))
     assert short > 0.7 and long < 0.05

@@ -22,7 +22,19 @@ def _parts(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(plain, _URL, group) for group in (1, 2))
     decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     segments = F.split(F.lower(F.coalesce(decoded, path)), "/")
-    return F.array_remove(F.split(host, r"\."), ""), F.array_remove(segments, "")
+    return F.array_remove(F.split(host, r"\."), ""), bind(_without_dots, segments)
+
+
+def _without_dots(segments: Column) -> Column:
+    """The path that a server resolves: `..` takes back a segment, and `.` and empty ones go."""
+
+    def step(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    named = F.array_remove(F.array_remove(segments, ""), ".")
+    resolved = F.aggregate(named, F.array().cast("array<string>"), step)
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(named)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -67,7 +79,8 @@ def judge_captures(
 
     Captures have a url and the timestamp fetched_at. Of the intervals that cover both, the one with
     the longest host decides, then that with the longest path; then block beats allow, and the first
-    list by name is reported. Scheme, port, query and letter case play no part.
+    list by name is reported. Scheme, port, query and letter case play no part, and `.` and `..` in
+    a path are resolved first.
 
     Every row comes back once, repeats included. A capture without a host or a time is not blocked.
     `id_column` only serves to spread a much-fetched URL over tasks.

@@ -1,7 +1,10 @@
 """The temporal list join against replaying all entries for each capture. Hosts are made up."""
 
+import posixpath
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
+from urllib.parse import unquote
 
 from pixelmill.llm.url_lists import judge_captures, validity_intervals
 from tests.llm import made_up
@@ -100,6 +103,19 @@ def test_spellings_boundaries_and_odd_captures(spark):
     assert sorted(row.url for row in rows if row.blocked) == sorted(url for _, url, _ in blocked)
 
 
+def test_dot_segments_neither_dodge_a_block_nor_borrow_an_allowance(spark):
+    entries = [
+        ("spam", "a.test/bad", "block", day(0), None),
+        ("spam", "a.test/bad/./fine", "allow", day(0), None),
+    ]
+    paths = list(map("/".join, product(["bad", "fine", ".", "..", "%2E%2e"], repeat=4)))
+    captures = [(i, f"http://a.test/{path}", moment(1)) for i, path in enumerate(paths)]
+    resolved = (posixpath.normpath(f"/{unquote(path)}") + "/" for path in paths)
+    expected = [path.startswith("/bad/") and not path.startswith("/bad/fine/") for path in resolved]
+    verdicts = judge(spark, captures, entries).select("page_id", "blocked").collect()
+    assert dict(verdicts) == dict(enumerate(expected))
+
+
 def test_one_url_with_most_captures_is_spread_over_tasks(spark, session_settings):
     session_settings(
         {

@@ -18,7 +18,8 @@ from pixelmill.operators.featurizers import Featurizer, vector_blocks
 from pixelmill.operators.partials import Key, reduce_partials
 
 # The symmetric scatter matrix travels as panels of this many rows, cut off at the diagonal.
-PANEL_ROWS = 128
+# A task holds several copies of a panel, which is 2 MB at 8,000 features.
+PANEL_ROWS = 32
 # With fewer rows per group than this, a task spends longer sending its result than computing it.
 MIN_ROWS_PER_TASK = 2000
 

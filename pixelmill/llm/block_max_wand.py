@@ -35,7 +35,8 @@ class BlockMaxIndex:
         order = np.lexsort((entries, term_no))
         term_no, self._entry, self._impact = term_no[order], entries[order], impacts[order]
         self._n_blocks = int(entries.max()) // block_size + 1
-        self._posting_key = term_no * self._n_blocks * block_size + self._entry
+        self._keys_per_term = self._n_blocks * block_size
+        self._posting_key = term_no * self._keys_per_term + self._entry
 
         # A run is what one term has in one block.
         self._run_start = np.flatnonzero(_run_starts(self._posting_key // block_size))
@@ -50,6 +51,12 @@ class BlockMaxIndex:
         places = np.searchsorted(self.terms[:-1], terms)
         return np.where(self.terms[places] == terms, places, -1)
 
+    def scores(self, term_no: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What each of some entries scores for one query, however little."""
+        keys = np.unique(term_no)[:, None] * self._keys_per_term + entries
+        places = np.searchsorted(self._posting_key[:-1], keys)
+        return np.where(self._posting_key[places] == keys, self._impact[places], 0).sum(axis=0)
+
     def search(self, query_no: np.ndarray, term_no: np.ndarray, threshold: float) -> Hits:
         """Query, entry and score of every pair that reaches a positive threshold.
 

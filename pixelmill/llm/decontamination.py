@@ -1,8 +1,9 @@
 """Find test items of a benchmark in training documents.
 
 Items are indexed with BM25 weights. Every passage of every document is a query, and block-max WAND
-retrieves all items that score above a threshold. A retrieved item counts as leaked only if enough
-of its question or answer is really there, word for word.
+retrieves all items that score above a threshold. An excerpt can score next to nothing, so a second
+index, of short phrases, retrieves every item that shares enough of them with a document to be a
+leak. A retrieved item counts as leaked only if enough of it is really there, word for word.
 """
 
 import math
@@ -11,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import int_div
 from pixelmill.llm.block_max_wand import BlockMaxIndex
 from pixelmill.llm.corpus import text_or_empty
-from pixelmill.llm.words import Words, map_texts, ngram_hashes, offsets_of
+from pixelmill.llm.words import Words, expand_runs, map_texts, ngram_hashes, offsets_of
 from pixelmill.operators.ranking import with_running_total
 from pixelmill.operators.skew import with_group_totals
 from pixelmill.runtime import materialize
@@ -36,7 +38,8 @@ class LeakSettings:
 
     Passages have twice `stride` words and start every `stride` words. Items are indexed in pieces
     of at most `stride` words, so a copied piece always lies whole in some passage. `min_score` is a
-    share of the BM25 score that a piece gets from its own text.
+    share of the BM25 score that a piece gets from its own text. Passages that reach it are verified
+    together. It rules out no leak, since shared phrases retrieve the other passages one by one.
 
     The overlap of a question or answer is the share of its words that lie in a run of `ngram` words
     found near the retrieving passages. Parts that reach `min_overlap` count, and must have
@@ -55,6 +58,11 @@ class LeakSettings:
     run_words: int = 13
     shard_words: int = 1_000_000
 
+    @property
+    def phrase_words(self) -> int:
+        """So many consecutive words are in every leak: one part holds half of `min_words`."""
+        return max(1, min(self.ngram, self.run_words, math.ceil(self.min_words / 2)))
+
 
 def completion_items(benchmark: DataFrame) -> DataFrame:
     """Items (item_id, question, answer) from plain texts: the last third is to be completed."""
@@ -143,8 +151,35 @@ def _bm25_postings(items: DataFrame, n_pieces: int, mean_length: float) -> DataF
     return weights.select("shard", "item_key", "piece_no", "term", impact.alias("impact"))
 
 
+def _phrase_index(items: pa.Table, settings: LeakSettings) -> BlockMaxIndex:
+    """The phrases of each item, weighted so that any text that leaks the item scores 1 or more.
+
+    A phrase counts as one of the fewest that can make a leak: those of a verbatim run, or those
+    that cover enough of its question or answer when laid end to end.
+    """
+    size, n_words = settings.phrase_words, items["n_words"].to_numpy()
+    first_word = offsets_of(n_words)[:-1]
+    words = np.empty(n_words.sum(), np.uint64)
+    fewest = np.repeat(np.minimum(n_words, settings.run_words) - size + 1.0, n_words)
+    start = first_word
+    for name in ("question", "answer"):
+        length = pc.list_value_length(items[name]).to_numpy()
+        _, places = expand_runs(start, length)
+        words[places] = pc.list_flatten(items[name]).to_numpy().view(np.uint64)
+        enough = np.maximum(settings.min_overlap * length, settings.min_words - (n_words - length))
+        item_no, places = expand_runs(start, np.maximum(length - size + 1, 0))
+        fewest[places] = np.clip(np.ceil(enough / size)[item_no], 1, fewest[places])
+        start = start + length
+
+    item_no, places = expand_runs(first_word, n_words - size + 1)
+    phrases, phrase_no = np.unique(ngram_hashes(words, size)[places], return_inverse=True)
+    pairs, posting = np.unique((phrase_no << 32) | item_no, return_inverse=True)
+    impact = np.minimum(np.bincount(posting, 1 / fewest[places]), 1)
+    return BlockMaxIndex(phrases[pairs >> 32], pairs & 0xFFFFFFFF, impact)
+
+
 class _LeakFinder:
-    """One shard of the items with its index."""
+    """One shard of the items with its indexes."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings):
         self._settings = settings
@@ -156,6 +191,7 @@ class _LeakFinder:
         pieces, entry = np.unique((item_no << 32) | piece_no, return_inverse=True)
         self._item_of_entry = pieces >> 32
         self._index = BlockMaxIndex(term.view(np.uint64), entry, impact)
+        self._phrases = _phrase_index(self._items, settings)
 
     def column(self) -> Column:
         """The leaks of this shard's items in `text`."""
@@ -164,13 +200,26 @@ class _LeakFinder:
     def _find(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         spellings = words.vocabulary_hashes()
+        hashes, retrieved = spellings.take(words.codes), self._retrieve(words, spellings)
         leaks = [[] for _ in range(len(texts))]
-        for (text_no, item_no), hits in self._retrieve(words, spellings).items():
-            text = spellings[words.codes[words.offsets[text_no] : words.offsets[text_no + 1]]]
-            if leak := self._verify(text, item_no, *zip(*hits)):
+        for text_no, item_no in retrieved.keys() | self._retrieve_by_phrases(words, hashes):
+            text = hashes[words.offsets[text_no] : words.offsets[text_no + 1]]
+            hits = retrieved.get((text_no, item_no))
+            leak = self._verify(text, item_no, *zip(*hits)) if hits else None
+            if leak := leak or self._verify_each_passage(text, item_no):
                 leaks[text_no].append(leak)
         return pa.array(leaks, _ARROW_LEAKS)
 
+    def _retrieve_by_phrases(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int]]:
+        """Each text and item that share enough phrases for a leak."""
+        size = self._settings.phrase_words
+        term_no = self._phrases.term_numbers(ngram_hashes(hashes, size))
+        places = np.flatnonzero(term_no >= 0)
+        text_no = np.searchsorted(words.offsets, places, "right") - 1
+        inside = places + size <= words.offsets[text_no + 1]
+        text_no, item_no, _ = self._phrases.search(text_no[inside], term_no[places[inside]], 1)
+        return set(zip(text_no, item_no))
+
     def _retrieve(self, words: Words, spellings: np.ndarray) -> dict[tuple[int, int], list]:
         """For each text and item, the first word and the score of the passages that retrieve it."""
         stride = self._settings.stride
@@ -194,16 +243,41 @@ class _LeakFinder:
             retrieved.setdefault(pair, []).append(hit)
         return retrieved
 
+    def _parts(self, item_no: int) -> dict[str, np.ndarray]:
+        return {
+            name: self._items[name][item_no].values.to_numpy().view(np.uint64)
+            for name in ("question", "answer")
+        }
+
+    def _verify_each_passage(self, text: np.ndarray, item_no: int) -> dict | None:
+        """The leak around any one passage, whatever it scores.
+
+        Passages are tried by the number of the item's phrases around them, and then in them.
+        """
+        stride, size = self._settings.stride, self._settings.phrase_words
+        whole = np.concatenate(list(self._parts(item_no).values()))
+        shared = np.flatnonzero(np.isin(ngram_hashes(text, size), ngram_hashes(whole, size)))
+        starts = np.arange(max((len(text) - 1) // stride, 1)) * stride
+        within, around = (
+            np.searchsorted(shared, starts + 2 * stride + reach - size, "right")
+            - np.searchsorted(shared, starts - reach)
+            for reach in (0, len(whole))
+        )
+        pieces = np.arange(*np.searchsorted(self._item_of_entry, [item_no, item_no + 1]))
+        for start in starts[np.lexsort((-within, -around))[: np.count_nonzero(around)]]:
+            term_no = self._index.term_numbers(text[start : start + 2 * stride])
+            scores = self._index.scores(term_no[term_no >= 0], pieces)
+            if leak := self._verify(text, item_no, (start,), tuple(scores)):
+                return leak
+        return None
+
     def _verify(self, text: np.ndarray, item_no: int, starts: tuple, scores: tuple) -> dict | None:
         """The leak, if the words around the retrieving passages hold enough of the item."""
         settings = self._settings
         reach = self._items["n_words"][item_no].as_py()
         nearby = text[max(0, min(starts) - reach) : max(starts) + 2 * settings.stride + reach]
         leak = {"item_id": self._items["item_id"][item_no].as_py(), "score": min(max(scores), 1.0)}
-        parts = {
-            name: self._items[name][item_no].values.to_numpy().view(np.uint64)
-            for name in ("question", "answer")
-        }
+        parts = self._parts(item_no)
         evidence = 0
         for name, part in parts.items():
             if len(part):

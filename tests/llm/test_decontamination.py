@@ -80,6 +80,69 @@ def test_overlaps_are_verified_anywhere_in_a_text_and_alike_in_shards(spark):
     assert sharded == pytest.approx(whole)
 
 
+def leaked_pairs(spark, texts, items, leak_settings=LeakSettings()) -> set[tuple[int, int]]:
+    """The text and item number of each leak. Texts, questions and answers are lists of words."""
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    rows = [(i, *map(" ".join, parts)) for i, parts in enumerate(items)]
+    found = find_leaks(docs, spark.createDataFrame(rows, ITEM_SCHEMA), leak_settings).collect()
+    assert all(0 <= leak.score <= 1 for row in found for leak in row.leaks)
+    return {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+
+
+def test_a_run_of_thirteen_words_is_found_at_every_offset_of_an_item(spark):
+    item, other = made_up.words(60, 1), [f"other{i}" for i in range(100)]
+    texts = [
+        other[:start] + item[start : start + size] + other[start:]
+        for size in (13, 12)
+        for start in range(48)
+    ]
+    assert leaked_pairs(spark, texts, [(item[:40], item[40:])]) == {(i, 0) for i in range(48)}
+
+
+def test_a_short_part_is_found_whole_edited_or_split_but_not_strewn_far_apart(spark):
+    long, short = made_up.words(23, 1), made_up.words(9, 2)
+    other = [f"other{i}" for i in range(400)]
+    excerpts = [short, *(short[:4] + other[:gap] + short[5:] for gap in (1, 70, 400))]
+    texts = [other[:50] + excerpt + other[50:] for excerpt in excerpts]
+    found = leaked_pairs(spark, texts, [(long, short), (short, long)])
+    assert found == {(text_no, item_no) for text_no in range(3) for item_no in range(2)}
+
+
+@pytest.mark.parametrize(
+    "rules", [LeakSettings(shard_words=500), LeakSettings(ngram=5, min_words=5, run_words=9)]
+)
+def test_edited_excerpts_are_judged_as_by_comparing_every_text_with_every_item(spark, rules):
+    def n_found(part: list[str], text: str, size: int) -> int:
+        size = min(size, len(part))
+        starts = range(len(part) - size + 1)
+        shared = [i for i in starts if f" {' '.join(part[i : i + size])} " in text]
+        return len({i + step for i in shared for step in range(size)})
+
+    def is_leak(text: str, question: list[str], answer: list[str]) -> bool:
+        found = [(n_found(part, text, rules.ngram), len(part)) for part in (question, answer)]
+        evidence = sum(n for n, length in found if n >= rules.min_overlap * length)
+        return max(evidence, n_found(question + answer, text, rules.run_words)) >= rules.min_words
+
+    draw, other = np.random.default_rng(0), [f"other{i}" for i in range(80)]
+    items, texts = [], []
+    for seed in range(30):
+        item = made_up.words(5 + 2 * seed, seed)
+        cut = draw.integers(len(item) + 1)
+        items.append((item[:cut], item[cut:]))
+        for start in draw.integers(len(item) - 4, size=20):
+            excerpt = item[start : start + draw.integers(5, 30)]
+            excerpt = [word if draw.random() < 0.93 else "changed" for word in excerpt]
+            texts.append(other[: start + 1] + excerpt + other[start + 1 :])
+    expected = {
+        (text_no, item_no)
+        for text_no, text in enumerate(map(" ".join, texts))
+        for item_no, item in enumerate(items)
+        if is_leak(text, *item)
+    }
+    assert 0 < len(expected) < len(texts)
+    assert leaked_pairs(spark, texts, items, rules) == expected
+
+
 def test_odd_rows_odd_items_and_clashing_columns(spark):
     leaked = prose(50, 907)
     benchmark = [(1, leaked), (1, leaked), (None, prose(50, 906)), (2, None), (3, ""), (4, "the")]

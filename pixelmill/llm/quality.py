@@ -7,17 +7,20 @@ NeurIPS 2021). Features describe the form of a text, so one model serves many la
 
 import logging
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.llm.corpus import sample_labels
-from pixelmill.llm.words import Words, from_binary, map_texts, offsets_of, shingles
+from pixelmill.llm.words import Words, from_binary, map_texts, shingles
 from pixelmill.operators.featurizers import StoredVectors, list_array, map_vectors
+from pixelmill.operators.partials import Key, reduce_partials
 from pixelmill.runtime import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,6 +36,11 @@ CHARACTER_CLASSES = {
 WORD_FEATURES = ("short_words", "long_words", "doubled_words", "top_word", "repeated_phrases")
 FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
 _DESCRIPTION = StoredVectors(1 + len(FEATURES))
+_LEVELS = StoredVectors(len(FEATURES), "cell")
+
+# Unlabelled texts: model inputs and their counts, or a `_histogram` and its column of counts.
+Cells = np.ndarray | DataFrame
+Counts = np.ndarray | str
 
 # Shares of few words are noisy, so a text of n words keeps n / (n + STEADY_WORDS) of a deviation.
 STEADY_WORDS = 40
@@ -142,8 +150,35 @@ class QualityModel:
         return pa.array(np.where(features[:, 0] > 0, scores, 0.0))
 
 
+def _middles(levels: np.ndarray) -> np.ndarray:
+    """The model inputs at the middle of each grid cell."""
+    return _inputs((levels - np.sign(levels) / 2) * GRID_STEP)
+
+
+def _sum_cells(
+    cells: Cells, counts: Counts, sums: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int
+) -> np.ndarray:
+    """The `width` values of `sums` over all cells. Those in a table are summed where they lie."""
+    if isinstance(cells, np.ndarray):
+        return sums(cells, counts)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
+        total = np.zeros((1, width))
+        for batch in batches:
+            total += sums(_middles(_LEVELS(batch[_LEVELS.column])), batch[counts].to_numpy())
+        yield (0, 0), total
+
+    return reduce_partials(cells, summarize, 8 * width)[0, 0][0]
+
+
+def _risk_sums(weights: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number of texts, the sum of their scores, and then the gradient of that sum."""
+    scores = _sigmoid(cells @ weights)
+    return np.append([counts.sum(), counts @ scores], (counts * scores * (1 - scores)) @ cells)
+
+
 def minimise_risk(
-    positive: np.ndarray, cells: np.ndarray, counts: np.ndarray, prior: float, weights: np.ndarray
+    positive: np.ndarray, cells: Cells, counts: Counts, prior: float, weights: np.ndarray
 ) -> np.ndarray:
     """Improve linear weights by Adam steps on the non-negative risk under the sigmoid loss.
 
@@ -151,13 +186,15 @@ def minimise_risk(
     that on unlabelled ones less the good ones' share of it. When that falls below zero the model is
     overfitting, and the step raises it instead.
     """
-    decay, shares = WEIGHT_DECAY / len(positive), counts / counts.sum()
+    decay = WEIGHT_DECAY / len(positive)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        on_positive, on_cells = _sigmoid(positive @ weights), _sigmoid(cells @ weights)
+        sums = _sum_cells(cells, counts, partial(_risk_sums, weights), 2 + len(weights))
+        on_unlabelled, unlabelled_slope = sums[1] / sums[0], sums[2:] / sums[0]
+        on_positive = _sigmoid(positive @ weights)
         positive_slope = (on_positive * (1 - on_positive)) @ positive / len(positive)
-        negative_slope = (shares * on_cells * (1 - on_cells)) @ cells - prior * positive_slope
-        if shares @ on_cells < prior * on_positive.mean():
+        negative_slope = unlabelled_slope - prior * positive_slope
+        if on_unlabelled < prior * on_positive.mean():
             gradient = -negative_slope
         else:
             gradient = negative_slope - prior * positive_slope + decay * weights
@@ -168,19 +205,27 @@ def minimise_risk(
     return weights
 
 
-def estimate_prior(on_positive: np.ndarray, on_cells: np.ndarray, counts: np.ndarray) -> float:
+def estimate_prior(
+    positive: np.ndarray, cells: Cells, counts: Counts, weights: np.ndarray
+) -> float:
     """The share of positives among the unlabelled texts, from the scores of both.
 
     Above a cutoff that only positives pass, it is the ratio of the two shares that pass. The cutoff
     is the one with the lowest upper confidence bound on that ratio.
     """
-    cutoffs, order = np.unique(on_positive), np.argsort(on_cells)
-    positive = 1 - np.searchsorted(np.sort(on_positive), cutoffs) / len(on_positive)
-    below = offsets_of(counts[order])[np.searchsorted(on_cells[order], cutoffs)]
-    unlabelled = 1 - below / counts.sum()
-    margin = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(on_positive), counts.sum()))
-    best = np.argmin((unlabelled + margin) / positive)
-    return float(np.clip(unlabelled[best] / positive[best], 0.01, 0.99))
+    on_positive = positive @ weights
+    cutoffs = np.unique(on_positive)
+    n_bins = len(cutoffs) + 1
+
+    def between_cutoffs(inputs: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cutoffs, inputs @ weights, "right"), n_texts, n_bins)
+
+    passing = 1 - np.searchsorted(np.sort(on_positive), cutoffs) / len(on_positive)
+    below = np.cumsum(_sum_cells(cells, counts, between_cutoffs, n_bins))
+    unlabelled = 1 - below[:-1] / below[-1]
+    margin = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(on_positive), below[-1]))
+    best = np.argmin((unlabelled + margin) / passing)
+    return float(np.clip(unlabelled[best] / passing[best], 0.01, 0.99))
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
@@ -197,6 +242,9 @@ def fit_quality(
     The positives are a hash sample of at most `max_examples` trusted ids, each counted once. Every
     text with words counts as unlabelled, in the risk and in the prior; see `_histogram`. Without
     any trusted text that has words, the model is `QualityModel.neutral()`.
+
+    A histogram of up to `max_cells` cells is collected. A larger one gives the same model, but is
+    summed in Spark, at the cost of one job for each step of the fit.
     """
     described = described.filter(F.col(_DESCRIPTION.column)[0] > 0)
     ids = sample_labels(trusted.select("doc_id", F.lit(1).alias("label")), max_examples)
@@ -206,40 +254,34 @@ def fit_quality(
         return QualityModel.neutral()
     features = _DESCRIPTION(table[1].combine_chunks())
     norms = Norms.of(features)
-    deviations, counts = _histogram(described, norms, max_cells)
-    positive, cells = _inputs(norms.deviations(features)), _inputs(deviations)
+    positive, grid = _inputs(norms.deviations(features)), _histogram(described, norms)
+    cells, counts = _collected(grid) if grid.count() <= max_cells else (grid, "count")
 
     weights = minimise_risk(positive, cells, counts, FIRST_PRIOR, np.zeros(positive.shape[1]))
     for _ in range(TURNS):
-        prior = estimate_prior(positive @ weights, cells @ weights, counts)
+        prior = estimate_prior(positive, cells, counts, weights)
         weights = minimise_risk(positive, cells, counts, prior, weights)
     logger.info("An estimated %.1f%% of the documents are good", 100 * prior)
     return QualityModel(norms, weights, prior)
 
 
-def _histogram(described: DataFrame, norms: Norms, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The deviations of all texts on a grid: the middle and the count of each occupied cell.
-
-    The grid is coarsened until `max_cells` are left. At its coarsest it tells only above from usual
-    from below, so no corpus gives more than 3 ** len(FEATURES) cells.
-    """
+def _histogram(described: DataFrame, norms: Norms) -> DataFrame:
+    """The deviations of all texts on a grid of `GRID_STEP`: each occupied cell and its count."""
 
-    def finest(features: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+    def levels(features: np.ndarray, _: pa.RecordBatch) -> pa.Array:
         steps = norms.deviations(features) / GRID_STEP
         return list_array((np.sign(steps) * np.ceil(np.abs(steps))).astype(np.int8))
 
-    def halved(level: Column) -> Column:
-        return (F.signum(level) * F.ceil(F.abs(level) / 2)).cast("tinyint")
+    cell = map_vectors(_DESCRIPTION, levels, "array<tinyint>").alias(_LEVELS.column)
+    return materialize(described.select(cell).groupBy(_LEVELS.column).count())
+
 
-    cells = described.select(map_vectors(_DESCRIPTION, finest, "array<tinyint>").alias("cell"))
-    cells, step = materialize(cells.groupBy("cell").count()), GRID_STEP
-    while step < np.log1p(1 / MIN_SPREAD) and cells.count() > max_cells:
-        merged = cells.groupBy(F.transform("cell", halved).alias("cell"))
-        cells, step = materialize(merged.agg(F.sum("count").alias("count"))), 2 * step
-    table = cells.toArrow()
-    levels = pc.list_flatten(table["cell"]).to_numpy().reshape(len(table), -1)
+def _collected(grid: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The model inputs and the counts of a `_histogram`, always in the same order."""
+    table = grid.toArrow()
+    levels = _LEVELS(table[_LEVELS.column].combine_chunks())
     order = np.lexsort(levels.T)
-    return (levels - np.sign(levels) / 2)[order] * step, table["count"].to_numpy()[order]
+    return _middles(levels[order]), table["count"].to_numpy()[order]
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:

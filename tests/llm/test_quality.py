@@ -27,6 +27,19 @@ def test_the_prior_is_estimated_and_junk_rejected_without_a_bad_label(spark, pri
     assert len({row.doc_id for row in kept.collect()} ^ set(range(100))) <= 4
 
 
+def test_the_model_is_the_same_whether_or_not_its_cells_are_collected(
+    spark, session_settings, monkeypatch
+):
+    # Each step is a Spark job, and a few of them show whether the two fits part ways.
+    monkeypatch.setattr(quality, "STEPS", 5)
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    described = describe_texts(documents(spark, enumerate(crawl(200, 100, 1000))))
+    trusted = spark.range(100).toDF("doc_id")
+    collected, summed = (fit_quality(described, trusted, max_cells=n) for n in (30_000, 1))
+    assert summed.prior == pytest.approx(collected.prior, abs=1e-9)
+    np.testing.assert_allclose(summed.weights, collected.weights, atol=1e-9)
+
+
 def test_the_risk_on_bad_texts_stays_near_zero_where_it_could_go_far_below():
     positive, unlabelled = np.split(np.eye(60), [20])
     weights = quality.minimise_risk(positive, unlabelled, np.ones(40), 0.5, np.zeros(60))

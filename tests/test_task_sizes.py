@@ -1,16 +1,42 @@
 """What one task holds, reads and computes stays small as tables grow."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pixelmill import runtime
 from pixelmill.jobs import all_jobs
-from pixelmill.operators import featurizers
+from pixelmill.operators import featurizers, partials
+from pixelmill.operators.convolution import FilterBank, PooledResponses
+from pixelmill.operators.featurizers import StoredVectors
+from pixelmill.operators.moments import moments_of
+from pixelmill.plans import experiments
+from pixelmill.sources.tables import read_table
+from tests.support import made_up
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows
+from tests.support.executions import watch
 
 JOBS = all_jobs()
 
 
+@pytest.fixture
+def cached_partitions(monkeypatch):
+    """The rows in each partition of cached features, on a cluster with one task slot."""
+    sizes, keep = [], runtime.NamedCaches.keep
+
+    def keep_and_count(caches, rows, name=None):
+        kept = keep(caches, rows, name)
+        if "features" in rows.columns:
+            sizes.extend(n for _, n in kept.groupBy(F.spark_partition_id()).count().collect())
+        return kept
+
+    monkeypatch.setattr(runtime, "task_slots", lambda _: 1)
+    monkeypatch.setattr(runtime, "PARTITION_BYTES", 8000)
+    monkeypatch.setattr(runtime.NamedCaches, "keep", keep_and_count)
+    return sizes
+
+
 @pytest.mark.parametrize("job", ["filter_count_sweep"])
 def test_wide_rows_reach_python_in_small_batches(spark, awkward_dir, monkeypatch, job):
     def check_sizes(batches, _):
@@ -34,3 +60,29 @@ def test_a_default_setting_ends_with_its_block_and_yields_to_the_caller(spark):
     with runtime.small_batches(session):
         assert session.conf.get(name) == "123"
     assert session.conf.get(name) == "123"
+
+
+@pytest.mark.parametrize(("room", "n_partitions"), [(40 * 32_000, 7), (40 * 32_000 - 1, 0)])
+def test_features_are_cached_by_their_own_size_however_well_the_files_compress(
+    spark, tmp_path, monkeypatch, cached_partitions, room, n_partitions
+):
+    monkeypatch.setattr(runtime, "PARTITION_BYTES", 200_000)
+    monkeypatch.setattr(experiments, "task_slots", lambda _: 1)
+    monkeypatch.setattr(experiments, "MAX_CACHE_BYTES_PER_SLOT", room)
+    black = made_up.delivery(1, "black.bin", bytes(40 * 3073))
+    folder = made_up.write_folder(tmp_path, {"image_files": [black]})
+    wide = PooledResponses(FilterBank(np.ones((1000, 108))), dtype=np.float32)
+    with experiments.split_features(read_table(spark, folder, "image_files"), wide):
+        assert len(cached_partitions) == n_partitions
+
+
+def test_a_large_merge_is_shared_out_whatever_the_shuffle_width(
+    spark, session_settings, monkeypatch
+):
+    session_settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(partials, "MAX_UNMERGED_BYTES", 0)
+    monkeypatch.setattr(partials, "LARGE_MERGE_BYTES", 0)
+    rows = spark.range(10, numPartitions=2).selectExpr("array_repeat(double(id), 640) features")
+    with watch(spark) as executions:
+        np.testing.assert_allclose(moments_of(rows, StoredVectors(640), n_rows=10).scatter, 82.5)
+    assert 0 < executions.most_rows_in_a_task() < 40

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pixelmill import runtime
 from pixelmill.jobs import all_jobs
-from pixelmill.operators import featurizers, partials
+from pixelmill.operators import featurizers, moments, partials
 from pixelmill.operators.convolution import FilterBank, PooledResponses
 from pixelmill.operators.featurizers import StoredVectors
 from pixelmill.operators.moments import moments_of
@@ -86,3 +86,26 @@ def test_a_large_merge_is_shared_out_whatever_the_shuffle_width(
     with watch(spark) as executions:
         np.testing.assert_allclose(moments_of(rows, StoredVectors(640), n_rows=10).scatter, 82.5)
     assert 0 < executions.most_rows_in_a_task() < 40
+
+
+@pytest.mark.parametrize("job", ["penalty_sweep"])
+def test_cached_features_are_cut_into_small_partitions(spark, awkward_dir, cached_partitions, job):
+    JOBS[job](spark, awkward_dir)
+    assert max(cached_partitions) < sum(cached_partitions) / 2
+
+
+def test_a_fit_to_more_rows_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partials, "most_tasks", lambda *_: 2)
+    monkeypatch.setattr(moments, "MAX_ROWS_PER_TASK", 10)
+    blocks = featurizers._blocks
+
+    def ten_rows_at_most(batches, rows):
+        batches = list(batches)
+        if sum(map(len, batches)) > 10:
+            raise ValueError("a task has too many rows")
+        return blocks(batches, rows)
+
+    monkeypatch.setattr(featurizers, "_blocks", ten_rows_at_most)
+    rows = spark.range(60, numPartitions=6).selectExpr("array(double(id)) features")
+    found = moments_of(rows, StoredVectors(1), n_rows=60)
+    np.testing.assert_allclose(found.to_matrix(), [[60], [29.5], [17_995]])

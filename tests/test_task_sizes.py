@@ -1,6 +1,7 @@
 """What one task holds, reads and computes stays small as tables grow."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,22 @@ def test_a_fit_to_more_rows_takes_more_tasks(spark, monkeypatch):
     rows = spark.range(60, numPartitions=6).selectExpr("array(double(id)) features")
     found = moments_of(rows, StoredVectors(1), n_rows=60)
     np.testing.assert_allclose(found.to_matrix(), [[60], [29.5], [17_995]])
+
+
+def test_all_filter_draws_share_one_fit_and_one_scoring_pass(spark, awkward_dir):
+    with watch(spark) as executions:
+        experiments.filter_draw_spread(spark, awkward_dir, n_draws=3, n_filters=2).collect()
+    plans = [query.physicalPlanDescription() for query in executions.queries]
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+    assert executions.n_reading("file_bytes") == 2
+
+
+def test_moments_of_column_sets_equal_those_of_each_set_alone(spark):
+    vectors = np.random.default_rng(0).normal(5, 2, (700, 300))
+    rows = spark.createDataFrame(pa.table({"features": list(vectors)})).coalesce(1)
+    sets, last_two = [np.arange(0, 298, 2), np.array([7, 3])], (F.slice("features", 299, 2), 2)
+    found = moments.moments_of_columns(rows, StoredVectors(300, block_rows=50), sets, last_two)
+    for columns, own in zip(sets, found, strict=True):
+        chosen = vectors[:, [*columns, 298, 299]]
+        np.testing.assert_allclose(own.mean, chosen.mean(axis=0), rtol=1e-12)
+        np.testing.assert_allclose(own.covariance, np.cov(chosen.T), atol=1e-12)

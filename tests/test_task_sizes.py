@@ -38,7 +38,9 @@ def cached_partitions(monkeypatch):
     return sizes
 
 
-@pytest.mark.parametrize("job", ["filter_count_sweep", "whitened_model_predictions"])
+@pytest.mark.parametrize(
+    "job", ["filter_count_sweep", "whitened_model_predictions", "saved_model_predictions"]
+)
 def test_wide_rows_reach_python_in_small_batches(spark, awkward_dir, monkeypatch, job):
     def check_sizes(batches, _):
         for batch in batches:

@@ -131,3 +131,9 @@ def test_moments_of_column_sets_equal_those_of_each_set_alone(spark):
         chosen = vectors[:, [*columns, 298, 299]]
         np.testing.assert_allclose(own.mean, chosen.mean(axis=0), rtol=1e-12)
         np.testing.assert_allclose(own.covariance, np.cov(chosen.T), atol=1e-12)
+
+
+def test_features_that_are_read_once_are_not_cached(spark, awkward_dir, cached_partitions):
+    result = experiments.sample_fraction_sweep(spark, awkward_dir)
+    assert_same_rows(result, BruteForce(awkward_dir).sample_fraction_sweep())
+    assert not cached_partitions

@@ -26,11 +26,18 @@ from pixelmill.operators.kmeans import DEFAULT_CLUSTERS, fit_kmeans, refine_cent
 from pixelmill.operators.ranking import top_per_group
 from pixelmill.operators.stages import GrayVectors, KMeansModel
 from pixelmill.plans.inputs import delivered_images, image_rows
-from pixelmill.runtime import cache_scope, materialize, new_run_folder, shared_folder
+from pixelmill.runtime import (
+    cache_scope,
+    materialize,
+    new_run_folder,
+    shared_folder,
+    small_batches,
+    spread_by_size,
+)
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.json_lines import export_json
 from pixelmill.sources.parameters import CENTER_SETS, FILTER_BANKS
-from pixelmill.sources.records import RECORD_KEY, read_deliveries
+from pixelmill.sources.records import RECORD_KEY, count_records, images_in, read_deliveries
 from pixelmill.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -149,8 +156,11 @@ def conv_feature_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     featurizer = PooledResponses(bank, dtype=np.float32)
     vectors = StoredVectors(featurizer.width)
     features = feature_vectors(featurizer, featurizer.dtype).alias("features")
-    with cache_scope() as caches:
-        rows = caches.keep(delivered_images(spark, data_dir).select(*RECORD_KEY, "label", features))
+    deliveries = read_table(spark, data_dir, "image_files")
+    n_bytes = count_records(deliveries) * featurizer.vector_bytes
+    images = spread_by_size(images_in(deliveries), n_bytes, *RECORD_KEY)
+    with small_batches(spark), cache_scope() as caches:
+        rows = caches.keep(images.select(*RECORD_KEY, "label", features))
         prediction = predicted_cluster(vectors, fit_kmeans(rows, vectors))
         return materialize(rows.select(*RECORD_KEY, "label", prediction))
 

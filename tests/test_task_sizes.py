@@ -91,7 +91,9 @@ def test_a_large_merge_is_shared_out_whatever_the_shuffle_width(
     assert 0 < executions.most_rows_in_a_task() < 40
 
 
-@pytest.mark.parametrize("job", ["penalty_sweep", "whitened_conv_classifier"])
+@pytest.mark.parametrize(
+    "job", ["penalty_sweep", "whitened_conv_classifier", "conv_feature_clustering"]
+)
 def test_cached_features_are_cut_into_small_partitions(spark, awkward_dir, cached_partitions, job):
     JOBS[job](spark, awkward_dir)
     assert max(cached_partitions) < sum(cached_partitions) / 2

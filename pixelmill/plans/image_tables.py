@@ -9,7 +9,7 @@ from pixelmill.operators.arrivals import DEFAULT_BATCHES, arrival_windows
 from pixelmill.operators.decoding import decode_images
 from pixelmill.operators.fetching import MAX_BROADCAST_IDS, fetch, fetch_in_batches
 from pixelmill.operators.ranking import newest_per_key
-from pixelmill.runtime import materialize, new_run_folder, scan_partitions, spread
+from pixelmill.runtime import default_setting, materialize, new_run_folder, scan_partitions, spread
 from pixelmill.sources.folders import Folders
 from pixelmill.sources.records import (
     LOADED,
@@ -80,7 +80,9 @@ def _load_batch(store: TableStore, deliveries: DataFrame, n_partitions: int) ->
     )
     decoded = decode_images(records).withColumnRenamed("outcome", "reason")
     with Folders(store.spark, store.folder).scratch(store.folder) as parts:
-        decoded.write.partitionBy("good").parquet(parts)
+        # A task sorts all its decoded images unless it may open more files than the two it needs.
+        with default_setting(decoded.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 3):
+            decoded.write.partitionBy("good").parquet(parts)
         written = {"images": f"{parts}/good=true", "quarantine": f"{parts}/good=false"}
         store.adopt(None, False, files=deliveries.select(*VERSION_ORDER), **written)
 

@@ -12,6 +12,7 @@ from pixelmill.operators.convolution import FilterBank, PooledResponses
 from pixelmill.operators.featurizers import StoredVectors
 from pixelmill.operators.moments import moments_of
 from pixelmill.plans import experiments
+from pixelmill.plans.image_tables import load_images
 from pixelmill.sources.tables import read_table
 from tests.support import made_up
 from tests.support.brute_force import BruteForce
@@ -139,3 +140,10 @@ def test_features_that_are_read_once_are_not_cached(spark, awkward_dir, cached_p
     result = experiments.sample_fraction_sweep(spark, awkward_dir)
     assert_same_rows(result, BruteForce(awkward_dir).sample_fraction_sweep())
     assert not cached_partitions
+
+
+def test_a_load_does_not_sort_its_decoded_images(spark, awkward_dir, tmp_path):
+    with watch(spark) as executions:
+        store = load_images(read_table(spark, awkward_dir, "image_files"), str(tmp_path))
+    assert store.holds("images") and store.holds("quarantine")
+    assert executions.steps("WriteFiles") and not executions.steps("Sort")

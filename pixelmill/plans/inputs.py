@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pixelmill.functions.images import has_shape
 from pixelmill.functions.labels import is_class
 from pixelmill.functions.vectors import is_usable
+from pixelmill.layout import STANDARD_SHAPE
 from pixelmill.operators.featurizers import StoredVectors
 from pixelmill.operators.linear import LinearModel
-from pixelmill.runtime import fill_slots, spread
+from pixelmill.runtime import fill_slots, spread_by_size
 from pixelmill.sources.parameters import CENTER_SETS, LINEAR_MODELS
-from pixelmill.sources.records import RECORD_KEY, images_in
+from pixelmill.sources.records import RECORD_KEY, count_records, images_in
 from pixelmill.sources.tables import VECTOR_WIDTH, read_table
 
 VECTORS = StoredVectors(VECTOR_WIDTH)
@@ -23,9 +24,13 @@ def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
 
 
 def delivered_images(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    """The packed images of the delivered files, dealt out evenly whatever the size of each file."""
+    """The packed images of the delivered files, dealt out evenly whatever the size of each file.
+
+    Records are counted first, so that partitions stay small however well the files compress.
+    """
     deliveries = in_splits(read_table(spark, data_dir, "image_files"), *splits)
-    return spread(images_in(deliveries), *RECORD_KEY)
+    n_bytes = count_records(deliveries) * STANDARD_SHAPE.record_bytes
+    return spread_by_size(images_in(deliveries), n_bytes, *RECORD_KEY)
 
 
 def image_rows(spark: SparkSession, data_dir: str) -> DataFrame:

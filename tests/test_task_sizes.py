@@ -147,3 +147,24 @@ def test_a_load_does_not_sort_its_decoded_images(spark, awkward_dir, tmp_path):
         store = load_images(read_table(spark, awkward_dir, "image_files"), str(tmp_path))
     assert store.holds("images") and store.holds("quarantine")
     assert executions.steps("WriteFiles") and not executions.steps("Sort")
+
+
+def test_whitening_tasks_read_few_images_however_well_the_files_compress(
+    spark, tmp_path, monkeypatch
+):
+    most_rows, fit_whitener = [], experiments.fit_whitener
+
+    def watched_fit(images):
+        with watch(spark) as executions:
+            whitener = fit_whitener(images)
+        most_rows.append(executions.most_rows_in_a_task())
+        return whitener
+
+    monkeypatch.setattr(runtime, "task_slots", lambda _: 1)
+    monkeypatch.setattr(runtime, "PARTITION_BYTES", 20 * 3073)
+    monkeypatch.setattr(experiments, "fit_whitener", watched_fit)
+    black = made_up.delivery(1, "black.bin", bytes(80 * 3073))
+    folder = made_up.write_folder(tmp_path, {"image_files": [black]})
+    errors = experiments.whitened_conv_classifier(spark, folder)
+    assert dict(errors.select("split", "n").collect()) == {"train": 80, "test": 0}
+    assert 0 < max(most_rows) <= 30

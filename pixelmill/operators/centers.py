@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from pixelmill.operators.featurizers import Featurizer, list_array, map_vectors, vector_blocks
+from pixelmill.operators.featurizers import (
+    Featurizer,
+    RawVectors,
+    centered,
+    list_array,
+    map_vectors,
+    vector_blocks,
+)
 from pixelmill.operators.partials import Key, reduce_partials
 from pixelmill.runtime import arrow_table
 
@@ -56,6 +63,44 @@ class Centers:
         numbers = self.membership(vectors).argmax(axis=0).astype(np.int32)
         return numbers, squared_distances(vectors, self.points[numbers])
 
+    def numbers(self, vectors: RawVectors) -> np.ndarray:
+        """Each vector's cluster number, as `membership` finds it but at half the cost.
+
+        Single precision settles a vector if one center leads by more than rounding can account for
+        at worst. All others, overflows included, are left to `membership`.
+        """
+        single = np.finfo(np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            values = vectors.values.astype(np.float32, copy=False)
+            scales = vectors.scales.astype(np.float32)
+            closeness = centered(self.points).astype(np.float32) @ values.T
+            closeness *= scales
+            closeness -= self._half_norms.astype(np.float32)
+            radius = np.float32(np.linalg.norm(self.points, axis=1).max())
+            lengths = (vectors.norms * vectors.scales).astype(np.float32)
+            # A closeness is rounded once per term, and at most eight times besides.
+            slack = (values.shape[1] + 8) * single.eps * (radius * (lengths + radius))
+            close = closeness >= closeness.max(axis=0) - (slack + single.tiny)
+        places = np.arange(len(close), dtype=np.min_scalar_type(len(close)))
+        numbers = (close.view(np.uint8) * places[:, None]).max(axis=0)
+        unclear = np.flatnonzero(close.view(np.uint8).sum(axis=0, dtype=places.dtype) != 1)
+        if len(unclear):
+            numbers[unclear] = self.membership(vectors.normalized(unclear)).argmax(axis=0)
+        return numbers
+
+    def totals(self, vectors: np.ndarray | RawVectors, with_costs: bool) -> np.ndarray:
+        """One row per center: the count of its members, their cost or else 0, and their sum."""
+        costs = np.zeros(len(self.points))
+        if isinstance(vectors, RawVectors):
+            if with_costs:
+                return self.totals(vectors.normalized(), with_costs)
+            counts, sums = vectors.totals(self.numbers(vectors), len(self.points))
+            return np.column_stack([counts, costs, sums])
+        weights = self.membership(vectors).astype(np.float64)
+        if with_costs:
+            costs = weights @ squared_distances(vectors, weights.T @ self.points)
+        return np.column_stack([weights.sum(axis=1), costs, weights @ vectors])
+
 
 def nearest_center(featurizer: Featurizer, centers: np.ndarray) -> Column:
     """A struct of `cluster_no` and `cost`, the squared distance; null if the input is null."""
@@ -130,14 +175,8 @@ def cluster_totals(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray]]:
         totals = [np.zeros(shape) for shape in shapes]
         for vectors, _ in vector_blocks(batches, featurizer):
-            for set_no, search in enumerate(searches):
-                counts, costs, sums = parts(totals[set_no])
-                members = search.membership(vectors)
-                weights = members.astype(np.float64)
-                counts += weights.sum(axis=1)
-                sums += weights @ vectors
-                if with_costs:
-                    costs += weights @ squared_distances(vectors, weights.T @ search.points)
+            for total, search in zip(totals, searches):
+                total += search.totals(vectors, with_costs)
         return (((set_no, 0), total) for set_no, total in enumerate(totals))
 
     result_bytes = sum(8 * height * width for height, width in shapes)
